@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from starmart.operators.order_totals import finalize_order_headers as _finalize_headers
 from starmart.operators.order_totals import order_totals as _order_totals
 from starmart.operators.line_numbers import global_line_numbers as _global_line_numbers
-from starmart.plans import analyses, audit, metrics, reports, star, telemetry
+from starmart.plans import analyses, audit, identity, metrics, models, reports, star, telemetry
 from starmart.plans.calendar import CALENDAR_END, CALENDAR_START, build_calendar
 from starmart.sources import schemas
 from starmart.sources.store import TableStore, shared_dir
@@ -338,3 +338,25 @@ def load_core_tables(spark: SparkSession, base_dir: str) -> DataFrame:
     store.write("calendar", build_calendar(spark, CALENDAR_START, CALENDAR_END))
     stored = {name: store.read(name) for name in [*schemas.EXTRACTS, "calendar"]}
     return _row_counts(stored)
+
+
+# --- identity and models ---------------------------------------------------
+
+
+def customer_identity_groups(spark: SparkSession, base_dir: str) -> DataFrame:
+    return identity.customer_identity_groups(Tables(spark, base_dir).customers)
+
+
+def claim_risk_model(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Tables(spark, base_dir)
+    return models.claim_risk_model(t.tire_telemetry, t.warranty_claims)
+
+
+def wear_clusters(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Tables(spark, base_dir)
+    return models.wear_clusters(t.tire_telemetry, t.products)
+
+
+def demand_forecast_by_category(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Tables(spark, base_dir)
+    return models.demand_forecast(_lines(t), t.products, 3)

@@ -78,6 +78,17 @@ class TableStore:
         rows = log.groupBy("table_name").agg(F.max_by("path", "version").alias("path")).collect()
         return {r["table_name"]: r["path"] for r in rows}
 
+    def versions(self, name: str) -> list[tuple[str, str]]:
+        """Every committed (version, path) of table ``name``, oldest first."""
+        try:
+            log = self.spark.read.schema(_COMMIT_SCHEMA).json(self.commits_path)
+        except Exception as exc:  # no commit yet
+            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
+                return []
+            raise
+        rows = log.where(F.col("table_name") == name).select("version", "path").distinct().collect()
+        return sorted((r["version"], r["path"]) for r in rows)
+
     def names(self) -> list[str]:
         return sorted(self._latest())
 

@@ -1,0 +1,48 @@
+"""A keyed table maintained from a streaming query's update-mode output.
+
+Each micro-batch's changed rows are written as a new committed snapshot
+tagged with the batch id.  A batch that Spark replays after a failure is
+written again under a new snapshot; readers take one committed snapshot per
+batch id, so nothing is lost or counted twice, and nothing is ever deleted.
+The current table is the newest change of every key: one grouped
+``max_by`` over the change sets.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from starmart.sources.store import TableStore, new_version
+
+_CHANGES = "changes"
+
+
+class ChangelogTable:
+    """Upserted rows keyed by ``keys``, stored as per-batch change sets under ``root``."""
+
+    def __init__(self, spark: SparkSession, root: str, keys: list[str], schema: T.StructType):
+        self.spark = spark
+        self.store = TableStore(spark, root)
+        self.keys = list(keys)
+        self.schema = schema
+
+    def write_batch(self, changes: DataFrame, batch_id: int) -> None:
+        """Commit one micro-batch of changed rows; use as a ``foreachBatch`` function."""
+        version = f"{batch_id:012d}-{new_version()}"
+        self.store.write(_CHANGES, changes.withColumn("_batch", F.lit(batch_id).cast("long")), version=version)
+
+    def read(self) -> DataFrame:
+        """The current table: for each key, its row from the latest batch that changed it."""
+        first_commit: dict[str, str] = {}
+        for version, path in self.store.versions(_CHANGES):
+            first_commit.setdefault(version.split("-", 1)[0], path)
+        if not first_commit:
+            return self.spark.createDataFrame([], self.schema)
+        changes = self.spark.read.parquet(*first_commit.values())
+        values = [c for c in self.schema.fieldNames() if c not in self.keys]
+        latest = changes.groupBy(*self.keys).agg(F.max_by(F.struct(*values), "_batch").alias("_row"))
+        return latest.select(*self.keys, *[F.col(f"_row.{c}").alias(c) for c in values]).select(
+            *self.schema.fieldNames()
+        )

@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from starmart import jobs
+from starmart.streaming import jobs as stream_jobs
 from tests.oracle import compare, duckdb_rows, sql_files
 
 QUERIES = sorted(sql_files())
@@ -14,7 +15,8 @@ QUERIES = sorted(sql_files())
 @pytest.mark.parametrize("name", QUERIES)
 def test_matches_reference_sql(spark, data_root, dataset, name):
     base = f"{data_root}/{dataset}"
-    df = getattr(jobs, name)(spark, base)
+    job = getattr(jobs, name, None) or getattr(stream_jobs, name)
+    df = job(spark, base)
     rows = df.collect()
     ref_names, ref_rows = duckdb_rows(base, sql_files()[name].read_text())
     problems = compare(df.columns, rows, ref_names, ref_rows)

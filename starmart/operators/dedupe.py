@@ -3,9 +3,15 @@
 Order headers were appended twice by a rerun of the extract, and tire
 readings are delivered at least once.  In both tables rows that share their
 id are identical copies, so keeping one row per id is the same as a full-row
-``distinct``, but it groups on a single column: Catalyst can still prune the
-columns a query does not use, and the shuffle on the id is the one the
-following join on that id needs anyway.
+``distinct`` but cheaper to plan around:
+
+* only the id and the time column are grouping keys; every other column is
+  carried along, so Catalyst still prunes the columns a query does not use;
+* the time column is a grouping key, so date and time filters written after
+  the de-duplication are pushed below it into the Parquet scan.
+
+Headers are hash-partitioned on ``order_id`` first: that one shuffle serves
+both the de-duplication and the join of lines to headers on ``order_id``.
 """
 
 from __future__ import annotations
@@ -15,9 +21,9 @@ from pyspark.sql import DataFrame
 
 def distinct_headers(sales_orders: DataFrame) -> DataFrame:
     """One row per order header; identical repeated headers count once."""
-    return sales_orders.dropDuplicates(["order_id"])
+    return sales_orders.repartition("order_id").dropDuplicates(["order_id", "order_date"])
 
 
 def distinct_readings(tire_telemetry: DataFrame) -> DataFrame:
     """One row per tire reading; a reading delivered more than once counts once."""
-    return tire_telemetry.dropDuplicates(["telemetry_id"])
+    return tire_telemetry.dropDuplicates(["telemetry_id", "reading_ts"])

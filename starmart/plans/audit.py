@@ -43,15 +43,21 @@ def key_audit(tables: dict[str, DataFrame], keys: dict[str, str] | None = None)
     return _union(parts)
 
 
-def orphan_rows(
-    tables: dict[str, DataFrame], relationship: schemas.Relationship
-) -> DataFrame:
-    """Child rows whose non-NULL reference matches no parent key (exact string comparison)."""
-    child = tables[relationship.child]
-    parent_keys = tables[relationship.parent].select(F.col(relationship.parent_key).alias("_parent_key"))
-    return child.where(F.col(relationship.column).isNotNull()).join(
-        parent_keys, F.col(relationship.column) == F.col("_parent_key"), "left_anti"
+def orphan_values(tables: dict[str, DataFrame], relationship: schemas.Relationship) -> DataFrame:
+    """Non-NULL reference values with no parent key, and how many child rows hold each.
+
+    Child rows are first counted per reference value (combined map-side), so
+    the anti-join sees each value once: a customer with a third of all rows
+    is one row here.
+    """
+    per_value = (
+        tables[relationship.child]
+        .where(F.col(relationship.column).isNotNull())
+        .groupBy(F.col(relationship.column).alias("_value"))
+        .agg(F.count(F.lit(1)).alias("_rows"))
     )
+    parent_keys = tables[relationship.parent].select(F.col(relationship.parent_key).alias("_parent_key"))
+    return per_value.join(parent_keys, F.col("_value") == F.col("_parent_key"), "left_anti")
 
 
 def orphan_audit(
@@ -60,7 +66,7 @@ def orphan_audit(
 ) -> DataFrame:
     """Count of dangling references per documented relationship, child rows counted as stored."""
     parts = [
-        orphan_rows(tables, r).agg(F.count(F.lit(1)).alias("orphans")).select(
+        orphan_values(tables, r).agg(F.coalesce(F.sum("_rows"), F.lit(0)).cast("long").alias("orphans")).select(
             F.lit(r.name).alias("relationship"), "orphans"
         )
         for r in relationships
@@ -75,13 +81,17 @@ def quarantine_orphans(
     """Every (table, row id, column) whose non-NULL reference names a missing parent, with the value.
 
     ``row_id`` is the referring row's first column; identical repeated rows
-    are reported once.
+    are reported once.  The dangling values are found first; the child rows
+    holding them are then picked out with a semi-join against that (usually
+    tiny) set.
     """
     parts = []
     for r in relationships:
         key = schemas.KEYS[r.child]
+        missing = orphan_values(tables, r).select("_value")
+        rows = tables[r.child].join(missing, F.col(r.column) == F.col("_value"), "left_semi")
         parts.append(
-            orphan_rows(tables, r).select(
+            rows.select(
                 F.lit(r.child).alias("table_name"),
                 F.col(key).cast("string").alias("row_id"),
                 F.lit(r.column).alias("column_name"),

@@ -55,17 +55,21 @@ def customer_sales_summary(lines: DataFrame, customers: DataFrame) -> DataFrame:
 def revenue_by_loyalty_segment(lines: DataFrame, customers: DataFrame) -> DataFrame:
     """Revenue, orders and buying customers by the customer's loyalty tier and segment.
 
-    NULL or unknown customers fall under NULL tier and segment.
+    Sales are reduced to one row per customer before the customer lookup, so
+    the join sees each account once however many orders it placed.  NULL or
+    unknown customers fall under NULL tier and segment.
     """
-    orders = order_rollup(lines)
+    per_customer = order_rollup(lines).groupBy("customer_id").agg(
+        F.sum("order_revenue").alias("_revenue"), F.count(F.lit(1)).alias("_orders")
+    )
     attrs = customers.select("customer_id", "loyalty_tier", "segment")
     return (
-        orders.join(attrs, "customer_id", "left")
+        per_customer.join(attrs, "customer_id", "left")
         .groupBy("loyalty_tier", "segment")
         .agg(
-            F.sum("order_revenue").cast(MONEY_SUM).alias("revenue"),
-            F.count(F.lit(1)).alias("orders"),
-            F.countDistinct("customer_id").alias("customers"),
+            F.sum("_revenue").cast(MONEY_SUM).alias("revenue"),
+            F.sum("_orders").cast("long").alias("orders"),
+            F.count("customer_id").alias("customers"),
         )
     )
 

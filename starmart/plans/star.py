@@ -79,11 +79,13 @@ FACT_SALES_COLUMNS = (
 def fact_sales(sales_order_items: DataFrame, sales_orders: DataFrame) -> DataFrame:
     """One row per order line with a header, carrying the header fields and the order total.
 
-    The order total is rolled up from the same lines; the roll-up and the
-    join back run on data already partitioned by ``order_id``.
+    All lines of an order share its header, so the order total is rolled up
+    from the lines alone (one partial-then-final aggregate on ``order_id``)
+    and joined back on ``order_id``, the key the line-header join is already
+    partitioned by.
     """
     lines = sales_lines(sales_order_items, sales_orders)
-    totals = lines.groupBy("order_id").agg(
+    totals = sales_order_items.groupBy("order_id").agg(
         amounts_from_subtotal(F.sum("line_total"))["total"].alias("order_total")
     )
     return lines.join(totals, "order_id", "left").select(*FACT_SALES_COLUMNS)

@@ -48,9 +48,14 @@ def telemetry_daily_rollup(tire_telemetry: DataFrame) -> DataFrame:
 
 
 def tire_replacement_due(tire_telemetry: DataFrame, limit: Decimal = Decimal("4.00")) -> DataFrame:
-    """Tires whose latest measured tread (greatest time, then greatest reading id) is at or below ``limit``."""
+    """Tires whose latest measured tread (greatest time, then greatest reading id) is at or below ``limit``.
+
+    The latest reading is a maximum, which repeated deliveries cannot change,
+    so the readings go straight into one partial-then-final aggregate per tire
+    without a de-duplication shuffle.
+    """
     latest = (
-        mounted(distinct_readings(tire_telemetry))
+        mounted(tire_telemetry)
         .where(F.col("tread_depth_32nds").isNotNull())
         .groupBy(*TIRE)
         .agg(F.max(F.struct("reading_ts", "telemetry_id", "tread_depth_32nds")).alias("_last"))

@@ -25,13 +25,15 @@ def _col(c: ColumnOrName) -> Column:
 
 
 def padded_id(prefix: str, n: ColumnOrName, width: int) -> Column:
-    """``prefix-`` followed by ``n`` zero-padded to at least ``width`` digits, never truncated."""
-    return F.format_string(f"{prefix}-%0{width}d", _col(n).cast("long"))
+    """``prefix-`` followed by ``n`` zero-padded to at least ``width`` digits, never truncated; NULL stays NULL."""
+    v = _col(n).cast("long")
+    return F.when(v.isNotNull(), F.format_string(f"{prefix}-%0{width}d", v))
 
 
 def padded_number(n: ColumnOrName, width: int) -> Column:
-    """``n`` as text, zero-padded to at least ``width`` digits, never truncated."""
-    return F.format_string(f"%0{width}d", _col(n).cast("long"))
+    """``n`` as text, zero-padded to at least ``width`` digits, never truncated; NULL stays NULL."""
+    v = _col(n).cast("long")
+    return F.when(v.isNotNull(), F.format_string(f"%0{width}d", v))
 
 
 def pick(values: list[str] | tuple[str, ...], index: ColumnOrName) -> Column:

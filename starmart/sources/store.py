@@ -2,8 +2,9 @@
 
 A stored table is a set of Parquet snapshots under ``{root}/{name}/``.  Every
 write goes to a fresh snapshot folder and becomes visible only when a commit
-record naming it is appended to ``{root}/_commits``; readers take the newest
-committed snapshot.  So a reader never sees a half-written table, a job
+record naming it is appended to ``{root}/_commits``.  A write either replaces
+the table or appends rows to it; readers take the newest committed
+replacement together with every append committed after it.  So a reader never sees a half-written table, a job
 stopped part-way leaves the previous version in place, and a rerun replaces
 the table without deleting anything.  Spark does all the reading and writing,
 so the same code runs on any Hadoop-compatible file system.
@@ -23,9 +24,13 @@ _COMMIT_SCHEMA = T.StructType(
         T.StructField("table_name", T.StringType()),
         T.StructField("version", T.StringType()),
         T.StructField("path", T.StringType()),
+        T.StructField("mode", T.StringType()),
     ]
 )
 
+REPLACE = "replace"
+APPEND = "append"
+
 
 def new_version() -> str:
     """A sortable, unique snapshot name: nanosecond clock plus a random suffix."""
@@ -59,45 +64,60 @@ class TableStore:
     def commits_path(self) -> str:
         return f"{self.root}/_commits"
 
-    def write(self, name: str, df: DataFrame, version: str | None = None) -> str:
-        """Write ``df`` as a new snapshot of table ``name`` and commit it; returns the snapshot path."""
+    def _commit(self, name: str, df: DataFrame, mode: str, version: str | None) -> str:
         version = version or new_version()
         path = f"{self.root}/{name}/{version}"
         df.write.mode("errorifexists").parquet(path)
-        record = self.spark.createDataFrame([(name, version, path)], _COMMIT_SCHEMA)
+        record = self.spark.createDataFrame([(name, version, path, mode)], _COMMIT_SCHEMA)
         record.coalesce(1).write.mode("append").json(self.commits_path)
         return path
 
-    def _latest(self) -> dict[str, str]:
+    def write(self, name: str, df: DataFrame, version: str | None = None) -> str:
+        """Replace table ``name`` with ``df`` in one commit; returns the snapshot path."""
+        return self._commit(name, df, REPLACE, version)
+
+    def append(self, name: str, df: DataFrame, version: str | None = None) -> str:
+        """Append the rows of ``df`` to table ``name`` in one commit; returns the part's path."""
+        return self._commit(name, df, APPEND, version)
+
+    def _log(self) -> DataFrame | None:
         try:
-            log = self.spark.read.schema(_COMMIT_SCHEMA).json(self.commits_path)
+            return self.spark.read.schema(_COMMIT_SCHEMA).json(self.commits_path)
         except Exception as exc:  # no commit yet
             if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-                return {}
+                return None
             raise
-        rows = log.groupBy("table_name").agg(F.max_by("path", "version").alias("path")).collect()
-        return {r["table_name"]: r["path"] for r in rows}
+
+    def _live_paths(self) -> dict[str, list[str]]:
+        log = self._log()
+        if log is None:
+            return {}
+        rows = log.select("table_name", "version", "path", F.coalesce("mode", F.lit(REPLACE)).alias("mode")).collect()
+        live: dict[str, list[str]] = {}
+        for r in sorted(rows, key=lambda r: (r["table_name"], r["version"])):
+            parts = live.setdefault(r["table_name"], [])
+            if r["mode"] == REPLACE:
+                parts.clear()
+            parts.append(r["path"])
+        return live
 
     def versions(self, name: str) -> list[tuple[str, str]]:
         """Every committed (version, path) of table ``name``, oldest first."""
-        try:
-            log = self.spark.read.schema(_COMMIT_SCHEMA).json(self.commits_path)
-        except Exception as exc:  # no commit yet
-            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-                return []
-            raise
+        log = self._log()
+        if log is None:
+            return []
         rows = log.where(F.col("table_name") == name).select("version", "path").distinct().collect()
         return sorted((r["version"], r["path"]) for r in rows)
 
     def names(self) -> list[str]:
-        return sorted(self._latest())
+        return sorted(self._live_paths())
 
-    def path(self, name: str) -> str:
-        latest = self._latest()
-        if name not in latest:
+    def paths(self, name: str) -> list[str]:
+        live = self._live_paths()
+        if name not in live:
             raise KeyError(f"table {name!r} has no committed snapshot under {self.root}")
-        return latest[name]
+        return live[name]
 
     def read(self, name: str) -> DataFrame:
-        """The newest committed snapshot of table ``name``."""
-        return self.spark.read.parquet(self.path(name))
+        """The table's newest committed replacement plus every append committed after it."""
+        return self.spark.read.parquet(*self.paths(name))

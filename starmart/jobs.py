@@ -360,3 +360,16 @@ def wear_clusters(spark: SparkSession, base_dir: str) -> DataFrame:
 def demand_forecast_by_category(spark: SparkSession, base_dir: str) -> DataFrame:
     t = Tables(spark, base_dir)
     return models.demand_forecast(_lines(t), t.products, 3)
+
+
+# --- added reports ---------------------------------------------------------
+
+
+def warranty_cost_by_model(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Tables(spark, base_dir)
+    return reports.warranty_cost_by_model(t.products, _lines(t), t.warranty_claims)
+
+
+def service_attach_rate_by_store(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Tables(spark, base_dir)
+    return reports.service_attach_rate_by_store(_lines(t), t.service_events, 90)

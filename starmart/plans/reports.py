@@ -300,3 +300,88 @@ def service_visits_by_store_type(service_events: DataFrame, stores: DataFrame) -
         .groupBy("store_type", "service_type")
         .agg(F.count(F.lit(1)).alias("visits"), F.countDistinct("customer_id").alias("customers"))
     )
+
+
+def warranty_cost_by_model(products: DataFrame, lines: DataFrame, warranty_claims: DataFrame) -> DataFrame:
+    """Units sold, claims and reimbursement per tire model and category, with claims and cost per unit.
+
+    SKUs sharing a model name are pooled.  Sales and claims are each reduced
+    to one row per product before they meet the catalog.
+    """
+    units = lines.groupBy("product_id").agg(F.sum("quantity").cast("long").alias("_units"))
+    claims = warranty_claims.groupBy("product_id").agg(
+        F.count(F.lit(1)).alias("_claims"), F.sum("reimbursed_amount").alias("_paid")
+    )
+    per_model = (
+        products.select("product_id", "model_name", "category")
+        .join(units, "product_id", "left")
+        .join(claims, "product_id", "left")
+        .groupBy("model_name", "category")
+        .agg(
+            F.coalesce(F.sum("_units"), F.lit(0)).cast("long").alias("units_sold"),
+            F.coalesce(F.sum("_claims"), F.lit(0)).cast("long").alias("claims"),
+            F.coalesce(F.sum("_paid"), _zero_money()).cast(MONEY_SUM).alias("reimbursed"),
+        )
+    )
+    return per_model.select(
+        "*",
+        F.try_divide(F.col("claims") * F.lit(1000.0), F.col("units_sold")).alias("claims_per_1000_units"),
+        F.try_divide(F.col("reimbursed").cast("double"), F.col("units_sold")).alias("reimbursed_per_unit"),
+    )
+
+
+def service_attach_rate_by_store(lines: DataFrame, service_events: DataFrame, days: int = 90) -> DataFrame:
+    """Share of each store's orders whose customer came back to the same store for service within ``days`` days.
+
+    An order is attached when the same customer has a service visit at the
+    same store on the order date or up to ``days`` days after it.  Visits are
+    reduced to distinct (customer, store, day) and bucketed into ``days + 1``-
+    day blocks; each order looks only at its own block and the next, so every
+    order is compared with at most ``2 * (days + 1)`` visit days however busy
+    the customer is.
+    """
+    width = days + 1
+    keys = ["customer_id", "store_id"]
+    orders = (
+        order_rollup(lines)
+        .where(F.col("customer_id").isNotNull() & F.col("store_id").isNotNull() & F.col("order_date").isNotNull())
+        .select("order_id", *keys, "order_date")
+    )
+    visit_days = (
+        service_events.where(
+            F.col("customer_id").isNotNull() & F.col("store_id").isNotNull() & F.col("service_date").isNotNull()
+        )
+        .select(*keys, "service_date")
+        .distinct()
+        .withColumn("_block", F.floor(F.unix_date("service_date") / F.lit(width)))
+    )
+    candidates = orders.select(
+        "order_id",
+        *keys,
+        "order_date",
+        F.explode(
+            F.array(
+                F.floor(F.unix_date("order_date") / F.lit(width)),
+                F.floor(F.unix_date("order_date") / F.lit(width)) + 1,
+            )
+        ).alias("_block"),
+    )
+    attached = (
+        candidates.join(visit_days, [*keys, "_block"], "inner")
+        .where(
+            (F.col("service_date") >= F.col("order_date"))
+            & (F.col("service_date") <= F.date_add(F.col("order_date"), days))
+        )
+        .select("order_id")
+        .distinct()
+        .withColumn("_attached", F.lit(True))
+    )
+    return (
+        orders.join(attached, "order_id", "left")
+        .groupBy("store_id")
+        .agg(
+            F.count(F.lit(1)).alias("orders"),
+            F.count_if(F.col("_attached")).alias("attached_orders"),
+        )
+        .withColumn("attach_rate_pct", exprs.percent_round("attached_orders", "orders"))
+    )

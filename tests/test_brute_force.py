@@ -161,11 +161,20 @@ def test_claim_risk_model_beats_the_bar_on_held_out_pairs(spark, data_root):
     t = Tables(spark, f"{data_root}/sf0.1")
     scored = models.claim_risk_model(t.tire_telemetry, t.warranty_claims)
     held = scored.where(F.col("held_out"))
-    auc = models.roc_auc(held).first()["auc"]
+    auc = models.roc_auc(held)
     assert auc >= 0.65, auc
     assert scored.where((F.col("claim_probability") < 0) | (F.col("claim_probability") > 1)).count() == 0
 
 
+def test_roc_auc_matches_pair_counting(spark):
+    rows = [(0.9, True), (0.8, False), (0.7, True), (0.7, False), (0.2, False), (0.1, True)]
+    df = spark.createDataFrame(rows, "claim_probability double, has_claim boolean")
+    pos = [s for s, y in rows if y]
+    neg = [s for s, y in rows if not y]
+    expected = sum((p > n) + 0.5 * (p == n) for p in pos for n in neg) / (len(pos) * len(neg))
+    assert math.isclose(models.roc_auc(df), expected)
+
+
 def test_wear_clusters_assign_every_tire(spark, data_root):
     df = jobs.wear_clusters(spark, f"{data_root}/sf0.01")
     rows = df.select("customer_id", "product_id", "location", "cluster").collect()

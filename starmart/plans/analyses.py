@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.functions import exprs
+from starmart.operators.components import ensure_checkpoint_dir
 from starmart.operators.dedupe import distinct_readings
 from starmart.plans import star
 from starmart.plans.calendar import CALENDAR_END, CALENDAR_START
@@ -118,9 +119,11 @@ def abnormal_wear(
     """Tread lost per 30 days per model over ``(as_of - days, as_of]``, flagged by z-score across models.
 
     The wear rate is the least-squares slope of tread on time in fractional
-    days, times -30.  The mean and sample deviation over models are one-row
-    aggregates used as scalar subqueries.
+    days, times -30.  The per-model rates are checkpointed to the shared
+    folder, so the mean and sample deviation over models (scalar subqueries)
+    read that small table instead of re-running the readings pipeline.
     """
+    ensure_checkpoint_dir(tire_telemetry.sparkSession)
     lo = as_of - dt.timedelta(days=days)
     kept = _known_readings(
         tire_telemetry.where(
@@ -129,17 +132,23 @@ def abnormal_wear(
         products,
     ).where(F.col("tread_depth_32nds").isNotNull())
     t = exprs.days_since("reading_ts", lo)
-    per_model = kept.groupBy("model_name", "category").agg(
-        F.count(F.lit(1)).alias("readings"),
-        (F.lit(-30.0) * F.regr_slope(F.col("tread_depth_32nds").cast("double"), t)).alias("wear_rate"),
+    per_model = (
+        kept.groupBy("model_name", "category")
+        .agg(
+            F.count(F.lit(1)).alias("readings"),
+            (F.lit(-30.0) * F.regr_slope(F.col("tread_depth_32nds").cast("double"), t)).alias("wear_rate"),
+        )
+        .checkpoint()
     )
     stats = per_model.agg(F.avg("wear_rate").alias("m"), F.stddev_samp("wear_rate").alias("s"))
-    m = stats.select("m").scalar()
-    s = stats.select("s").scalar()
+    with_stats = per_model.select(
+        "*", stats.select("m").scalar().alias("_m"), stats.select("s").scalar().alias("_s")
+    )
     z_score = F.when(
-        F.col("wear_rate").isNotNull() & s.isNotNull() & (s != 0), (F.col("wear_rate") - m) / s
+        F.col("wear_rate").isNotNull() & F.col("_s").isNotNull() & (F.col("_s") != 0),
+        (F.col("wear_rate") - F.col("_m")) / F.col("_s"),
     )
-    return per_model.select(
+    return with_stats.select(
         "model_name",
         "category",
         "readings",
@@ -171,8 +180,10 @@ def revenue_contribution(lines: DataFrame, stores: DataFrame, year: int) -> Data
     """Revenue, share and rank of each region in a year's total, and of each store within its region.
 
     Lines are summed per store first; the roll-up over (region, store) then
-    runs on one row per store.
+    runs on one row per store, and its few rows are checkpointed so the
+    year's total is read from them rather than recomputed.
     """
+    ensure_checkpoint_dir(lines.sparkSession)
     per_store = (
         lines.where(exprs.year_range("order_date", year))
         .groupBy("store_id")
@@ -187,6 +198,7 @@ def revenue_contribution(lines: DataFrame, stores: DataFrame, year: int) -> Data
     rows = rolled.select(
         level.alias("level"), "region", "store_id", revenue.alias("sales_revenue")
     ).where(~((F.col("level") == "store") & F.col("store_id").isNull()))
+    rows = rows.checkpoint()
     total = rows.where(F.col("level") == "total").select("sales_revenue").scalar()
     region_revenue = F.sum(F.when(F.col("level") == "region", F.col("sales_revenue"))).over(
         Window.partitionBy("region")
@@ -199,14 +211,22 @@ def revenue_contribution(lines: DataFrame, stores: DataFrame, year: int) -> Data
     rank_window = Window.partitionBy("level", F.when(F.col("level") == "store", F.col("region"))).orderBy(
         F.col("sales_revenue").desc()
     )
-    return rows.select(
+    ranked = rows.select(
         "level",
         "region",
         "store_id",
         "sales_revenue",
-        exprs.percent_round("sales_revenue", denominator, unit_scale=2).alias("share_pct"),
+        denominator.alias("_denominator"),
         F.rank().over(rank_window).cast("int").alias("rank"),
     )
+    return ranked.select(
+        "level",
+        "region",
+        "store_id",
+        "sales_revenue",
+        exprs.percent_round("sales_revenue", "_denominator", unit_scale=2).alias("share_pct"),
+        "rank",
+    )
 
 
 def _product_rates(lines: DataFrame, warranty_claims: DataFrame, products: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.functions import exprs
+from starmart.operators.components import ensure_checkpoint_dir
 from starmart.operators.dedupe import distinct_headers
 
 MONEY_SUM = "decimal(22,2)"
@@ -184,9 +185,11 @@ def product_pair_affinity(lines: DataFrame) -> DataFrame:
     contributes at most one row per product however many lines it has.  The
     self-join on ``order_id`` runs on data already partitioned by order, and
     pair counts are combined inside each task before the only shuffle, on the
-    pair itself.  N is a scalar subquery.
+    pair itself.  The baskets are checkpointed once, so N (a scalar subquery)
+    and the pair counts read them without recomputing the line join.
     """
-    baskets = lines.where(F.col("product_id").isNotNull()).select("order_id", "product_id").distinct()
+    ensure_checkpoint_dir(lines.sparkSession)
+    baskets = lines.where(F.col("product_id").isNotNull()).select("order_id", "product_id").distinct().checkpoint()
     n_orders = baskets.select(F.countDistinct("order_id")).scalar()
     per_product = baskets.groupBy("product_id").agg(F.count(F.lit(1)).alias("orders"))
     a = baskets.select("order_id", F.col("product_id").alias("product_a"))

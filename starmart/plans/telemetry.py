@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions import exprs
+from starmart.operators.components import ensure_checkpoint_dir
 from starmart.operators.dedupe import distinct_readings
 
 TIRE = ("customer_id", "product_id", "location")
@@ -193,13 +194,16 @@ def top_customers_by_readings(tire_telemetry: DataFrame, share: float = 0.01) ->
 
     Counts are exact: one partial aggregate per customer after removing
     repeated deliveries, so a customer with a third of the feed is combined
-    map-side.  The total N enters as a scalar subquery.
+    map-side.  The per-customer counts are checkpointed once; the total N is
+    a scalar subquery over them.
     """
+    ensure_checkpoint_dir(tire_telemetry.sparkSession)
     counts = (
         distinct_readings(tire_telemetry)
         .where(F.col("customer_id").isNotNull())
         .groupBy("customer_id")
         .agg(F.count(F.lit(1)).alias("approx_readings"))
+        .checkpoint()
     )
     total = counts.agg(F.sum("approx_readings")).scalar()
     return counts.where(F.col("approx_readings").cast("double") >= total.cast("double") * F.lit(share))
@@ -216,20 +220,23 @@ def stratified_telemetry_sample(
 ) -> DataFrame:
     """A repeatable sample of ``fraction`` of the distinct readings of every product.
 
-    Each reading gets a pseudo-random number from its id and the seed.
-    Within a product the readings whose number falls at or below that
-    product's ``fraction`` quantile are taken, so every reading of a product
-    has the same chance and the sample size per product is ``fraction`` of
-    its readings within the quantile sketch's rank error.  The per-product
-    thresholds are one small aggregate joined back by product.
+    Each reading gets a pseudo-random number from its id and the seed, so
+    every copy of a reading gets the same number.  Within a product the
+    readings whose number falls at or below that product's ``fraction``
+    quantile are taken: every reading of a product has the same chance, and
+    the sample size per product is ``fraction`` of its readings within the
+    quantile sketch's rank error (repeated deliveries, about 1 %, shift it
+    negligibly).  The thresholds are one small per-product aggregate; the
+    sample is cut before repeated deliveries are dropped, so only the
+    sampled rows reach the de-duplication shuffle.
     """
-    readings = distinct_readings(tire_telemetry).withColumn("_u", uniform_hash(seed, "telemetry_id"))
-    thresholds = readings.groupBy("product_id").agg(
-        F.percentile_approx("_u", fraction, accuracy).alias("_cut")
+    u = uniform_hash(seed, "telemetry_id")
+    thresholds = tire_telemetry.groupBy("product_id").agg(F.percentile_approx(u, fraction, accuracy).alias("_cut"))
+    marked = tire_telemetry.withColumn("_u", u)
+    joined = marked.join(thresholds, marked["product_id"].eqNullSafe(thresholds["product_id"]), "inner").drop(
+        thresholds["product_id"]
     )
-    joined = readings.join(
-        thresholds, readings["product_id"].eqNullSafe(thresholds["product_id"]), "inner"
-    ).drop(thresholds["product_id"])
-    return joined.where(F.col("_u") <= F.col("_cut")).select(
+    sampled = joined.where(F.col("_u") <= F.col("_cut"))
+    return distinct_readings(sampled).select(
         "telemetry_id", "product_id", "customer_id", "reading_ts", "tread_depth_32nds", "tire_pressure_psi"
     )

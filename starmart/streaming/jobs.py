@@ -1,26 +1,25 @@
 """Streaming jobs over a data set folder's reading feed, as ``(spark, base_dir)`` functions.
 
-The feed is ``{base_dir}/tire_telemetry.parquet``.  Each job keeps its
-checkpoint and output under the shared folder (``spark.checkpoint.dir``), in
-a place derived from the job and the feed path: running a job again on the
-same feed resumes from its checkpoint, processes only what is new, and
-returns the same final table.
+The feed is ``{base_dir}/tire_telemetry.parquet``.  Each call starts a run
+folder of its own under the shared folder (``spark.checkpoint.dir``) and
+streams the whole feed through the job, so a feed replaced at the same path
+is never mistaken for one already read.  To resume a job across calls, keep
+its ``StreamPaths`` and call the ``starmart.streaming.telemetry.run_*``
+function with them again: it then processes only what is new.
 """
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import DataFrame, SparkSession
 
-from starmart.sources.store import shared_dir
+from starmart.sources.store import new_version, shared_dir
 from starmart.streaming import telemetry as streams
 from starmart.streaming.telemetry import HOURLY_COLUMNS, StreamPaths
 
 
-def stream_paths(spark: SparkSession, job: str, feed_path: str) -> StreamPaths:
-    digest = hashlib.sha1(feed_path.encode("utf-8")).hexdigest()[:16]
-    return StreamPaths(f"{shared_dir(spark)}/starmart/streams/{job}/{digest}")
+def stream_paths(spark: SparkSession, job: str) -> StreamPaths:
+    """A fresh run folder for one streaming job under the shared folder."""
+    return StreamPaths(f"{shared_dir(spark)}/starmart/streams/{job}/{new_version()}")
 
 
 def _feed(base_dir: str) -> str:
@@ -29,26 +28,26 @@ def _feed(base_dir: str) -> str:
 
 def telemetry_stream_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
     feed = _feed(base_dir)
-    return streams.run_ingest(spark, feed, stream_paths(spark, "ingest", feed))
+    return streams.run_ingest(spark, feed, stream_paths(spark, "ingest"))
 
 
 def telemetry_hourly_product_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     feed = _feed(base_dir)
-    return streams.run_hourly_product(spark, feed, stream_paths(spark, "hourly_product", feed)).select(
+    return streams.run_hourly_product(spark, feed, stream_paths(spark, "hourly_product")).select(
         *HOURLY_COLUMNS
     )
 
 
 def low_pressure_alerts_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     feed = _feed(base_dir)
-    return streams.run_low_pressure_alerts(spark, feed, stream_paths(spark, "low_pressure_alerts", feed))
+    return streams.run_low_pressure_alerts(spark, feed, stream_paths(spark, "low_pressure_alerts"))
 
 
 def latest_tire_state_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     feed = _feed(base_dir)
-    return streams.run_latest_tire_state(spark, feed, stream_paths(spark, "latest_tire_state", feed))
+    return streams.run_latest_tire_state(spark, feed, stream_paths(spark, "latest_tire_state"))
 
 
 def daily_usage_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     feed = _feed(base_dir)
-    return streams.run_daily_usage(spark, feed, stream_paths(spark, "daily_usage", feed))
+    return streams.run_daily_usage(spark, feed, stream_paths(spark, "daily_usage"))

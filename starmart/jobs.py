@@ -373,3 +373,8 @@ def warranty_cost_by_model(spark: SparkSession, base_dir: str) -> DataFrame:
 def service_attach_rate_by_store(spark: SparkSession, base_dir: str) -> DataFrame:
     t = Tables(spark, base_dir)
     return reports.service_attach_rate_by_store(_lines(t), t.service_events, 90)
+
+
+def repeat_purchase_rate_by_segment(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Tables(spark, base_dir)
+    return reports.repeat_purchase_rate_by_segment(_lines(t), t.customers, 365)

@@ -388,3 +388,37 @@ def service_attach_rate_by_store(lines: DataFrame, service_events: DataFrame, da
         )
         .withColumn("attach_rate_pct", exprs.percent_round("attached_orders", "orders"))
     )
+
+
+def repeat_purchase_rate_by_segment(lines: DataFrame, customers: DataFrame, days: int = 365) -> DataFrame:
+    """Share of each segment's buying customers who order again within ``days`` days of their first order.
+
+    Orders are reduced to distinct (customer, order day) and each customer's
+    first order day is one aggregate; a customer repeats when another order
+    day falls in ``(first, first + days]``.  NULL or unknown customers' orders
+    are left out of the rate; unknown segments count under NULL.
+    """
+    order_days = (
+        lines.where(F.col("customer_id").isNotNull() & F.col("order_date").isNotNull())
+        .select("customer_id", "order_date")
+        .distinct()
+    )
+    first = order_days.groupBy("customer_id").agg(F.min("order_date").alias("_first"))
+    repeaters = (
+        order_days.join(first, "customer_id")
+        .where((F.col("order_date") > F.col("_first")) & (F.col("order_date") <= F.date_add("_first", days)))
+        .select("customer_id")
+        .distinct()
+        .withColumn("_repeat", F.lit(True))
+    )
+    segments = customers.select("customer_id", "segment")
+    return (
+        first.join(repeaters, "customer_id", "left")
+        .join(segments, "customer_id", "left")
+        .groupBy("segment")
+        .agg(
+            F.count(F.lit(1)).alias("buying_customers"),
+            F.count_if(F.col("_repeat")).alias("repeat_customers"),
+        )
+        .withColumn("repeat_rate_pct", exprs.percent_round("repeat_customers", "buying_customers"))
+    )

@@ -2,9 +2,12 @@
 
 Nodes are linked when they share a key.  Every node starts labelled with its
 own id; each round, every key takes the smallest label among its nodes and
-every node the smallest label among its keys (or keeps its own), so labels
-travel two hops per round and only ever decrease.  When a round changes no
-label, every node carries the smallest node id of its component.
+every node the smallest label among its keys, its own label, or its label's
+label (a pointer jump over the previous round's labels).  Labels are always node ids of the same
+component and only ever decrease; the jump doubles how far a label travels
+per round, so a long chain of linked accounts needs a number of rounds that
+grows with the logarithm of its length, not with the length.  When a round
+changes no label, every node carries the smallest node id of its component.
 
 Each round is two joins and two grouped minimums, all partial-then-final
 aggregates, so a key shared by a third of all nodes is combined map-side and
@@ -28,12 +31,15 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
         sc.setCheckpointDir(shared_dir(spark))
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, node: str = "node", key: str = "key") -> DataFrame:
+def connected_components(
+    nodes: DataFrame, edges: DataFrame, node: str = "node", key: str = "key", progress: list[int] | None = None
+) -> DataFrame:
     """Label every node with the smallest node id of its component.
 
     ``nodes`` holds one row per node in column ``node``; ``edges`` holds
     (``node``, ``key``) pairs.  Returns ``node, component``.  A node without
-    edges is its own component.
+    edges is its own component.  When ``progress`` is a list, the number of
+    labels changed in each round is appended to it.
     """
     spark = nodes.sparkSession
     ensure_checkpoint_dir(spark)
@@ -44,16 +50,27 @@ def connected_components(nodes: DataFrame, edges: DataFrame, node: str = "node",
     while True:
         key_labels = links.join(labels, "_n").groupBy("_k").agg(F.min("_label").alias("_kl"))
         candidates = links.join(key_labels, "_k").groupBy("_n").agg(F.min("_kl").alias("_cand"))
+        hops = labels.join(
+            labels.select(F.col("_n").alias("_via"), F.col("_label").alias("_hop")),
+            F.col("_label") == F.col("_via"),
+        ).select("_n", "_hop")
         updated = (
             labels.join(candidates, "_n", "left")
+            .join(hops, "_n", "left")
             .select(
                 "_n",
                 F.col("_label").alias("_old"),
-                F.least(F.col("_label"), F.coalesce(F.col("_cand"), F.col("_label"))).alias("_label"),
+                F.least(
+                    F.col("_label"),
+                    F.coalesce(F.col("_cand"), F.col("_label")),
+                    F.coalesce(F.col("_hop"), F.col("_label")),
+                ).alias("_label"),
             )
             .checkpoint()
         )
         changed = updated.where(F.col("_label") != F.col("_old")).count()
+        if progress is not None:
+            progress.append(changed)
         labels = updated.select("_n", "_label")
         if changed == 0:
             break

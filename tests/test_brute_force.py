@@ -188,3 +188,19 @@ def test_demand_forecast_covers_next_quarter(spark, data_root):
     months = sorted({r["month"] for r in rows})
     assert len(months) == 3
     assert all(r["forecast_units"] >= 0 and r["forecast_revenue"] >= 0 for r in rows)
+
+
+def test_long_chains_converge_in_few_rounds(spark):
+    from starmart.operators.components import connected_components
+
+    n = 256
+    nodes = spark.createDataFrame([(f"N{i:04d}",) for i in range(n)], "node string")
+    # A single chain: node i shares key i with node i + 1.
+    edges = spark.createDataFrame(
+        [(f"N{i:04d}", f"K{i}") for i in range(n - 1)] + [(f"N{i + 1:04d}", f"K{i}") for i in range(n - 1)],
+        "node string, key string",
+    )
+    rounds: list[int] = []
+    got = connected_components(nodes, edges, progress=rounds).collect()
+    assert {r["component"] for r in got} == {"N0000"}
+    assert len(rounds) <= 12, rounds

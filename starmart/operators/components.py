@@ -18,17 +18,10 @@ executor recompute only the current round.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.sources.store import shared_dir
-
-
-def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Point ``DataFrame.checkpoint`` at the shared folder named by ``spark.checkpoint.dir``."""
-    sc = spark.sparkContext
-    if not sc.getCheckpointDir():
-        sc.setCheckpointDir(shared_dir(spark))
+from starmart.sources.store import ensure_checkpoint_dir
 
 
 def connected_components(

@@ -6,6 +6,11 @@ to pick balanced bounds, so even one huge order is split across ranges),
 sorted within each range, numbered locally, and shifted by the number of rows
 in all earlier ranges.  The per-range counts form a table with one row per
 partition, which is the only thing combined globally.
+
+Range bounds come from a random sample, so two evaluations of the same plan
+can split the rows differently.  The partitioned, locally numbered rows are
+therefore checkpointed once to the shared folder, and both the per-range
+counts and the final numbers are read from that one copy.
 """
 
 from __future__ import annotations
@@ -13,6 +18,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from starmart.sources.store import ensure_checkpoint_dir
+
 
 def number_rows(df: DataFrame, order: list[Column], name: str = "line_number", partitions: int | None = None) -> DataFrame:
     """Add ``name``: 1..N over all rows of ``df`` in the total order ``order``, with no gaps.
@@ -21,12 +28,14 @@ def number_rows(df: DataFrame, order: list[Column], name: str = "line_number", p
     numbering then does not depend on how the input is split or stored.
     """
     spark = df.sparkSession
+    ensure_checkpoint_dir(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = (
         df.repartitionByRange(n, *order)
         .sortWithinPartitions(*order)
         .withColumn("_part", F.spark_partition_id())
         .withColumn("_local", F.monotonically_increasing_id() - (F.col("_part").cast("long") * F.lit(1 << 33)))
+        .checkpoint()
     )
     sizes = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
     offsets = sizes.select(

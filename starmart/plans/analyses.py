@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.functions import exprs
-from starmart.operators.components import ensure_checkpoint_dir
+from starmart.sources.store import ensure_checkpoint_dir
 from starmart.operators.dedupe import distinct_readings
 from starmart.plans import star
 from starmart.plans.calendar import CALENDAR_END, CALENDAR_START

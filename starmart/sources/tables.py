@@ -40,13 +40,23 @@ def read_extract(spark: SparkSession, path: str, name: str) -> DataFrame:
 
 
 class Tables:
-    """The eight raw extracts of one data set, read lazily from ``{base_dir}/{name}.parquet``."""
+    """The eight raw extracts of one data set, read lazily from ``{base_dir}/{name}.parquet``.
 
-    def __init__(self, spark: SparkSession, base_dir: str):
+    ``Tables.from_store`` reads the same tables from a ``TableStore`` instead,
+    for instance the core tables written by ``load_core_tables``.
+    """
+
+    def __init__(self, spark: SparkSession, base_dir: str, reader=None):
         self.spark = spark
         self.base_dir = base_dir.rstrip("/")
+        self._reader = reader
         self._frames: dict[str, DataFrame] = {}
 
+    @classmethod
+    def from_store(cls, store) -> "Tables":
+        """The tables as last committed to ``store`` (a ``starmart.sources.store.TableStore``)."""
+        return cls(store.spark, store.root, reader=store.read)
+
     def path(self, name: str) -> str:
         return f"{self.base_dir}/{name}.parquet"
 
@@ -54,7 +64,11 @@ class Tables:
         if name not in schemas.EXTRACTS:
             raise KeyError(f"unknown table {name!r}; expected one of {sorted(schemas.EXTRACTS)}")
         if name not in self._frames:
-            self._frames[name] = read_extract(self.spark, self.path(name), name)
+            if self._reader is None:
+                frame = read_extract(self.spark, self.path(name), name)
+            else:
+                frame = conform(self._reader(name), schemas.EXTRACTS[name], schemas.DEFAULTS.get(name))
+            self._frames[name] = frame
         return self._frames[name]
 
     @property

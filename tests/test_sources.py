@@ -45,3 +45,17 @@ def test_published_views_answer_sql(spark, data_root):
     n = spark.sql("SELECT count(*) FROM fact_sales f JOIN dim_product p ON f.product_id = p.product_id").first()[0]
     assert 0 < n <= counts["fact_sales"]
     assert isinstance(spark.table("v_claim_rate_by_model").schema["claim_rate_pct"].dataType, T.DecimalType)
+
+
+def test_jobs_run_on_stored_core_tables(spark, data_root, scratch):
+    from starmart.plans import star as star_plans
+    from starmart.sources import schemas as declared
+
+    source = Tables(spark, f"{data_root}/sf0.001")
+    store = TableStore(spark, f"{scratch}/core")
+    for name in declared.EXTRACTS:
+        store.write(name, source[name])
+    stored = Tables.from_store(store)
+    a = star_plans.monthly_sales_by_category(star_plans.sales_lines(stored.sales_order_items, stored.sales_orders), stored.products)
+    b = star_plans.monthly_sales_by_category(star_plans.sales_lines(source.sales_order_items, source.sales_orders), source.products)
+    assert sorted(a.collect()) == sorted(b.collect())

@@ -8,6 +8,7 @@ from starmart.plans import star
 from starmart.sources import schemas
 from starmart.sources.store import TableStore
 from starmart.sources.tables import Tables, conform
+from tests.oracle import compare
 
 
 def test_conform_fills_only_absent_columns(spark):
@@ -58,4 +59,4 @@ def test_jobs_run_on_stored_core_tables(spark, data_root, scratch):
     stored = Tables.from_store(store)
     a = star_plans.monthly_sales_by_category(star_plans.sales_lines(stored.sales_order_items, stored.sales_orders), stored.products)
     b = star_plans.monthly_sales_by_category(star_plans.sales_lines(source.sales_order_items, source.sales_orders), source.products)
-    assert sorted(a.collect()) == sorted(b.collect())
+    assert not compare(a.columns, a.collect(), b.columns, b.collect())

@@ -43,8 +43,12 @@ CLAIM_REASONS = ("Premature wear", "Puncture", "Defect", "Sidewall", "Other")
 RESOLUTIONS = ("Approved", "Denied", "Approved", "Partial credit", "Denied")
 
 
-def demo_span(as_of: dt.date = DEMO_AS_OF) -> tuple[dt.date, int]:
-    """Start of the demonstration span (three years before ``as_of``) and its length in days."""
+def demo_span(as_of: dt.date | None = DEMO_AS_OF) -> tuple[dt.date, int]:
+    """Start of the demonstration span (three years before ``as_of``) and its length in days.
+
+    ``as_of=None`` means today; pass a date for repeatable data.
+    """
+    as_of = as_of or dt.date.today()
     try:
         start = as_of.replace(year=as_of.year - 3)
     except ValueError:  # 29 February: Spark's add_months rule gives the 28th
@@ -88,8 +92,9 @@ def gen_products(spark: SparkSession, rows: int = 40) -> DataFrame:
     return _conform(df, schemas.PRODUCTS)
 
 
-def gen_customers(spark: SparkSession, as_of: dt.date = DEMO_AS_OF, rows: int = 3000) -> DataFrame:
+def gen_customers(spark: SparkSession, as_of: dt.date | None = DEMO_AS_OF, rows: int = 3000) -> DataFrame:
     """Customers: first-match loyalty tier (Gold if 5 divides n, else Silver if 3 does), contact fields, signup date."""
+    as_of = as_of or dt.date.today()
     customer_id = padded_id("CUST", "n", 6)
     tier = F.when(_mod(5) == 0, "Gold").when(_mod(3) == 0, "Silver").otherwise("Bronze")
     df = _n(spark, rows).select(
@@ -257,8 +262,9 @@ def gen_warranty_claims(
     return _conform(df, schemas.WARRANTY_CLAIMS)
 
 
-def demo_tables(spark: SparkSession, as_of: dt.date = DEMO_AS_OF) -> dict[str, DataFrame]:
+def demo_tables(spark: SparkSession, as_of: dt.date | None = DEMO_AS_OF) -> dict[str, DataFrame]:
     """All nine demonstration tables at the default sizes, headers carrying their final totals."""
+    as_of = as_of or dt.date.today()
     start, _ = demo_span(as_of)
     orders = gen_orders(spark, as_of)
     items = gen_order_items(orders)

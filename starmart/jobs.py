@@ -47,30 +47,36 @@ def job_store(spark: SparkSession, job: str) -> TableStore:
 
 
 def fact_sales(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One row per order line with a header, carrying the header fields and the order total."""
     t = Tables(spark, base_dir)
     return star.fact_sales(t.sales_order_items, t.sales_orders)
 
 
 def fact_telemetry(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One row per distinct reading with its calendar date; values are kept as delivered."""
     return star.fact_telemetry(Tables(spark, base_dir).tire_telemetry)
 
 
 def monthly_sales_by_category(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Revenue per year, month and category for sales whose product and date have dimension rows."""
     t = Tables(spark, base_dir)
     return star.monthly_sales_by_category(_lines(t), t.products)
 
 
 def claim_rate_by_model(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Claim rate for every catalog product, labelled by model name and category."""
     t = Tables(spark, base_dir)
     return star.claim_rate_by_model(t.products, _lines(t), t.warranty_claims)
 
 
 def tread_wear_trend(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Unweighted mean tread depth per model, category and month of reading, for known products."""
     t = Tables(spark, base_dir)
     return star.tread_wear_trend(t.tire_telemetry, t.products)
 
 
 def publish_star_views(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Register the star schema under fixed SQL names and report each view's row count."""
     return star.publish_star_views(spark, Tables(spark, base_dir))
 
 
@@ -78,34 +84,42 @@ def publish_star_views(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def metrics_total(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Measures by dimensions, with an optional filter on dimension values."""
     return metrics.metric_query(_model(Tables(spark, base_dir)))
 
 
 def metrics_by_category(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Measures by dimensions, with an optional filter on dimension values."""
     return metrics.metric_query(_model(Tables(spark, base_dir)), by=["category"])
 
 
 def metrics_by_model(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Measures by dimensions, with an optional filter on dimension values."""
     return metrics.metric_query(_model(Tables(spark, base_dir)), by=["model_name"])
 
 
 def metrics_by_region_state(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Measures by dimensions, with an optional filter on dimension values."""
     return metrics.metric_query(_model(Tables(spark, base_dir)), by=["region", "state"])
 
 
 def metrics_by_store_type(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Measures by dimensions, with an optional filter on dimension values."""
     return metrics.metric_query(_model(Tables(spark, base_dir)), by=["store_type"])
 
 
 def metrics_by_year_quarter(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Measures by dimensions, with an optional filter on dimension values."""
     return metrics.metric_query(_model(Tables(spark, base_dir)), by=["year", "quarter"])
 
 
 def metrics_by_weekday(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Measures by dimensions, with an optional filter on dimension values."""
     return metrics.metric_query(_model(Tables(spark, base_dir)), by=["day_of_week", "day_name"])
 
 
 def metrics_by_payment_status(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Measures by dimensions, with an optional filter on dimension values."""
     return metrics.metric_query(_model(Tables(spark, base_dir)), by=["payment_method", "status"])
 
 
@@ -132,41 +146,49 @@ def metric_query(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def monthly_revenue_for_year(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Monthly revenue by category for one calendar year (the monthly view, filtered by a date range)."""
     t = Tables(spark, base_dir)
     return analyses.monthly_revenue_for_year(_lines(t), t.products, SALES_YEAR)
 
 
 def revenue_trend(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Monthly revenue per category over the ``months`` calendar months ending with ``as_of``'s month."""
     t = Tables(spark, base_dir)
     return analyses.revenue_trend(_lines(t), t.products, TREND_AS_OF, 12)
 
 
 def top_claim_rates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ``k`` products with the highest claim rate; NULL rates last, ties by product id."""
     t = Tables(spark, base_dir)
     return analyses.top_claim_rates(t.products, _lines(t), t.warranty_claims, 10)
 
 
 def abnormal_wear(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Tread lost per 30 days per model over ``(as_of - days, as_of]``, flagged by z-score across models."""
     t = Tables(spark, base_dir)
     return analyses.abnormal_wear(t.tire_telemetry, t.products, WEAR_AS_OF, 90, 2.0)
 
 
 def seasonal_wear(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Mean tread per model and month of year, and its ratio to the model's reading-weighted mean."""
     t = Tables(spark, base_dir)
     return analyses.seasonal_wear(t.tire_telemetry, t.products)
 
 
 def revenue_contribution(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Revenue, share and rank of each region in a year's total, and of each store within its region."""
     t = Tables(spark, base_dir)
     return analyses.revenue_contribution(_lines(t), t.stores, SALES_YEAR)
 
 
 def pressure_vs_claims(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Correlation across products of mean tire pressure with claim rate, and the fitted slope."""
     t = Tables(spark, base_dir)
     return analyses.pressure_vs_claims(t.products, _lines(t), t.warranty_claims, t.tire_telemetry)
 
 
 def claim_factors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Correlation of each product's claim rate with seven candidate factors, one row per factor."""
     t = Tables(spark, base_dir)
     return analyses.claim_factors(t.products, _lines(t), t.warranty_claims, t.tire_telemetry, t.service_events)
 
@@ -175,61 +197,74 @@ def claim_factors(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def customer_sales_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Orders, revenue and first and last order date per buying customer, and whether the account exists."""
     t = Tables(spark, base_dir)
     return reports.customer_sales_summary(_lines(t), t.customers)
 
 
 def revenue_by_loyalty_segment(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Revenue, orders and buying customers by the customer's loyalty tier and segment."""
     t = Tables(spark, base_dir)
     return reports.revenue_by_loyalty_segment(_lines(t), t.customers)
 
 
 def refund_cancel_rates_by_store(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Order count and cancellation and refund rates per store id found on the headers, NULL included."""
     t = Tables(spark, base_dir)
     return reports.refund_cancel_rates_by_store(t.sales_orders, t.stores)
 
 
 def claims_by_reason_resolution(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Claim count, total and mean reimbursement by claim reason and resolution (NULL resolution is pending)."""
     return reports.claims_by_reason_resolution(Tables(spark, base_dir).warranty_claims)
 
 
 def monthly_reimbursements(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Claims, approvals, pending claims and reimbursement paid per month of claim date."""
     return reports.monthly_reimbursements(Tables(spark, base_dir).warranty_claims)
 
 
 def service_visits_by_store_type(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Service visits and distinct serviced customers by store type and service type."""
     t = Tables(spark, base_dir)
     return reports.service_visits_by_store_type(t.service_events, t.stores)
 
 
 def store_rolling_revenue(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Daily revenue per store with its total over the trailing ``days`` calendar days."""
     return reports.store_rolling_revenue(_lines(Tables(spark, base_dir)), 90)
 
 
 def yoy_revenue_by_category(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Yearly revenue per category with the previous year's revenue and the change in percent."""
     t = Tables(spark, base_dir)
     return reports.yoy_revenue_by_category(_lines(t), t.products)
 
 
 def top_stores_per_region(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ``k`` highest-revenue stores of each region in ``year``; ties by store id."""
     t = Tables(spark, base_dir)
     return reports.top_stores_per_region(_lines(t), t.stores, SALES_YEAR, 3)
 
 
 def weekend_vs_weekday_revenue(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Revenue, orders and average order value on weekend days versus weekdays."""
     return reports.weekend_vs_weekday_revenue(_lines(Tables(spark, base_dir)))
 
 
 def product_pair_affinity(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Products bought together: orders holding both of each pair, and the lift over chance."""
     return reports.product_pair_affinity(_lines(Tables(spark, base_dir)))
 
 
 def claim_after_purchase(spark: SparkSession, base_dir: str) -> DataFrame:
+    """For each claim, the customer's first purchase date of that product and the days since it."""
     t = Tables(spark, base_dir)
     return reports.claim_after_purchase(_lines(t), t.warranty_claims)
 
 
 def service_before_claim(spark: SparkSession, base_dir: str) -> DataFrame:
+    """For each claim, the visits for the same customer and product in the ``days`` days up to it."""
     t = Tables(spark, base_dir)
     return reports.service_before_claim(t.warranty_claims, t.service_events, 30)
 
@@ -238,38 +273,47 @@ def service_before_claim(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def telemetry_daily_rollup(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Readings and mean and minimum sensor values per product and reading date."""
     return telemetry.telemetry_daily_rollup(Tables(spark, base_dir).tire_telemetry)
 
 
 def tire_replacement_due(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Tires whose latest measured tread (greatest time, then greatest reading id) is at or below ``limit``."""
     return telemetry.tire_replacement_due(Tables(spark, base_dir).tire_telemetry)
 
 
 def tread_wear_projection(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per-tire least-squares fit of tread on time, and the projected day tread reaches ``minimum``."""
     return telemetry.tread_wear_projection(Tables(spark, base_dir).tire_telemetry)
 
 
 def late_arrival_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Readings, late readings and the largest delay in hours, per month of reading."""
     return telemetry.late_arrival_report(Tables(spark, base_dir).tire_telemetry)
 
 
 def redelivery_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Deliveries, distinct readings, readings delivered more than once and extra deliveries per position."""
     return telemetry.redelivery_report(Tables(spark, base_dir).tire_telemetry)
 
 
 def approx_distinct_customers_by_month(spark: SparkSession, base_dir: str) -> DataFrame:
+    """HyperLogLog++ estimate of distinct reporting customers per month of reading."""
     return telemetry.approx_distinct_customers_by_month(Tables(spark, base_dir).tire_telemetry)
 
 
 def approx_pressure_percentiles_by_product(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Median, 90th and 99th percentile of tire pressure per product from a quantile sketch."""
     return telemetry.approx_pressure_percentiles_by_product(Tables(spark, base_dir).tire_telemetry)
 
 
 def approx_top_customers_by_readings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Customers holding at least ``share`` of all readings with a customer, with their reading counts."""
     return telemetry.top_customers_by_readings(Tables(spark, base_dir).tire_telemetry)
 
 
 def stratified_telemetry_sample(spark: SparkSession, base_dir: str) -> DataFrame:
+    """A repeatable sample of ``fraction`` of the distinct readings of every product."""
     return telemetry.stratified_telemetry_sample(Tables(spark, base_dir).tire_telemetry, 0.01, seed=7)
 
 
@@ -277,18 +321,22 @@ def stratified_telemetry_sample(spark: SparkSession, base_dir: str) -> DataFrame
 
 
 def row_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stored row count of each table, by name: ``table_name, rows``."""
     return _row_counts(Tables(spark, base_dir).as_dict())
 
 
 def key_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+    """NULL keys, repeated key values and the rows beyond the first for them, per table."""
     return audit.key_audit(Tables(spark, base_dir).as_dict())
 
 
 def orphan_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Count of dangling references per documented relationship, child rows counted as stored."""
     return audit.orphan_audit(Tables(spark, base_dir).as_dict())
 
 
 def order_line_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per header status: headers, headers without lines, and lines carried by headers of that status."""
     t = Tables(spark, base_dir)
     return audit.order_line_coverage(t.sales_orders, t.sales_order_items)
 
@@ -304,6 +352,7 @@ def quarantine_orphans(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def conform_customers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The customer extract under its declared schema, the omitted home country filled with its default."""
     t = Tables(spark, base_dir)
     return read_extract(spark, t.path("customers"), "customers")
 
@@ -314,6 +363,7 @@ def build_calendar_table(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def order_totals(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Subtotal, discount, tax, shipping and total for every order id found on the lines."""
     return _order_totals(Tables(spark, base_dir).sales_order_items)
 
 
@@ -326,6 +376,7 @@ def finalize_order_headers(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def global_line_numbers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Number every order line 1..N by order id, then line id (code-point order); NULL order ids first."""
     return _global_line_numbers(Tables(spark, base_dir).sales_order_items)
 
 
@@ -344,20 +395,24 @@ def load_core_tables(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def customer_identity_groups(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One row per account: the smallest customer id of its group and the group's size."""
     return identity.customer_identity_groups(Tables(spark, base_dir).customers)
 
 
 def claim_risk_model(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Claim probability for every customer-product pair seen in the readings."""
     t = Tables(spark, base_dir)
     return models.claim_risk_model(t.tire_telemetry, t.warranty_claims)
 
 
 def wear_clusters(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Usage profiles of mounted tires: k-means over wear rate, pressure, speed and road mix."""
     t = Tables(spark, base_dir)
     return models.wear_clusters(t.tire_telemetry, t.products)
 
 
 def demand_forecast_by_category(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Monthly units and revenue per category for the ``horizon`` months after the last month of sales."""
     t = Tables(spark, base_dir)
     return models.demand_forecast(_lines(t), t.products, 3)
 
@@ -366,15 +421,18 @@ def demand_forecast_by_category(spark: SparkSession, base_dir: str) -> DataFrame
 
 
 def warranty_cost_by_model(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Units sold, claims and reimbursement per tire model and category, with claims and cost per unit."""
     t = Tables(spark, base_dir)
     return reports.warranty_cost_by_model(t.products, _lines(t), t.warranty_claims)
 
 
 def service_attach_rate_by_store(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Share of each store's orders whose customer came back to the same store for service within ``days`` days."""
     t = Tables(spark, base_dir)
     return reports.service_attach_rate_by_store(_lines(t), t.service_events, 90)
 
 
 def repeat_purchase_rate_by_segment(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Share of each segment's buying customers who order again within ``days`` days of their first order."""
     t = Tables(spark, base_dir)
     return reports.repeat_purchase_rate_by_segment(_lines(t), t.customers, 365)

@@ -27,11 +27,13 @@ def _feed(base_dir: str) -> str:
 
 
 def telemetry_stream_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Ingest the reading feed into a readings table, one row per reading, exactly once."""
     feed = _feed(base_dir)
     return streams.run_ingest(spark, feed, stream_paths(spark, "ingest"))
 
 
 def telemetry_hourly_product_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Hourly per-product sensor aggregates over reading time, late readings set aside."""
     feed = _feed(base_dir)
     return streams.run_hourly_product(spark, feed, stream_paths(spark, "hourly_product")).select(
         *HOURLY_COLUMNS
@@ -39,15 +41,18 @@ def telemetry_hourly_product_stream(spark: SparkSession, base_dir: str) -> DataF
 
 
 def low_pressure_alerts_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One alert per distinct reading with pressure below 28 psi, written once."""
     feed = _feed(base_dir)
     return streams.run_low_pressure_alerts(spark, feed, stream_paths(spark, "low_pressure_alerts"))
 
 
 def latest_tire_state_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The latest reading of every mounted tire, upserted as readings stream in."""
     feed = _feed(base_dir)
     return streams.run_latest_tire_state(spark, feed, stream_paths(spark, "latest_tire_state"))
 
 
 def daily_usage_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Readings, miles and mean speed per customer and day, corrected as late readings arrive."""
     feed = _feed(base_dir)
     return streams.run_daily_usage(spark, feed, stream_paths(spark, "daily_usage"))

@@ -84,42 +84,42 @@ def publish_star_views(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def metrics_total(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Measures by dimensions, with an optional filter on dimension values."""
+    """The four sales measures over all sales lines, as one row."""
     return metrics.metric_query(_model(Tables(spark, base_dir)))
 
 
 def metrics_by_category(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Measures by dimensions, with an optional filter on dimension values."""
+    """Sales measures by product category; lines of unknown products fall under NULL."""
     return metrics.metric_query(_model(Tables(spark, base_dir)), by=["category"])
 
 
 def metrics_by_model(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Measures by dimensions, with an optional filter on dimension values."""
+    """Sales measures by tire model name, SKUs of one model pooled; unknown products under NULL."""
     return metrics.metric_query(_model(Tables(spark, base_dir)), by=["model_name"])
 
 
 def metrics_by_region_state(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Measures by dimensions, with an optional filter on dimension values."""
+    """Sales measures by store region and state; NULL or unknown stores under NULL."""
     return metrics.metric_query(_model(Tables(spark, base_dir)), by=["region", "state"])
 
 
 def metrics_by_store_type(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Measures by dimensions, with an optional filter on dimension values."""
+    """Sales measures by store type; NULL or unknown stores under NULL."""
     return metrics.metric_query(_model(Tables(spark, base_dir)), by=["store_type"])
 
 
 def metrics_by_year_quarter(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Measures by dimensions, with an optional filter on dimension values."""
+    """Sales measures by calendar year and quarter; sales dated outside the calendar under NULL."""
     return metrics.metric_query(_model(Tables(spark, base_dir)), by=["year", "quarter"])
 
 
 def metrics_by_weekday(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Measures by dimensions, with an optional filter on dimension values."""
+    """Sales measures by ISO day of week and day name; sales dated outside the calendar under NULL."""
     return metrics.metric_query(_model(Tables(spark, base_dir)), by=["day_of_week", "day_name"])
 
 
 def metrics_by_payment_status(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Measures by dimensions, with an optional filter on dimension values."""
+    """Sales measures by payment method and order status, straight from the sales fact."""
     return metrics.metric_query(_model(Tables(spark, base_dir)), by=["payment_method", "status"])
 
 
@@ -146,25 +146,25 @@ def metric_query(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def monthly_revenue_for_year(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Monthly revenue by category for one calendar year (the monthly view, filtered by a date range)."""
+    """Monthly revenue by product category for 2024."""
     t = Tables(spark, base_dir)
     return analyses.monthly_revenue_for_year(_lines(t), t.products, SALES_YEAR)
 
 
 def revenue_trend(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Monthly revenue per category over the ``months`` calendar months ending with ``as_of``'s month."""
+    """Monthly revenue per catalog category over the twelve months of 2024, empty months as zero, with month-on-month change."""
     t = Tables(spark, base_dir)
     return analyses.revenue_trend(_lines(t), t.products, TREND_AS_OF, 12)
 
 
 def top_claim_rates(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The ``k`` products with the highest claim rate; NULL rates last, ties by product id."""
+    """The ten products with the highest warranty claims per hundred orders; NULL rates last, ties by product id."""
     t = Tables(spark, base_dir)
     return analyses.top_claim_rates(t.products, _lines(t), t.warranty_claims, 10)
 
 
 def abnormal_wear(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Tread lost per 30 days per model over ``(as_of - days, as_of]``, flagged by z-score across models."""
+    """Tread lost per 30 days per model over the 90 days to 2025-01-01, flagging models more than 2 standard deviations above the rest."""
     t = Tables(spark, base_dir)
     return analyses.abnormal_wear(t.tire_telemetry, t.products, WEAR_AS_OF, 90, 2.0)
 
@@ -176,7 +176,7 @@ def seasonal_wear(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def revenue_contribution(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Revenue, share and rank of each region in a year's total, and of each store within its region."""
+    """Revenue, share and rank of each region in 2024's total, and of each store within its region."""
     t = Tables(spark, base_dir)
     return analyses.revenue_contribution(_lines(t), t.stores, SALES_YEAR)
 
@@ -231,7 +231,7 @@ def service_visits_by_store_type(spark: SparkSession, base_dir: str) -> DataFram
 
 
 def store_rolling_revenue(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Daily revenue per store with its total over the trailing ``days`` calendar days."""
+    """Daily revenue per store with its total over the trailing 90 calendar days."""
     return reports.store_rolling_revenue(_lines(Tables(spark, base_dir)), 90)
 
 
@@ -242,7 +242,7 @@ def yoy_revenue_by_category(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def top_stores_per_region(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The ``k`` highest-revenue stores of each region in ``year``; ties by store id."""
+    """The three highest-revenue stores of each region in 2024; ties by store id."""
     t = Tables(spark, base_dir)
     return reports.top_stores_per_region(_lines(t), t.stores, SALES_YEAR, 3)
 
@@ -264,7 +264,7 @@ def claim_after_purchase(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def service_before_claim(spark: SparkSession, base_dir: str) -> DataFrame:
-    """For each claim, the visits for the same customer and product in the ``days`` days up to it."""
+    """For each warranty claim, the same customer's visits for the same product in the 30 days up to it."""
     t = Tables(spark, base_dir)
     return reports.service_before_claim(t.warranty_claims, t.service_events, 30)
 
@@ -278,12 +278,12 @@ def telemetry_daily_rollup(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def tire_replacement_due(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Tires whose latest measured tread (greatest time, then greatest reading id) is at or below ``limit``."""
+    """Mounted tires whose latest measured tread is at or below 4/32 inch."""
     return telemetry.tire_replacement_due(Tables(spark, base_dir).tire_telemetry)
 
 
 def tread_wear_projection(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Per-tire least-squares fit of tread on time, and the projected day tread reaches ``minimum``."""
+    """Per-tire least-squares fit of tread on time, and the projected day tread reaches 2/32 inch."""
     return telemetry.tread_wear_projection(Tables(spark, base_dir).tire_telemetry)
 
 
@@ -308,12 +308,12 @@ def approx_pressure_percentiles_by_product(spark: SparkSession, base_dir: str) -
 
 
 def approx_top_customers_by_readings(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Customers holding at least ``share`` of all readings with a customer, with their reading counts."""
+    """Customers sending at least 1 % of all readings, with their reading counts."""
     return telemetry.top_customers_by_readings(Tables(spark, base_dir).tire_telemetry)
 
 
 def stratified_telemetry_sample(spark: SparkSession, base_dir: str) -> DataFrame:
-    """A repeatable sample of ``fraction`` of the distinct readings of every product."""
+    """A repeatable 1 % sample of distinct readings, drawn separately within every product."""
     return telemetry.stratified_telemetry_sample(Tables(spark, base_dir).tire_telemetry, 0.01, seed=7)
 
 
@@ -321,7 +321,7 @@ def stratified_telemetry_sample(spark: SparkSession, base_dir: str) -> DataFrame
 
 
 def row_counts(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Stored row count of each table, by name: ``table_name, rows``."""
+    """Stored row count of each of the eight raw tables."""
     return _row_counts(Tables(spark, base_dir).as_dict())
 
 
@@ -412,7 +412,7 @@ def wear_clusters(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def demand_forecast_by_category(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Monthly units and revenue per category for the ``horizon`` months after the last month of sales."""
+    """Monthly units and revenue per product category for the three months after the last month of sales."""
     t = Tables(spark, base_dir)
     return models.demand_forecast(_lines(t), t.products, 3)
 
@@ -427,12 +427,12 @@ def warranty_cost_by_model(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def service_attach_rate_by_store(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Share of each store's orders whose customer came back to the same store for service within ``days`` days."""
+    """Share of each store's orders whose customer came back to the same store for service within 90 days."""
     t = Tables(spark, base_dir)
     return reports.service_attach_rate_by_store(_lines(t), t.service_events, 90)
 
 
 def repeat_purchase_rate_by_segment(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Share of each segment's buying customers who order again within ``days`` days of their first order."""
+    """Share of each segment's buying customers who order again within 365 days of their first order."""
     t = Tables(spark, base_dir)
     return reports.repeat_purchase_rate_by_segment(_lines(t), t.customers, 365)

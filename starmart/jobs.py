@@ -387,8 +387,7 @@ def load_core_tables(spark: SparkSession, base_dir: str) -> DataFrame:
     for name in schemas.EXTRACTS:
         store.write(name, t[name])
     store.write("calendar", build_calendar(spark, CALENDAR_START, CALENDAR_END))
-    stored = {name: store.read(name) for name in [*schemas.EXTRACTS, "calendar"]}
-    return _row_counts(stored)
+    return _row_counts(store.read_all([*schemas.EXTRACTS, "calendar"]))
 
 
 # --- identity and models ---------------------------------------------------

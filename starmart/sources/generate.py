@@ -295,4 +295,4 @@ def build_demo_dataset(spark: SparkSession, root: str, as_of: dt.date = DEMO_AS_
     tables = demo_tables(spark, as_of)
     for name, df in tables.items():
         store.write(name, df)
-    return row_counts({name: store.read(name) for name in sorted(tables)})
+    return row_counts(store.read_all(sorted(tables)))

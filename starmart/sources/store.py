@@ -128,3 +128,11 @@ class TableStore:
     def read(self, name: str) -> DataFrame:
         """The table's newest committed replacement plus every append committed after it."""
         return self.spark.read.parquet(*self.paths(name))
+
+    def read_all(self, names: list[str]) -> dict[str, DataFrame]:
+        """Several tables as of one reading of the commit log, so they are mutually consistent."""
+        live = self._live_paths()
+        missing = [n for n in names if n not in live]
+        if missing:
+            raise KeyError(f"tables {missing} have no committed snapshot under {self.root}")
+        return {n: self.spark.read.parquet(*live[n]) for n in names}

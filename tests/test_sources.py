@@ -60,3 +60,12 @@ def test_jobs_run_on_stored_core_tables(spark, data_root, scratch):
     a = star_plans.monthly_sales_by_category(star_plans.sales_lines(stored.sales_order_items, stored.sales_orders), stored.products)
     b = star_plans.monthly_sales_by_category(star_plans.sales_lines(source.sales_order_items, source.sales_orders), source.products)
     assert not compare(a.columns, a.collect(), b.columns, b.collect())
+
+
+def test_command_line_runs_a_job(spark, data_root, scratch):
+    from starmart.__main__ import available, main
+
+    assert "monthly_sales_by_category" in available() and "daily_usage_stream" in available()
+    out = f"{scratch}/out"
+    assert main(["monthly_sales_by_category", f"{data_root}/sf0.001", out]) == 0
+    assert spark.read.parquet(out).count() > 0

@@ -1,8 +1,8 @@
 """Run one job over a data set folder and write its result as Parquet.
 
-    spark-submit -m starmart <job> <base_dir> <output_dir>
     python -m starmart <job> <base_dir> <output_dir>
     python -m starmart --list
+    spark-submit --py-files starmart.zip starmart/__main__.py <job> <base_dir> <output_dir>
 
 The output folder must not exist yet; nothing is overwritten.
 """

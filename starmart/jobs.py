@@ -13,7 +13,6 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from starmart.operators.order_totals import finalize_order_headers as _finalize_headers
 from starmart.operators.order_totals import order_totals as _order_totals

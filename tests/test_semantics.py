@@ -6,12 +6,11 @@ import datetime as dt
 import math
 from decimal import Decimal
 
-from pyspark.sql import functions as F
 
 from starmart.functions import exprs
 from starmart.operators.order_totals import finalize_order_headers, order_totals
 from starmart.plans import analyses, metrics, star
-from tests.helpers import d, m, table, ts
+from tests.helpers import d, m, table
 
 
 def _items(spark, rows):

@@ -6,7 +6,6 @@ import datetime as dt
 import math
 from decimal import Decimal
 
-
 from starmart.functions import exprs
 from starmart.operators.order_totals import finalize_order_headers, order_totals
 from starmart.plans import analyses, metrics, star

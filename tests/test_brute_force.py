@@ -204,3 +204,10 @@ def test_long_chains_converge_in_few_rounds(spark):
     got = connected_components(nodes, edges, progress=rounds).collect()
     assert {r["component"] for r in got} == {"N0000"}
     assert len(rounds) <= 12, rounds
+
+
+def test_wear_profiles_summarize_every_tire(spark, data_root):
+    clusters = jobs.wear_clusters(spark, f"{data_root}/sf0.01")
+    profiles = models.wear_cluster_profiles(clusters).collect()
+    assert sum(r["tires"] for r in profiles) == clusters.count()
+    assert all(r["mean_avg_pressure"] > 0 for r in profiles)

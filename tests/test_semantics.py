@@ -187,3 +187,18 @@ def test_exact_ratio_rounding(spark):
     assert got == [m("12.50"), m("33.33"), m("66.67"), m("0.25"), m("0.38"), m("0.00"), None, m("-12.50")]
     money = spark.createDataFrame([(m("0.01"), m("0.08"))], "a decimal(22,2), b decimal(22,2)")
     assert money.select(exprs.percent_round("a", "b", unit_scale=2)).first()[0] == m("12.50")
+
+
+def test_metric_query_rejects_unknown_names_and_takes_predicates(spark):
+    import pytest
+
+    orders, items, products, stores = _sales(spark)
+    model = metrics.SalesModel(star.sales_lines(items, orders), products, stores)
+    with pytest.raises(KeyError):
+        metrics.metric_query(model, measures=["margin"])
+    with pytest.raises(KeyError):
+        metrics.metric_query(model, by=["colour"])
+    rows = metrics.metric_query(
+        model, measures=["total_revenue"], by=["store_region"], where={"order_date": lambda c: c >= d("2024-03-06")}
+    ).collect()
+    assert [(r["store_region"], r["total_revenue"]) for r in rows] == [("West", m("30.00"))]

@@ -434,3 +434,15 @@ def repeat_purchase_rate_by_segment(spark: SparkSession, base_dir: str) -> DataF
     """Share of each segment's buying customers who order again within 365 days of their first order."""
     t = Tables(spark, base_dir)
     return reports.repeat_purchase_rate_by_segment(_lines(t), t.customers, 365)
+
+
+def low_pressure_lead_time(spark: SparkSession, base_dir: str) -> DataFrame:
+    """For each warranty claim, the first day the customer's tires of that product read below 28 psi, and the lead in days."""
+    t = Tables(spark, base_dir)
+    return telemetry.low_pressure_lead_time(t.tire_telemetry, t.warranty_claims)
+
+
+def claim_rate_by_pressure_band(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Share of customer-product pairs with a warranty claim, by the pair's mean tire pressure band."""
+    t = Tables(spark, base_dir)
+    return telemetry.claim_rate_by_pressure_band(t.tire_telemetry, t.warranty_claims)

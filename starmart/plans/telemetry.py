@@ -240,3 +240,87 @@ def stratified_telemetry_sample(
     return distinct_readings(sampled).select(
         "telemetry_id", "product_id", "customer_id", "reading_ts", "tread_depth_32nds", "tire_pressure_psi"
     )
+
+
+LOW_PRESSURE_PSI = Decimal("28.00")
+
+
+def low_pressure_lead_time(
+    tire_telemetry: DataFrame, warranty_claims: DataFrame, threshold: Decimal = LOW_PRESSURE_PSI
+) -> DataFrame:
+    """For each claim, the first day its customer's tires of that product read below ``threshold``, and the lead.
+
+    The earliest low reading on or before the claim date exists exactly when
+    the earliest low reading of the (customer, product) pair falls on or
+    before it, so one grouped minimum per pair (combined map-side) replaces
+    any range join between claims and readings.  Repeated deliveries cannot
+    change a minimum, so readings are not de-duplicated.
+    """
+    first_low = (
+        tire_telemetry.where(
+            (F.col("tire_pressure_psi") < F.lit(threshold))
+            & F.col("customer_id").isNotNull()
+            & F.col("product_id").isNotNull()
+        )
+        .groupBy("customer_id", "product_id")
+        .agg(F.min(F.col("reading_ts").cast("date")).alias("_first_low"))
+    )
+    claims = warranty_claims.where(
+        F.col("customer_id").isNotNull() & F.col("product_id").isNotNull() & F.col("claim_date").isNotNull()
+    )
+    joined = claims.join(first_low, ["customer_id", "product_id"], "left")
+    before = F.when(F.col("_first_low") <= F.col("claim_date"), F.col("_first_low"))
+    return joined.select(
+        "claim_id",
+        "customer_id",
+        "product_id",
+        "claim_date",
+        before.alias("first_low_pressure_date"),
+        F.datediff("claim_date", before).cast("int").alias("lead_days"),
+    )
+
+
+# Mean-pressure bands (psi) for comparing claim rates: [lower bound, upper bound).
+PRESSURE_BANDS = ((None, 30.0, "under 30"), (30.0, 33.0, "30-33"), (33.0, 36.0, "33-36"), (36.0, None, "36 and over"))
+
+
+def claim_rate_by_pressure_band(tire_telemetry: DataFrame, warranty_claims: DataFrame) -> DataFrame:
+    """Share of customer-product pairs with a warranty claim, by the pair's mean tire pressure band.
+
+    Pairs are those seen in the readings with a non-NULL mean pressure; the
+    mean is over distinct readings, glitch values included.
+    """
+    keys = ["customer_id", "product_id"]
+    pairs = (
+        distinct_readings(tire_telemetry)
+        .where(F.col("customer_id").isNotNull() & F.col("product_id").isNotNull())
+        .groupBy(*keys)
+        .agg(F.avg(F.col("tire_pressure_psi").cast("double")).alias("_pressure"))
+        .where(F.col("_pressure").isNotNull())
+    )
+    claimed = warranty_claims.select(*keys).where(
+        F.col("customer_id").isNotNull() & F.col("product_id").isNotNull()
+    ).distinct().withColumn("_claim", F.lit(True))
+    band = None
+    for lo, hi, label in PRESSURE_BANDS:
+        cond = F.lit(True)
+        if lo is not None:
+            cond = cond & (F.col("_pressure") >= lo)
+        if hi is not None:
+            cond = cond & (F.col("_pressure") < hi)
+        band = F.when(cond, label) if band is None else band.when(cond, label)
+    order = F.when(F.col("pressure_band") == PRESSURE_BANDS[0][2], 1)
+    for i, (_, _, label) in enumerate(PRESSURE_BANDS[1:], start=2):
+        order = order.when(F.col("pressure_band") == label, i)
+    return (
+        pairs.join(claimed, keys, "left")
+        .groupBy(band.alias("pressure_band"))
+        .agg(F.count(F.lit(1)).alias("pairs"), F.count_if(F.col("_claim")).alias("claimed_pairs"))
+        .select(
+            "pressure_band",
+            order.cast("int").alias("band_order"),
+            "pairs",
+            "claimed_pairs",
+            exprs.percent_round("claimed_pairs", "pairs").alias("claim_rate_pct"),
+        )
+    )

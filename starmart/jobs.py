@@ -446,3 +446,9 @@ def claim_rate_by_pressure_band(spark: SparkSession, base_dir: str) -> DataFrame
     """Share of customer-product pairs with a warranty claim, by the pair's mean tire pressure band."""
     t = Tables(spark, base_dir)
     return telemetry.claim_rate_by_pressure_band(t.tire_telemetry, t.warranty_claims)
+
+
+def claim_rate_by_road_mix(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Share of customer-product pairs with a warranty claim, by the road condition the pair reads most often."""
+    t = Tables(spark, base_dir)
+    return telemetry.claim_rate_by_road_mix(t.tire_telemetry, t.warranty_claims)

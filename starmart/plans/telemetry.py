@@ -324,3 +324,33 @@ def claim_rate_by_pressure_band(tire_telemetry: DataFrame, warranty_claims: Data
             exprs.percent_round("claimed_pairs", "pairs").alias("claim_rate_pct"),
         )
     )
+
+
+def claim_rate_by_road_mix(tire_telemetry: DataFrame, warranty_claims: DataFrame) -> DataFrame:
+    """Share of customer-product pairs with a warranty claim, by the road condition the pair reads most often.
+
+    Road conditions compare after trimming blanks and lower-casing; ties go
+    to the alphabetically first condition.  The most frequent condition is
+    two grouped aggregates (counts per pair and road, then the smallest
+    ``(-count, road)`` per pair), so no window holds a pair's readings.
+    """
+    keys = ["customer_id", "product_id"]
+    road = F.lower(F.trim(F.col("road_condition")))
+    per_road = (
+        distinct_readings(tire_telemetry)
+        .where(F.col("customer_id").isNotNull() & F.col("product_id").isNotNull())
+        .select(*keys, road.alias("_road"))
+        .where(F.col("_road").isNotNull() & (F.length("_road") > 0))
+        .groupBy(*keys, "_road")
+        .agg(F.count(F.lit(1)).alias("_n"))
+    )
+    dominant = per_road.groupBy(*keys).agg(F.min(F.struct((-F.col("_n")).alias("k"), F.col("_road").alias("r"))).alias("_top"))
+    claimed = warranty_claims.select(*keys).where(
+        F.col("customer_id").isNotNull() & F.col("product_id").isNotNull()
+    ).distinct().withColumn("_claim", F.lit(True))
+    return (
+        dominant.join(claimed, keys, "left")
+        .groupBy(F.col("_top.r").alias("road_condition"))
+        .agg(F.count(F.lit(1)).alias("pairs"), F.count_if(F.col("_claim")).alias("claimed_pairs"))
+        .withColumn("claim_rate_pct", exprs.percent_round("claimed_pairs", "pairs"))
+    )

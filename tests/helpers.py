@@ -1,4 +1,4 @@
-"""Small hand-built tables in the declared schemas."""
+"""Small tables in the declared schemas, with rows made up for the tests."""
 
 from __future__ import annotations
 

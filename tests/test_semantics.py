@@ -58,6 +58,7 @@ def test_finalize_keeps_zero_for_headers_without_lines(spark):
 
 
 def _sales(spark):
+    # Made-up orders, lines, products and stores for the test.
     orders = table(
         spark,
         "sales_orders",

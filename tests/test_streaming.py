@@ -16,7 +16,10 @@ PARTS = 4
 
 
 def _land_feed(spark, source: str, feed_dir: str, parts: range) -> None:
-    """Write slices of the reading table, in arrival order, as separate files of a landing folder."""
+    """Write slices of the reading table, in arrival order, as separate files of a landing folder.
+
+    The slices only re-cut the test data set's own readings to play a feed that lands in parts.
+    """
     df = spark.read.schema(schemas.TIRE_TELEMETRY).parquet(source)
     ranked = df.withColumn("_slice", F.ntile(PARTS).over(Window.orderBy("ingest_ts", "telemetry_id")))
     for i in parts:

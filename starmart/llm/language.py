@@ -100,16 +100,19 @@ class ByteNetwork:
     def predict(self, data: np.ndarray, tables: list[list[np.ndarray]]) -> np.ndarray:
         """Language probabilities of every window."""
         result = []
-        for begin in range(0, len(data), 512):
-            x = data[begin : begin + 512].astype(np.intp)
-            pairs = (x[:, :-1] << 8) | x[:, 1:]
-            pooled = []
-            for width, parts in zip(WIDTHS, tables):
-                span = WINDOW - width + 1
-                response = parts[0][pairs[:, :span]]
-                for k, part in enumerate(parts[1:], 1):
-                    response += part[(pairs if len(part) > 256 else x)[:, 2 * k : 2 * k + span]]
-                pooled.append(response.max(1))
+        for begin in range(0, len(data), 1024):
+            # byte positions first: each step then works on one position of all windows, in cache
+            x = data[begin : begin + 1024].T.astype(np.intp, order="C")
+            pairs = (x[:-1] << 8) | x[1:]
+            pooled = np.full((len(WIDTHS), x.shape[1], FILTERS), -np.inf, np.float32)
+            response, more = np.empty((2, x.shape[1], FILTERS), np.float32)
+            for best, width, (first, *rest) in zip(pooled, WIDTHS, tables):
+                for at in range(WINDOW - width + 1):
+                    np.take(first, pairs[at], axis=0, out=response, mode="clip")
+                    for k, part in enumerate(rest, 1):
+                        np.take(part, (pairs if len(part) > 256 else x)[at + 2 * k], axis=0, out=more, mode="clip")
+                        np.add(response, more, out=response)
+                    np.maximum(best, response, out=best)
             hidden = np.maximum(np.concatenate(pooled, 1) + self.shift, 0)
             result.append(_softmax(hidden @ self.out + self.bias))
         return np.concatenate(result)

@@ -18,7 +18,9 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starmart.llm.listed import BROADCAST_ROWS
 from starmart.llm.ordered import running_totals
+from starmart.sources.store import ensure_checkpoint_dir
 
 WEIGHTS = (5.0, 2.0, 1.0)
 
@@ -76,7 +78,8 @@ def mix_sources(
     The same input and seed give the same mix.  Documents without words, and
     all documents of an empty table, are drawn for no shard.
     """
-    rows = docs.select(F.col(doc_id).alias("doc_id"), F.col(source).alias("source"), F.col(size).cast("long").alias("size"))
+    ensure_checkpoint_dir(docs.sparkSession)
+    rows = docs.select(F.col(doc_id).alias("doc_id"), F.col(source).alias("source"), F.col(size).cast("long").alias("size")).checkpoint()
     found = rows.groupBy("source").agg(F.coalesce(F.sum("size"), F.lit(0)).alias("words")).collect()
     found.sort(key=lambda r: (r["source"] is None, r["source"] or ""))
     sizes = [r["words"] for r in found]
@@ -110,3 +113,16 @@ def mix_sources(
         )
 
     return joined.select("doc_id", "size", "source", "source_size", "target", F.transform(taken, draw).alias("draws"))
+
+
+def repeat_documents(docs: DataFrame, mix: DataFrame) -> DataFrame:
+    """``docs`` with each document as often as the mix takes it.
+
+    ``mix`` comes from ``mix_sources``.  A row without an id cannot be matched to its draws and stays once.
+    """
+    copies = mix.where("doc_id IS NOT NULL").groupBy("doc_id").agg(F.max(F.size("draws")).alias("_copies")).checkpoint()
+    if copies.count() <= BROADCAST_ROWS:
+        copies = F.broadcast(copies)
+    times = F.when(F.col("doc_id").isNull(), 1).otherwise(F.coalesce("_copies", F.lit(0)))
+    joined = docs.join(copies, "doc_id", "left").withColumn("_copy", F.explode(F.array_repeat(F.lit(1), times)))
+    return joined.select(docs.columns)

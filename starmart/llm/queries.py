@@ -8,8 +8,8 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.llm import language, mixing, quality, shards, simhash, tokens
-from starmart.sources.store import shared_dir
+from starmart.llm import decontaminate, language, mixing, quality, repeats, shards, simhash, tokens, toxicity
+from starmart.sources.store import ensure_checkpoint_dir, shared_dir
 
 
 def _documents(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -28,10 +28,11 @@ def similar_documents(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def document_shards(spark: SparkSession, base_dir: str) -> DataFrame:
     """Put every document into one of 16 contiguous shards of nearly equal byte size."""
+    ensure_checkpoint_dir(spark)
     text = F.coalesce("text", F.lit(""))
     sizes = _documents(spark, base_dir).select(
         "doc_id", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text.cast("binary")).alias("text_crc32")
-    )
+    ).checkpoint()
     placed = shards.balanced_shards(sizes, [F.col(c) for c in ("doc_id", "text_crc32", "size")], shards=16)
     return placed.select(
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
@@ -66,4 +67,20 @@ def document_languages(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
     """Quality score of every document, ranked by preference between labelled ones."""
-    return quality.score_quality(_documents(spark, base_dir), spark.read.parquet(f"{base_dir}/labels.parquet"))
+    docs = _documents(spark, base_dir)
+    return quality.score_quality(docs, quality.train_ranking(docs, spark.read.parquet(f"{base_dir}/labels.parquet")))
+
+
+def document_toxicity(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Toxicity score of every document from its nearest labelled examples, listed as evidence."""
+    return toxicity.score_toxicity(_documents(spark, base_dir), spark.read.parquet(f"{base_dir}/labels.parquet"))
+
+
+def repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Passages of every document that stand earlier in the corpus, with the documents that keep them."""
+    return repeats.repeated_passages(_documents(spark, base_dir))
+
+
+def benchmark_leaks(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Documents that hold a copy of a benchmark item, edited or not, with the item and the alignment score."""
+    return decontaminate.contaminated_passages(_documents(spark, base_dir), spark.read.parquet(f"{base_dir}/benchmark.parquet"))

@@ -31,6 +31,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starmart.llm.listed import select_listed
 from starmart.llm.text import pieces
 from starmart.operators.components import link_components
 from starmart.sources.store import ensure_checkpoint_dir
@@ -217,6 +218,10 @@ def keep_one_per_group(docs: DataFrame, groups: DataFrame, doc_id: str = "doc_id
     ``groups`` comes from ``near_duplicates``.  Of rows that repeat an id, one
     stays.  Rows without an id cannot be told apart by it and all stay.
     """
-    chosen = groups.where(F.col(doc_id) == F.col("component_id")).select(doc_id).distinct()
-    kept = docs.join(chosen, doc_id, "left_semi").dropDuplicates([doc_id])
-    return kept.select(docs.columns).unionByName(docs.where(F.col(doc_id).isNull()))
+    groups = groups.select(doc_id, "component_id").where(F.col(doc_id).isNotNull()).checkpoint()
+    left = select_listed(docs, groups.where(F.col(doc_id) != F.col("component_id")), listed=False, doc_id=doc_id)
+    repeated = groups.groupBy(doc_id).count().where("count > 1").checkpoint()
+    if repeated.isEmpty():
+        return left
+    once = select_listed(left, repeated, listed=True, doc_id=doc_id).dropDuplicates([doc_id])
+    return select_listed(left, repeated, listed=False, doc_id=doc_id).unionByName(once)

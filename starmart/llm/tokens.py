@@ -93,32 +93,29 @@ class Boundaries:
         return ((at - np.arange(self.count)) << self.low_bits) | (bits.astype(np.int64) << np.arange(self.low_bits)).sum(1)
 
 
-class WordCache:
-    """Encodes texts word by word, each distinct word once.
+class WordIds(dict):
+    """Stored ids of every word met so far, encoded when first looked up.
 
     Only for a tokenizer that drops white space and never joins characters
     across it: a text's ids are then those of its words in turn.
     """
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, end_id: int = 0):
         self._tokenizer = Tokenizer.from_file(path)
-        self._known: dict[str, list[int]] = {}
-
-    def encode(self, text: str) -> list[int]:
-        if len(self._known) > _REMEMBERED:
-            self._known.clear()
-        known = self._known
-        found = text.split(" ")
-        new = list({w for w in found if w not in known})
-        codes = dict(zip(new, (code.ids for code in self._tokenizer.encode_batch(new, add_special_tokens=False))))
-        known.update((word, ids) for word, ids in codes.items() if len(word) <= _LONGEST)
-        if len(codes) and max(map(len, codes)) > _LONGEST:
-            known = {**codes, **{word: known[word] for word in found if word in known}}
-        ids: list[int] = []
-        for word in found:
-            ids += known[word]
+        self.width = 2 if max(self._tokenizer.get_vocab_size(), end_id + 1) <= 1 << 16 else 4
+
+    def __missing__(self, word: str) -> bytes:
+        ids = np.array(self._tokenizer.encode(word, add_special_tokens=False).ids, f"<u{self.width}").tobytes()
+        if len(word) <= _LONGEST:
+            self[word] = ids
         return ids
 
+    def encode(self, text: str) -> bytes:
+        """The text's ids, little-endian, ``width`` bytes each."""
+        if len(self) > _REMEMBERED:
+            self.clear()
+        return b"".join(map(self.__getitem__, text.split(" ")))
+
 
 def write_tokens(
     docs: DataFrame, tokenizer: str, path: str, end_id: int = 1, doc_id: str = "doc_id", text: str = "text"
@@ -133,17 +130,15 @@ def write_tokens(
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cache = WordCache(tokenizer)
+        words = WordIds(tokenizer, end_id)
+        width, end = words.width, end_id.to_bytes(words.width, "little")
         number, before, held, doc_ids, ends, size = 0, 0, [], [], [], 0
-        width = 2 if cache._tokenizer.get_vocab_size() <= 1 << 16 and end_id < 1 << 16 else 4
         partition = None
         for piece in pieces(batches, "text"):
             partition = piece.column("part")[0].as_py()
             for key, value in zip(piece.column("doc_id").to_pylist(), piece.column("text").to_pylist()):
-                ids = cache.encode(value or "")
-                ids.append(end_id)
-                held.append(np.array(ids, f"<u{width}"))
-                size += len(ids)
+                held += (words.encode(value or ""), end)
+                size += len(held[-2]) // width + 1
                 doc_ids.append(key)
                 ends.append(size)
                 if size >= SEGMENT_TOKENS:
@@ -155,7 +150,7 @@ def write_tokens(
 
     def segment(partition, number, before, width, held, doc_ids, ends) -> pa.RecordBatch:
         low_bits, low, high = encode_boundaries(np.array(ends, np.int64))
-        values = [partition, number, len(ends), ends[-1], before, width, np.concatenate(held).tobytes(), doc_ids, low_bits, low, high]
+        values = [partition, number, len(ends), ends[-1], before, width, b"".join(held), doc_ids, low_bits, low, high]
         kinds = [pa.int32()] * 4 + [pa.int64(), pa.int32(), pa.binary(), pa.list_(pa.int64()), pa.int32(), pa.binary(), pa.binary()]
         names = ["partition", "number", "documents", "tokens", "before", "width", "ids", "doc_ids", "low_bits", "low", "high"]
         return pa.RecordBatch.from_arrays([pa.array([v], k) for v, k in zip(values, kinds)], names)

@@ -27,19 +27,25 @@ lost executor's task is written again in full.
 
 from __future__ import annotations
 
+import re
+from array import array
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, normalizers, pre_tokenizers
 
 from starmart.llm.text import pieces
 
 SEGMENT_TOKENS = 1 << 20
-_REMEMBERED = 1 << 18
+_REMEMBERED = 1 << 20
 _LONGEST = 100
+_LETTERS = re.compile("[a-zß-öø-ÿ]+")
+_PLAIN = re.compile("[\t-\r -~ß-öø-ÿ]*")
+_PIECES = re.compile(r"[a-zß-öø-ÿ]+|[0-9]|'s|'t|'re|'ve|'m|'ll|'d|[^\sa-z0-9ß-öø-ÿ]+")
 _SCHEMA = (
     "partition int, number int, documents int, tokens int, before long, width int, ids binary, doc_ids array<long>, "
     "low_bits int, low binary, high binary"
@@ -94,27 +100,42 @@ class Boundaries:
 
 
 class WordIds(dict):
-    """Stored ids of every word met so far, encoded when first looked up.
+    """Stored ids of every piece of text met so far, encoded when first looked up.
 
-    Only for a tokenizer that drops white space and never joins characters
-    across it: a text's ids are then those of its words in turn.
+    Only for a tokenizer that ignores letter case, drops white space and splits
+    texts into contractions, runs of letters, single digits and runs of other marks.  A text of
+    plain characters is split here, in one pass, so that a word is encoded
+    once and not once per text; any other text is encoded word by word.
     """
 
-    def __init__(self, path: str, end_id: int = 0):
-        self._tokenizer = Tokenizer.from_file(path)
-        self.width = 2 if max(self._tokenizer.get_vocab_size(), end_id + 1) <= 1 << 16 else 4
-
-    def __missing__(self, word: str) -> bytes:
-        ids = np.array(self._tokenizer.encode(word, add_special_tokens=False).ids, f"<u{self.width}").tobytes()
-        if len(word) <= _LONGEST:
-            self[word] = ids
+    def __init__(self, path: str, end_id: int):
+        self._whole = Tokenizer.from_file(path)
+        # letters that are already lower case and composed need no clean-up and no further split
+        self._letters = Tokenizer.from_file(path)
+        self._letters.normalizer = normalizers.Sequence([])
+        self._letters.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+        self.width = 2 if max(self._whole.get_vocab_size(), end_id + 1) <= 1 << 16 else 4
+
+    def __missing__(self, piece: str) -> bytes:
+        tokenizer = self._letters if _LETTERS.fullmatch(piece) else self._whole
+        ids = array("H" if self.width == 2 else "I", tokenizer.encode(piece, add_special_tokens=False).ids).tobytes()
+        if len(piece) <= _LONGEST:
+            self[piece] = ids
         return ids
 
     def encode(self, text: str) -> bytes:
-        """The text's ids, little-endian, ``width`` bytes each."""
+        """The text's ids, ``width`` bytes each."""
         if len(self) > _REMEMBERED:
             self.clear()
-        return b"".join(map(self.__getitem__, text.split(" ")))
+        plain = text.lower()
+        pieces = _PIECES.findall(plain) if _PLAIN.fullmatch(plain) and "<|" not in plain else text.split(" ")
+        return b"".join(map(self.__getitem__, pieces))
+
+
+@lru_cache(maxsize=1)
+def word_ids(path: str, end_id: int) -> WordIds:
+    """One table per Python worker, which keeps it from task to task."""
+    return WordIds(path, end_id)
 
 
 def write_tokens(
@@ -130,7 +151,7 @@ def write_tokens(
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = WordIds(tokenizer, end_id)
+        words = word_ids(tokenizer, end_id)
         width, end = words.width, end_id.to_bytes(words.width, "little")
         number, before, held, doc_ids, ends, size = 0, 0, [], [], [], 0
         partition = None

@@ -120,9 +120,11 @@ def days_since(ts: ColumnOrName, origin: dt.datetime | str) -> Column:
 
 
 def in_date_range(d: ColumnOrName, start: dt.date | str, end: dt.date | str) -> Column:
-    """True when a date lies in the closed range ``[start, end]``; NULL dates give false."""
-    c = _col(d)
-    return F.coalesce(c.between(date_literal(start), date_literal(end)), F.lit(False))
+    """True when a date lies in the closed range ``[start, end]``; a plain range, so it reaches the Parquet scan.
+
+    A NULL date gives NULL, which a filter leaves out like false.
+    """
+    return _col(d).between(date_literal(start), date_literal(end))
 
 
 def year_range(d: ColumnOrName, year: int) -> Column:
@@ -131,6 +133,15 @@ def year_range(d: ColumnOrName, year: int) -> Column:
     return (c >= date_literal(dt.date(year, 1, 1))) & (c < date_literal(dt.date(year + 1, 1, 1)))
 
 
+def exact_mean(c: ColumnOrName) -> Column:
+    """Mean of a whole-number or decimal column as a double, from its exact sum.
+
+    Equal values have exactly that value as their mean, however many there are,
+    so a constant stays constant across groups.
+    """
+    return (F.sum(_col(c)).cast("decimal(28,12)") / F.count(_col(c))).cast("double")
+
+
 # ---------------------------------------------------------------------------
 # Exact decimal arithmetic
 # ---------------------------------------------------------------------------

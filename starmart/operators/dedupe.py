@@ -3,12 +3,7 @@
 Order headers were appended twice by a rerun of the extract, and tire
 readings are delivered at least once.  In both tables rows that share their
 id are identical copies, so keeping one row per id is the same as a full-row
-``distinct`` but cheaper to plan around:
-
-* only the id and the time column are grouping keys; every other column is
-  carried along, so Catalyst still prunes the columns a query does not use;
-* the time column is a grouping key, so date and time filters written after
-  the de-duplication are pushed below it into the Parquet scan.
+``distinct``.
 
 Headers are hash-partitioned on ``order_id`` first: that one shuffle serves
 both the de-duplication and the join of lines to headers on ``order_id``.
@@ -24,6 +19,13 @@ def distinct_headers(sales_orders: DataFrame) -> DataFrame:
     return sales_orders.repartition("order_id").dropDuplicates(["order_id", "order_date"])
 
 
-def distinct_readings(tire_telemetry: DataFrame) -> DataFrame:
-    """One row per tire reading; a reading delivered more than once counts once."""
-    return tire_telemetry.dropDuplicates(["telemetry_id", "reading_ts"])
+def distinct_readings(tire_telemetry: DataFrame, *columns: str) -> DataFrame:
+    """One row per tire reading; a reading delivered more than once counts once.
+
+    Give the ``columns`` that are needed.  Copies agree in all of them, so a
+    plain ``distinct`` of these and the id drops the repeats; it groups by hash
+    where carrying text columns along would sort, and filters on any of them reach the scan.
+    """
+    if columns:
+        tire_telemetry = tire_telemetry.select("telemetry_id", *columns)
+    return tire_telemetry.distinct()

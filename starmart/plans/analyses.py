@@ -104,7 +104,7 @@ def top_claim_rates(products: DataFrame, lines: DataFrame, warranty_claims: Data
 
 
 def _known_readings(tire_telemetry: DataFrame, products: DataFrame) -> DataFrame:
-    return distinct_readings(tire_telemetry).join(
+    return distinct_readings(tire_telemetry, "product_id", "reading_ts", "tread_depth_32nds").join(
         products.select("product_id", "model_name", "category"), "product_id", "inner"
     )
 
@@ -188,6 +188,7 @@ def revenue_contribution(lines: DataFrame, stores: DataFrame, year: int) -> Data
         lines.where(exprs.year_range("order_date", year))
         .groupBy("store_id")
         .agg(F.sum("line_total").alias("_revenue"))
+        .checkpoint()
     )
     with_region = per_store.join(stores.select("store_id", "region"), "store_id", "left")
     rolled = with_region.rollup("region", "store_id").agg(
@@ -197,7 +198,13 @@ def revenue_contribution(lines: DataFrame, stores: DataFrame, year: int) -> Data
     revenue = F.coalesce(F.col("_revenue"), F.lit(0)).cast("decimal(22,2)")
     rows = rolled.select(
         level.alias("level"), "region", "store_id", revenue.alias("sales_revenue")
-    ).where(~((F.col("level") == "store") & F.col("store_id").isNull()))
+    ).where((F.col("level") == "region") | (F.col("level") == "store") & F.col("store_id").isNotNull())
+    # a global sum has a row even for a year without sales
+    none = F.lit(None).cast("string")
+    year_total = F.coalesce(F.sum("_revenue"), F.lit(0)).cast("decimal(22,2)").alias("sales_revenue")
+    rows = rows.unionByName(
+        per_store.agg(year_total).select(F.lit("total").alias("level"), none.alias("region"), none.alias("store_id"), "sales_revenue")
+    )
     rows = rows.checkpoint()
     total = rows.where(F.col("level") == "total").select("sales_revenue").scalar()
     region_revenue = F.sum(F.when(F.col("level") == "region", F.col("sales_revenue"))).over(
@@ -255,10 +262,10 @@ def pressure_vs_claims(
     constant side.
     """
     pressure = (
-        distinct_readings(tire_telemetry)
+        distinct_readings(tire_telemetry, "product_id", "tire_pressure_psi")
         .where(F.col("tire_pressure_psi").isNotNull())
         .groupBy("product_id")
-        .agg(F.avg(F.col("tire_pressure_psi").cast("double")).alias("pressure"))
+        .agg(exprs.exact_mean("tire_pressure_psi").alias("pressure"))
     )
     joined = _product_rates(lines, warranty_claims, products).join(pressure, "product_id", "inner")
     return joined.agg(
@@ -292,8 +299,8 @@ def claim_factors(
     global aggregate, which always yields a row, and are then unpivoted.
     """
     sensor = ("tire_pressure_psi", "tread_depth_32nds", "avg_speed_mph", "ambient_temp_f", "miles")
-    readings = distinct_readings(tire_telemetry).groupBy("product_id").agg(
-        *[F.avg(F.col(c).cast("double")).alias(c) for c in sensor]
+    readings = distinct_readings(tire_telemetry, "product_id", *sensor).groupBy("product_id").agg(
+        *[exprs.exact_mean(c).alias(c) for c in sensor]
     )
     visits = service_events.groupBy("product_id").agg(F.count(F.lit(1)).alias("service_count"))
     features = (

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.operators.dedupe import distinct_headers
+from starmart.operators.short import broadcast_if_short
 from starmart.sources import schemas
 
 
@@ -88,7 +89,7 @@ def quarantine_orphans(
     parts = []
     for r in relationships:
         key = schemas.KEYS[r.child]
-        missing = orphan_values(tables, r).select("_value")
+        missing = broadcast_if_short(orphan_values(tables, r).select("_value"))
         rows = tables[r.child].join(missing, F.col(r.column) == F.col("_value"), "left_semi")
         parts.append(
             rows.select(

@@ -6,7 +6,8 @@ lines AS (
   FROM sales_order_items i JOIN headers h ON i.order_id = h.order_id
 ),
 d AS (SELECT DISTINCT customer_id, order_date FROM lines WHERE customer_id IS NOT NULL AND order_date IS NOT NULL),
-f AS (SELECT customer_id, min(order_date) AS first FROM d GROUP BY customer_id),
+f AS (SELECT customer_id, min(order_date) AS first FROM d GROUP BY customer_id
+      HAVING min(order_date) + 365 <= (SELECT max(order_date) FROM d)),
 r AS (SELECT DISTINCT d.customer_id FROM d JOIN f ON d.customer_id = f.customer_id
       WHERE d.order_date > f.first AND d.order_date <= f.first + 365)
 SELECT c.segment, count(*) AS buying_customers, count(r.customer_id) AS repeat_customers,

@@ -336,7 +336,8 @@ def warranty_cost_by_model(products: DataFrame, lines: DataFrame, warranty_claim
 def service_attach_rate_by_store(lines: DataFrame, service_events: DataFrame, days: int = 90) -> DataFrame:
     """Share of each store's orders whose customer came back to the same store for service within ``days`` days.
 
-    An order is attached when the same customer has a service visit at the
+    Orders whose ``days`` days run past the last recorded visit are left out, as
+    their customers may still come.  An order is attached when the same customer has a service visit at the
     same store on the order date or up to ``days`` days after it.  Visits are
     reduced to distinct (customer, store, day) and bucketed into ``days + 1``-
     day blocks; each order looks only at its own block and the next, so every
@@ -345,8 +346,10 @@ def service_attach_rate_by_store(lines: DataFrame, service_events: DataFrame, da
     """
     width = days + 1
     keys = ["customer_id", "store_id"]
+    last_visit = service_events.agg(F.max("service_date")).scalar()
     orders = (
         order_rollup(lines)
+        .where(F.date_add("order_date", days) <= last_visit)
         .where(F.col("customer_id").isNotNull() & F.col("store_id").isNotNull() & F.col("order_date").isNotNull())
         .select("order_id", *keys, "order_date")
     )
@@ -395,7 +398,8 @@ def repeat_purchase_rate_by_segment(lines: DataFrame, customers: DataFrame, days
 
     Orders are reduced to distinct (customer, order day) and each customer's
     first order day is one aggregate; a customer repeats when another order
-    day falls in ``(first, first + days]``.  NULL or unknown customers' orders
+    day falls in ``(first, first + days]``.  Customers whose ``days`` days run past
+    the last recorded order are left out.  NULL or unknown customers' orders
     are left out of the rate; unknown segments count under NULL.
     """
     order_days = (
@@ -403,7 +407,12 @@ def repeat_purchase_rate_by_segment(lines: DataFrame, customers: DataFrame, days
         .select("customer_id", "order_date")
         .distinct()
     )
-    first = order_days.groupBy("customer_id").agg(F.min("order_date").alias("_first"))
+    last_order = order_days.agg(F.max("order_date")).scalar()
+    first = (
+        order_days.groupBy("customer_id")
+        .agg(F.min("order_date").alias("_first"))
+        .where(F.date_add("_first", days) <= last_order)
+    )
     repeaters = (
         order_days.join(first, "customer_id")
         .where((F.col("order_date") > F.col("_first")) & (F.col("order_date") <= F.date_add("_first", days)))

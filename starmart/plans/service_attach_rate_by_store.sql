@@ -6,7 +6,7 @@ lines AS (
   FROM sales_order_items i JOIN headers h ON i.order_id = h.order_id
 ),
 o AS (SELECT DISTINCT order_id, customer_id, store_id, order_date FROM lines
-      WHERE customer_id IS NOT NULL AND store_id IS NOT NULL AND order_date IS NOT NULL),
+      WHERE customer_id IS NOT NULL AND store_id IS NOT NULL AND order_date + 90 <= (SELECT max(service_date) FROM service_events)),
 a AS (SELECT DISTINCT o.order_id FROM o JOIN service_events s
         ON s.customer_id = o.customer_id AND s.store_id = o.store_id
        AND s.service_date BETWEEN o.order_date AND o.order_date + 90)

@@ -109,7 +109,7 @@ FACT_TELEMETRY_COLUMNS = (
 
 def fact_telemetry(tire_telemetry: DataFrame) -> DataFrame:
     """One row per distinct reading with its calendar date; values are kept as delivered."""
-    return distinct_readings(tire_telemetry).withColumn(
+    return distinct_readings(tire_telemetry.drop("ingest_ts")).withColumn(
         "reading_date", F.col("reading_ts").cast("date")
     ).select(*FACT_TELEMETRY_COLUMNS)
 
@@ -192,7 +192,7 @@ def claim_rate_by_model(products: DataFrame, lines: DataFrame, warranty_claims:
 
 def tread_wear_trend(tire_telemetry: DataFrame, products: DataFrame) -> DataFrame:
     """Unweighted mean tread depth per model, category and month of reading, for known products."""
-    readings = distinct_readings(tire_telemetry).select("product_id", "reading_ts", "tread_depth_32nds")
+    readings = distinct_readings(tire_telemetry, "product_id", "reading_ts", "tread_depth_32nds")
     known = readings.join(products.select("product_id", "model_name", "category"), "product_id", "inner")
     return known.groupBy(
         "model_name", "category", exprs.month_start_ntz("reading_ts").alias("month")

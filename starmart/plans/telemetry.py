@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from starmart.functions import exprs
 from starmart.sources.store import ensure_checkpoint_dir
 from starmart.operators.dedupe import distinct_readings
+from starmart.operators.short import broadcast_if_short
 
 TIRE = ("customer_id", "product_id", "location")
 
@@ -36,7 +37,7 @@ def mounted(readings: DataFrame) -> DataFrame:
 def telemetry_daily_rollup(tire_telemetry: DataFrame) -> DataFrame:
     """Readings and mean and minimum sensor values per product and reading date."""
     return (
-        distinct_readings(tire_telemetry)
+        distinct_readings(tire_telemetry, "product_id", "reading_ts", "tread_depth_32nds", "tire_pressure_psi", "ambient_temp_f")
         .groupBy("product_id", F.col("reading_ts").cast("date").alias("reading_date"))
         .agg(
             F.count(F.lit(1)).alias("readings"),
@@ -84,7 +85,7 @@ def tread_wear_projection(
     t = exprs.days_since("reading_ts", origin)
     tread = F.col("tread_depth_32nds").cast("double")
     fits = (
-        mounted(distinct_readings(tire_telemetry))
+        mounted(distinct_readings(tire_telemetry, *TIRE, "reading_ts", "tread_depth_32nds"))
         .where(F.col("tread_depth_32nds").isNotNull() & F.col("reading_ts").isNotNull())
         .groupBy(*TIRE)
         .agg(
@@ -97,8 +98,10 @@ def tread_wear_projection(
     )
     t_min = (F.lit(minimum) - F.col("_a")) / F.col("_b")
     origin_date = exprs.date_literal(origin.date())
+    # dates run from year 1 to year 9999
+    first_day, last_day = ((edge - origin.date()).days for edge in (dt.date.min, dt.date.max))
     projected = F.when(
-        (F.col("_b") < 0) & (F.abs(t_min) < F.lit(2_000_000.0)),
+        (F.col("_b") < 0) & (F.floor(t_min) >= first_day) & (F.floor(t_min) <= last_day),
         F.date_add(origin_date, F.floor(t_min).cast("int")),
     )
     return fits.select(
@@ -121,7 +124,7 @@ def is_late(hours: int = LATE_AFTER_HOURS) -> Column:
 def late_arrival_report(tire_telemetry: DataFrame, hours: int = LATE_AFTER_HOURS) -> DataFrame:
     """Readings, late readings and the largest delay in hours, per month of reading."""
     return (
-        distinct_readings(tire_telemetry)
+        distinct_readings(tire_telemetry, "reading_ts", "ingest_ts")
         .groupBy(exprs.month_start("reading_ts").alias("reading_month"))
         .agg(
             F.count(F.lit(1)).alias("readings"),
@@ -172,7 +175,7 @@ def approx_pressure_percentiles_by_product(tire_telemetry: DataFrame, accuracy:
     """
     p = F.col("tire_pressure_psi")
     q = (
-        distinct_readings(tire_telemetry)
+        distinct_readings(tire_telemetry, "product_id", "tire_pressure_psi")
         .where(p.isNotNull())
         .groupBy("product_id")
         .agg(
@@ -199,7 +202,7 @@ def top_customers_by_readings(tire_telemetry: DataFrame, share: float = 0.01) ->
     """
     ensure_checkpoint_dir(tire_telemetry.sparkSession)
     counts = (
-        distinct_readings(tire_telemetry)
+        distinct_readings(tire_telemetry, "customer_id")
         .where(F.col("customer_id").isNotNull())
         .groupBy("customer_id")
         .agg(F.count(F.lit(1)).alias("approx_readings"))
@@ -232,6 +235,7 @@ def stratified_telemetry_sample(
     """
     u = uniform_hash(seed, "telemetry_id")
     thresholds = tire_telemetry.groupBy("product_id").agg(F.percentile_approx(u, fraction, accuracy).alias("_cut"))
+    thresholds = broadcast_if_short(thresholds)
     marked = tire_telemetry.withColumn("_u", u)
     joined = marked.join(thresholds, marked["product_id"].eqNullSafe(thresholds["product_id"]), "inner").drop(
         thresholds["product_id"]
@@ -254,11 +258,13 @@ def low_pressure_lead_time(
     the earliest low reading of the (customer, product) pair falls on or
     before it, so one grouped minimum per pair (combined map-side) replaces
     any range join between claims and readings.  Repeated deliveries cannot
-    change a minimum, so readings are not de-duplicated.
+    change a minimum, so readings are not de-duplicated.  A pressure of 0.00 is
+    a sensor glitch, not a low reading.
     """
     first_low = (
         tire_telemetry.where(
             (F.col("tire_pressure_psi") < F.lit(threshold))
+            & (F.col("tire_pressure_psi") > 0)
             & F.col("customer_id").isNotNull()
             & F.col("product_id").isNotNull()
         )
@@ -288,14 +294,14 @@ def claim_rate_by_pressure_band(tire_telemetry: DataFrame, warranty_claims: Data
     """Share of customer-product pairs with a warranty claim, by the pair's mean tire pressure band.
 
     Pairs are those seen in the readings with a non-NULL mean pressure; the
-    mean is over distinct readings, glitch values included.
+    mean is over distinct readings without the sensor's 0.00 glitches.
     """
     keys = ["customer_id", "product_id"]
     pairs = (
-        distinct_readings(tire_telemetry)
+        distinct_readings(tire_telemetry, *keys, "tire_pressure_psi")
         .where(F.col("customer_id").isNotNull() & F.col("product_id").isNotNull())
         .groupBy(*keys)
-        .agg(F.avg(F.col("tire_pressure_psi").cast("double")).alias("_pressure"))
+        .agg(F.avg(F.when(F.col("tire_pressure_psi") > 0, F.col("tire_pressure_psi")).cast("double")).alias("_pressure"))
         .where(F.col("_pressure").isNotNull())
     )
     claimed = warranty_claims.select(*keys).where(
@@ -337,7 +343,7 @@ def claim_rate_by_road_mix(tire_telemetry: DataFrame, warranty_claims: DataFrame
     keys = ["customer_id", "product_id"]
     road = F.lower(F.trim(F.col("road_condition")))
     per_road = (
-        distinct_readings(tire_telemetry)
+        distinct_readings(tire_telemetry, *keys, "road_condition")
         .where(F.col("customer_id").isNotNull() & F.col("product_id").isNotNull())
         .select(*keys, road.alias("_road"))
         .where(F.col("_road").isNotNull() & (F.length("_road") > 0))

@@ -5,7 +5,9 @@ tagged with the batch id.  A batch that Spark replays after a failure is
 written again under a new snapshot; readers take one committed snapshot per
 batch id, so nothing is lost or counted twice, and nothing is ever deleted.
 The current table is the newest change of every key: one grouped
-``max_by`` over the change sets.
+``max_by`` over the change sets.  Every ``FOLD_AFTER`` batches the table as it
+stands is written as one snapshot, and reads start from the newest one, so they
+open a bounded number of change sets however long the stream runs.
 """
 
 from __future__ import annotations
@@ -17,6 +19,8 @@ from pyspark.sql import types as T
 from starmart.sources.store import TableStore, new_version
 
 _CHANGES = "changes"
+_FOLDED = "folded"
+FOLD_AFTER = 32
 
 
 class ChangelogTable:
@@ -32,15 +36,26 @@ class ChangelogTable:
         """Commit one micro-batch of changed rows; use as a ``foreachBatch`` function."""
         version = f"{batch_id:012d}-{new_version()}"
         self.store.write(_CHANGES, changes.withColumn("_batch", F.lit(batch_id).cast("long")), version=version)
+        if (batch_id + 1) % FOLD_AFTER == 0:
+            self.store.write(_FOLDED, self.read().withColumn("_batch", F.lit(batch_id).cast("long")), version=version)
 
-    def read(self) -> DataFrame:
-        """The current table: for each key, its row from the latest batch that changed it."""
+    def paths(self) -> list[str]:
+        """The newest folded snapshot, if any, and one committed change set per later batch."""
+        folded = self.store.versions(_FOLDED)
+        after = folded[-1][0].split("-", 1)[0] if folded else ""
         first_commit: dict[str, str] = {}
         for version, path in self.store.versions(_CHANGES):
-            first_commit.setdefault(version.split("-", 1)[0], path)
-        if not first_commit:
+            batch = version.split("-", 1)[0]
+            if batch > after:
+                first_commit.setdefault(batch, path)
+        return [path for _, path in folded[-1:]] + list(first_commit.values())
+
+    def read(self) -> DataFrame:
+        """The current table: for each key, its row from the latest batch that changed it."""
+        paths = self.paths()
+        if not paths:
             return self.spark.createDataFrame([], self.schema)
-        changes = self.spark.read.parquet(*first_commit.values())
+        changes = self.spark.read.parquet(*paths)
         values = [c for c in self.schema.fieldNames() if c not in self.keys]
         latest = changes.groupBy(*self.keys).agg(F.max_by(F.struct(*values), "_batch").alias("_row"))
         return latest.select(*self.keys, *[F.col(f"_row.{c}").alias(c) for c in values]).select(

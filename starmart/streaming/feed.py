@@ -1,38 +1,12 @@
-"""The tire reading feed as a stream, and the event-time columns stream operators need.
-
-Readings carry zone-free timestamps.  Watermarks and event-time windows need
-instants, so ``event_time`` maps a wall-clock reading to the instant with the
-same digits in UTC; nothing depends on the session time zone, and hour
-windows line up with wall-clock hours.
-"""
+"""The tire reading feed as a stream."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from starmart.sources import schemas
 
 
-
-def _epoch() -> Column:
-    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-
-
-# How far out of arrival order deliveries may be before a repeat is no longer recognised.
-DELIVERY_DISORDER = "1 hour"
-
-
-def event_time(ts: Column) -> Column:
-    """Zone-free timestamp to an instant with the same wall-clock digits in UTC."""
-    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", _epoch(), ts))
-
-
-def wall_clock(instant: Column) -> Column:
-    """Inverse of ``event_time``: an instant back to its zone-free UTC wall clock."""
-    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), _epoch())
-
-
 def single_file_glob(path: str) -> str:
     """A one-element glob naming a single file, which the file stream source accepts as its path."""
     head, _, name = path.rstrip("/").rpartition("/")
@@ -53,21 +27,11 @@ def read_feed(spark: SparkSession, path: str, max_files_per_trigger: int | None
     return reader.parquet(path)
 
 
-def read_feed_batch(spark: SparkSession, path: str) -> DataFrame:
-    """The readings already landed under ``path``, read once as a batch under the declared schema."""
-    return spark.read.schema(schemas.TIRE_TELEMETRY).parquet(path)
-
-
-def distinct_deliveries(feed: DataFrame, disorder: str = DELIVERY_DISORDER) -> DataFrame:
-    """Drop repeated deliveries of a reading.
+def distinct_deliveries(feed: DataFrame) -> DataFrame:
+    """Drop repeated deliveries of a reading, however far apart they land.
 
-    Copies of a reading are identical, ingest time included, so the watermark
-    on ingest time bounds the de-duplication state: a reading id is
-    remembered only until the feed's arrival clock has moved ``disorder``
-    past it.  Adds ``_ingest_event``.
+    Files may land in any order, days late or after a backfill, so no watermark
+    bounds the ids remembered: one that did would discard the readings behind it.
+    State is one id per reading; keep it in the RocksDB state store, which holds it on disk.
     """
-    return (
-        feed.withColumn("_ingest_event", event_time(F.col("ingest_ts")))
-        .withWatermark("_ingest_event", disorder)
-        .dropDuplicatesWithinWatermark(["telemetry_id"])
-    )
+    return feed.dropDuplicates(["telemetry_id"])

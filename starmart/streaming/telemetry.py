@@ -1,7 +1,7 @@
 """Streaming jobs over the tire reading feed.
 
-Every job reads the feed with ``read_feed``, drops repeated deliveries with
-bounded state, and writes through an exactly-once path: append-only outputs
+Every job reads the feed with ``read_feed``, drops repeated deliveries wherever
+they land, and writes through an exactly-once path: append-only outputs
 go to Spark's file sink (its commit log makes replays idempotent), and keyed
 state goes to a ``ChangelogTable`` from ``foreachBatch``.  Progress and
 operator state live in the query's checkpoint folder, so a stopped job
@@ -18,15 +18,14 @@ from __future__ import annotations
 from dataclasses import dataclass
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from starmart.functions import exprs
 from starmart.plans.telemetry import LATE_AFTER_HOURS, TIRE, is_late
 from starmart.streaming.changelog import ChangelogTable
-from starmart.operators.dedupe import distinct_readings
-from starmart.streaming.feed import distinct_deliveries, event_time, read_feed, read_feed_batch, wall_clock
+from starmart.streaming.feed import distinct_deliveries, read_feed
 
 READING_COLUMNS = (
     "telemetry_id",
@@ -95,15 +94,6 @@ def run_low_pressure_alerts(
 HOURLY_COLUMNS = ("product_id", "window_start", "window_end", "readings", "avg_pressure", "avg_tread", "min_tread")
 
 
-def _hourly(readings: DataFrame, hour: Column) -> DataFrame:
-    return readings.groupBy("product_id", hour.alias("_hour")).agg(
-        F.count(F.lit(1)).alias("readings"),
-        F.avg(F.col("tire_pressure_psi").cast("double")).alias("avg_pressure"),
-        F.avg(F.col("tread_depth_32nds").cast("double")).alias("avg_tread"),
-        F.min("tread_depth_32nds").alias("min_tread"),
-    )
-
-
 def run_hourly_product(
     spark: SparkSession,
     feed_path: str,
@@ -114,59 +104,27 @@ def run_hourly_product(
     """Hourly per-product sensor aggregates over event time; late readings go to a side table.
 
     A reading is late when it arrived more than ``late_after_hours`` after it
-    was taken.  On-time readings are windowed by reading hour under a
-    watermark of the same lateness, so an hour is written once, when no
-    on-time reading can still reach it.  Late readings are appended to
-    ``paths.output("late_readings")`` by a second query on the same feed.
-
-    The returned report is the written hours plus the hours still open when
-    the feed ends, computed from the tail of the feed in one bounded batch
-    (only hours after the last written one).
+    was taken.  That depends on the reading alone, not on what was processed
+    before it: an on-time reading whose file lands after newer ones corrects its
+    hour.  Late readings are appended to ``paths.output("late_readings")`` by
+    a second query on the same feed.  State is one row per product and hour.
     """
     late = is_late(late_after_hours)
-    late_side = distinct_deliveries(read_feed(spark, feed_path, max_files_per_trigger)).where(late).select(
+    late_side = distinct_deliveries(read_feed(spark, feed_path, max_files_per_trigger).where(late)).select(
         *READING_COLUMNS
     )
     _append_files(late_side, paths.checkpoint("late"), paths.output("late_readings"))
 
-    on_time = (
-        read_feed(spark, feed_path, max_files_per_trigger)
-        .where(~late)
-        .withColumn("_reading_event", event_time(F.col("reading_ts")))
-        .withWatermark("_reading_event", f"{late_after_hours} hours")
-        .dropDuplicatesWithinWatermark(["telemetry_id"])
-    )
-    windows = _hourly(on_time, F.window("_reading_event", "1 hour")).select(
-        "product_id",
-        wall_clock(F.col("_hour.start")).alias("window_start"),
-        wall_clock(F.col("_hour.end")).alias("window_end"),
-        "readings",
-        "avg_pressure",
-        "avg_tread",
-        "min_tread",
-    )
-    _append_files(windows, paths.checkpoint("hourly"), paths.output("hourly"))
-    closed = spark.read.parquet(paths.output("hourly")).select(*HOURLY_COLUMNS)
-    return closed.unionByName(_open_hours(spark, feed_path, closed, late_after_hours))
-
-
-def _open_hours(spark: SparkSession, feed_path: str, closed: DataFrame, late_after_hours: int) -> DataFrame:
-    """Hours after the last written hour, from the distinct on-time readings at the end of the feed."""
-    feed = read_feed_batch(spark, feed_path)
-    last = closed.agg(F.max("window_start")).scalar()
-    tail = feed.where(~is_late(late_after_hours)).where(
-        last.isNull() | (F.col("reading_ts") >= F.timestamp_add("HOUR", F.lit(1), last))
-    )
-    hour = exprs.hour_start_ntz("reading_ts")
-    return _hourly(distinct_readings(tail), hour).select(
-        "product_id",
-        F.col("_hour").alias("window_start"),
-        F.timestamp_add("HOUR", F.lit(1), F.col("_hour")).alias("window_end"),
-        "readings",
-        "avg_pressure",
-        "avg_tread",
-        "min_tread",
+    on_time = distinct_deliveries(read_feed(spark, feed_path, max_files_per_trigger).where(~late))
+    hours = on_time.groupBy("product_id", exprs.hour_start_ntz("reading_ts").alias("window_start")).agg(
+        F.count(F.lit(1)).alias("readings"),
+        F.avg(F.col("tire_pressure_psi").cast("double")).alias("avg_pressure"),
+        F.avg(F.col("tread_depth_32nds").cast("double")).alias("avg_tread"),
+        F.min("tread_depth_32nds").alias("min_tread"),
     )
+    ends = F.timestamp_add("HOUR", F.lit(1), F.col("window_start"))
+    state = hours.withColumn("window_end", ends).select(*HOURLY_COLUMNS)
+    return _changelog_run(spark, state, ["product_id", "window_start"], paths)
 
 
 def _changelog_run(

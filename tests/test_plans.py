@@ -8,6 +8,7 @@ import re
 import pytest
 
 from starmart import jobs
+from starmart.operators.dedupe import distinct_readings
 
 STATEFUL = {
     "load_core_tables",
@@ -45,9 +46,14 @@ def test_order_date_filter_reaches_the_header_scan(spark, data_root, name):
     assert scans and all("GreaterThanOrEqual(order_date" in s for s in scans), scans
 
 
-def test_wear_window_reaches_the_reading_scan(spark, data_root):
-    plan = _plan(jobs.abnormal_wear(spark, f"{data_root}/sf0.001"))
-    assert "tire_telemetry" not in plan or "GreaterThan(reading_ts" in plan
+def test_reading_window_reaches_the_scan(spark, data_root):
+    readings = spark.read.parquet(f"{data_root}/sf0.001/tire_telemetry.parquet")
+    recent = distinct_readings(readings, "product_id", "reading_ts").where("reading_ts > TIMESTAMP_NTZ '2024-10-01 00:00:00'")
+    assert "GreaterThan(reading_ts" in _plan(recent)
+
+
+def test_reading_fact_is_distinct_by_hashing(spark, data_root):
+    assert "SortAggregate" not in _plan(jobs.fact_telemetry(spark, f"{data_root}/sf0.001"))
 
 
 def test_scans_read_only_needed_columns(spark, data_root):

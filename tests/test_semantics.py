@@ -6,6 +6,8 @@ import datetime as dt
 import math
 from decimal import Decimal
 
+from pyspark.sql import functions as F
+
 from starmart.functions import exprs
 from starmart.operators.order_totals import finalize_order_headers, order_totals
 from starmart.plans import analyses, metrics, star
@@ -203,3 +205,33 @@ def test_metric_query_rejects_unknown_names_and_takes_predicates(spark):
         model, measures=["total_revenue"], by=["store_region"], where={"order_date": lambda c: c >= d("2024-03-06")}
     ).collect()
     assert [(r["store_region"], r["total_revenue"]) for r in rows] == [("West", m("30.00"))]
+
+
+def test_constant_pressure_has_no_correlation(spark):
+    """Every reading is 33.30 psi (made up), in groups of different size."""
+    from starmart.functions import exprs
+
+    rows = [(f"P{p}", m("33.30"), float(p)) for p in range(1, 9) for _ in range(3 * p + 1)]
+    means = spark.createDataFrame(rows, "product string, psi decimal(6,2), rate double").groupBy("product").agg(
+        exprs.exact_mean("psi").alias("psi"), F.max("rate").alias("rate")
+    )
+    row = means.agg(exprs.safe_corr("psi", "rate").alias("r"), exprs.safe_slope("rate", "psi").alias("b")).first()
+    assert row["r"] is None and row["b"] is None
+
+
+def test_year_without_sales_has_a_total_row(spark, data_root):
+    from starmart.plans import analyses, star
+    from starmart.sources.tables import Tables
+
+    t = Tables(spark, f"{data_root}/sf0.001")
+    rows = analyses.revenue_contribution(star.sales_lines(t.sales_order_items, t.sales_orders), t.stores, 1990).collect()
+    assert [(r["level"], r["sales_revenue"]) for r in rows] == [("total", 0)]
+
+
+def test_tire_without_road_condition_is_clustered(spark, data_root):
+    from starmart.plans import models
+    from starmart.sources.tables import Tables
+
+    t = Tables(spark, f"{data_root}/sf0.001")
+    readings = t.tire_telemetry.withColumn("road_condition", F.lit(None).cast("string"))
+    assert models.wear_clusters(readings, t.products).where("road_dry = 0").count() > 0

@@ -41,16 +41,18 @@ RUNNERS = {
 }
 
 
+@pytest.mark.parametrize("newest_first", [False, True])
 @pytest.mark.parametrize("name", sorted(RUNNERS))
-def test_restart_gives_same_final_table(spark, data_root, scratch, name):
+def test_restart_gives_same_final_table(spark, data_root, scratch, name, newest_first):
     source = f"{data_root}/odd/tire_telemetry.parquet"
     feed_dir = f"{scratch}/feed"
     paths = StreamPaths(f"{scratch}/job")
     run, columns = RUNNERS[name]
 
-    _land_feed(spark, source, feed_dir, range(0, 2))
+    first, second = (range(2, PARTS), range(0, 2)) if newest_first else (range(0, 2), range(2, PARTS))
+    _land_feed(spark, source, feed_dir, first)
     run(spark, f"{feed_dir}/*", paths, max_files_per_trigger=1).count()
-    _land_feed(spark, source, feed_dir, range(2, PARTS))
+    _land_feed(spark, source, feed_dir, second)
     result = run(spark, f"{feed_dir}/*", paths, max_files_per_trigger=1)
     if columns:
         result = result.select(*columns)
@@ -67,3 +69,21 @@ def test_rerun_without_new_data_changes_nothing(spark, data_root, scratch):
     second = streams.run_latest_tire_state(spark, source, paths).collect()
     assert sorted(first) == sorted(second)
     assert len(first) > 0
+
+
+def test_changelog_reads_stay_bounded(spark, scratch):
+    from starmart.streaming.changelog import FOLD_AFTER, ChangelogTable
+
+    schema = spark.range(1).selectExpr("id AS key", "id AS value").schema
+    table = ChangelogTable(spark, scratch, ["key"], schema)
+    for batch in range(FOLD_AFTER + 3):
+        table.write_batch(spark.createDataFrame([(batch % 3, batch)], schema), batch)
+    assert len(table.paths()) == 4
+    assert sorted(map(tuple, table.read().collect())) == [(0, FOLD_AFTER + 1), (1, FOLD_AFTER + 2), (2, FOLD_AFTER)]
+
+
+def test_registered_job_resumes_on_the_same_feed(spark, data_root):
+    from starmart.streaming import jobs
+
+    feed = f"{data_root}/sf0.001/tire_telemetry.parquet"
+    assert jobs.stream_paths(spark, "resumes", feed) == jobs.stream_paths(spark, "resumes", feed)

@@ -146,7 +146,8 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, examples: int = EXAMPLES,
     sizes = {r["toxic"]: r["count"] for r in known.groupBy("toxic").count().collect()}
     draw = F.pmod(F.xxhash64("doc_id", F.lit("toxicity sample")), F.lit(1 << 30)) / F.lit(1 << 30)
     share = F.when(F.col("toxic") == 1, examples / max(1, sizes.get(1, 0))).otherwise(examples / max(1, sizes.get(0, 0)))
-    sample = known.where(draw < share).dropDuplicates(["doc_id"]).checkpoint()
+    # about two times ``examples`` rows, so they fit in every task and no text moves to meet them
+    sample = F.broadcast(known.where(draw < share).dropDuplicates(["doc_id"]).checkpoint())
     vocabulary = telling_terms(rows.join(sample, "doc_id").select("text", "toxic"))
 
     kind = rows.schema["doc_id"].dataType.simpleString()

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.llm.listed import select_listed
-from starmart.llm.text import pieces, shingles, slice_hashes, utf8, words
+from starmart.llm.text import map_texts, pieces, shingles, slice_hashes, utf8, words
 from starmart.sources.store import ensure_checkpoint_dir
 
 SEED_WORDS = 5
@@ -127,7 +127,7 @@ def _search(docs: DataFrame, items: list, least_score: float, doc_kind: str, ite
             )
 
     source = docs.select("doc_id", "text")
-    near = source.mapInArrow(candidates, f"doc_id {doc_kind}, item int, begin int, passage binary, seeds array<long>").checkpoint()
+    near = map_texts(source, candidates, f"doc_id {doc_kind}, item int, begin int, passage binary, seeds array<long>").checkpoint()
 
     # a seed is common if it meets far more documents than the item's other seeds do
     met = near.select("item", F.explode("seeds").alias("seed")).groupBy("item", "seed").agg(F.count(F.lit(1)).alias("docs"))

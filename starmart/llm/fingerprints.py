@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-from starmart.llm.text import pieces, shingles, slice_hashes, utf8, words
+from starmart.llm.text import map_texts, pieces, shingles, slice_hashes, utf8, words
 
 SHINGLE = 5
 FRACTION = 1 / 8
@@ -98,4 +98,4 @@ def fingerprint_columns(
             made += [pa.array(likeness(found[a], found[b], n)) for a, b in near.values()]
             yield pa.RecordBatch.from_arrays(made, schema.names)
 
-    return df.select(*dict.fromkeys([*keep, *columns])).mapInArrow(read, schema)
+    return map_texts(df.select(*dict.fromkeys([*keep, *columns])), read, schema)

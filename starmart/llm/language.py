@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.llm.folds import held_out
-from starmart.llm.text import pieces, utf8
+from starmart.llm.text import map_texts, pieces, utf8
 
 WINDOW = 128
 WIDTHS = (2, 3, 4)
@@ -148,7 +148,7 @@ def train(docs: DataFrame, sample: int = SAMPLE_DOCUMENTS) -> ByteNetwork | None
             yield pa.RecordBatch.from_arrays([pa.array(langs, pa.string()), pa.array([r.tobytes() for r in rows], pa.binary())], ["lang", "bytes"])
 
     drawn = labelled.where(draw < share[F.col("lang")]).select("lang", "text")
-    rows = sorted(drawn.mapInArrow(some, "lang string, bytes binary").collect())
+    rows = sorted(map_texts(drawn, some, "lang string, bytes binary").collect())
     if not rows:
         return None
     languages = sorted({r["lang"] for r in rows})
@@ -192,4 +192,4 @@ def identify_languages(docs: DataFrame, network: ByteNetwork | None) -> DataFram
             )
 
     kind = source.schema["doc_id"].dataType.simpleString()
-    return source.mapInArrow(read, f"doc_id {kind}, held_out boolean, lang_pred string, score double")
+    return map_texts(source, read, f"doc_id {kind}, held_out boolean, lang_pred string, score double")

@@ -23,7 +23,7 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starmart.llm.text import pieces
+from starmart.llm.text import map_texts, pieces
 from starmart.sources.store import ensure_checkpoint_dir
 
 LEAST_WORDS = 25
@@ -72,7 +72,7 @@ def text_units(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> D
 
     source = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).cast("string").alias("text")).where("doc_id IS NOT NULL")
     kind = source.schema["doc_id"].dataType.simpleString()
-    return source.mapInArrow(read, f"digest long, doc_id {kind}, place int, start int, stop int, words int")
+    return map_texts(source, read, f"digest long, doc_id {kind}, place int, start int, stop int, words int")
 
 
 def repeated_passages(docs: DataFrame, least_words: int = LEAST_WORDS, doc_id: str = "doc_id", text: str = "text") -> DataFrame:

@@ -32,7 +32,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.llm.listed import select_listed
-from starmart.llm.text import pieces
+from starmart.llm.text import map_texts, pieces
 from starmart.operators.components import link_components
 from starmart.sources.store import ensure_checkpoint_dir
 
@@ -72,7 +72,7 @@ def fingerprints(docs: DataFrame, shingle: int, doc_id: str = "doc_id", text: st
             yield pa.RecordBatch.from_arrays([piece.column("doc_id"), pa.array(values)], ["doc_id", "value"])
 
     source = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).cast("string").alias("text"))
-    return source.mapInArrow(read, f"doc_id {source.schema['doc_id'].dataType.simpleString()}, value long")
+    return map_texts(source, read, f"doc_id {source.schema['doc_id'].dataType.simpleString()}, value long")
 
 
 def covering_masks(distance: int) -> list[int]:

@@ -1,25 +1,43 @@
 """Whole texts as NumPy arrays: byte views of Arrow columns, words and word-shingle hashes.
 
-Every function works on all texts of a small batch at once.  ``pieces`` cuts
-Spark's Arrow batches down to a few megabytes of text, so memory is bounded by
-that size or by the longest single text.
+Every function works on all texts of a small batch at once.  ``map_texts``
+and ``pieces`` keep batches small, so memory is bounded by their size or by the
+longest single text.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql import types as T
 
-PIECE_BYTES = 1 << 20
+PIECE_BYTES = 1 << 18
+BATCH_BYTES = "4m"
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_SPARK_DEFAULT = "67108864b"
 _SPACE = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
 _BYTE_VALUES = np.random.default_rng(20240607).integers(0, 1 << 64, 256, dtype=np.uint64)
 _BASE = 0x9E3779B97F4A7C15
 _MULTIPLIERS = np.random.default_rng(77).integers(0, 1 << 63, 64, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
+def map_texts(df: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: str | T.StructType) -> DataFrame:
+    """``df.mapInArrow`` with batches of a few megabytes.
+
+    Spark's own bound of 64 MB is held several times over by every task, in
+    the executor and in its Python worker.  The session's setting is lowered
+    only where it still has that default.
+    """
+    conf = df.sparkSession.conf
+    if conf.get(_BATCH_SETTING) == _SPARK_DEFAULT:
+        conf.set(_BATCH_SETTING, BATCH_BYTES)
+    return df.mapInArrow(function, schema)
+
+
 def pieces(batches: Iterator[pa.RecordBatch], *columns: str, size: int = PIECE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut batches so that each piece holds at most ``size`` bytes of text, or one row."""
     for batch in batches:

@@ -36,12 +36,12 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer, normalizers, pre_tokenizers
+from tokenizers import Tokenizer, pre_tokenizers
 
-from starmart.llm.text import pieces
+from starmart.llm.text import map_texts, pieces
 
 SEGMENT_TOKENS = 1 << 20
-_REMEMBERED = 1 << 20
+_REMEMBERED = 1 << 18
 _LONGEST = 100
 _LETTERS = re.compile("[a-zß-öø-ÿ]+")
 _PLAIN = re.compile("[\t-\r -~ß-öø-ÿ]*")
@@ -111,8 +111,7 @@ class WordIds(dict):
     def __init__(self, path: str, end_id: int):
         self._whole = Tokenizer.from_file(path)
         # letters that are already lower case and composed need no clean-up and no further split
-        self._letters = Tokenizer.from_file(path)
-        self._letters.normalizer = normalizers.Sequence([])
+        self._letters = Tokenizer(self._whole.model)
         self._letters.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
         self.width = 2 if max(self._whole.get_vocab_size(), end_id + 1) <= 1 << 16 else 4
 
@@ -182,7 +181,7 @@ def write_tokens(
         .sortWithinPartitions(F.col("doc_id").asc_nulls_first(), "text")
         .withColumn("part", F.spark_partition_id())
     )
-    ordered.mapInArrow(encode, _SCHEMA).write.parquet(path)
+    map_texts(ordered, encode, _SCHEMA).write.parquet(path)
 
 
 def read_documents(spark: SparkSession, path: str) -> DataFrame:

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from starmart.llm.fingerprints import sketch
 from starmart.llm.folds import held_out
-from starmart.llm.text import pieces, slice_hashes, utf8, words
+from starmart.llm.text import map_texts, pieces, slice_hashes, utf8, words
 from starmart.sources.store import ensure_checkpoint_dir
 
 EXAMPLES = 3000
@@ -83,13 +83,13 @@ def telling_terms(labelled: DataFrame, most: int = TERMS) -> np.ndarray:
             yield pa.RecordBatch.from_arrays([*piece.columns, pa.array(smallest)], ["text", "toxic", "copies"])
 
     # near copies mostly share their smallest shingle hash; one of them speaks for all
-    marked = labelled.select("text", "toxic").mapInArrow(mark, "text string, toxic int, copies long")
+    marked = map_texts(labelled.select("text", "toxic"), mark, "text string, toxic int, copies long")
     labelled = marked.dropDuplicates(["toxic", "copies"]).select("text", "toxic").checkpoint()
     sizes = {r["toxic"]: r["count"] for r in labelled.groupBy("toxic").count().collect()}
     n1, n0 = sizes.get(1, 0), sizes.get(0, 0)
     if not n1 or not n0:
         return np.zeros(0, np.uint64)
-    counts = labelled.mapInArrow(count, "term long, bad long, good long").groupBy("term").agg(F.sum("bad").alias("bad"), F.sum("good").alias("good"))
+    counts = map_texts(labelled, count, "term long, bad long, good long").groupBy("term").agg(F.sum("bad").alias("bad"), F.sum("good").alias("good"))
     pooled = (F.col("bad") + F.col("good")) / (n1 + n0)
     strength = (F.col("bad") / n1 - F.col("good") / n0) / F.sqrt(pooled * (1 - pooled + 1e-9) * (1 / n1 + 1 / n0))
     rare_among_clean = F.col("good") / n0 < 0.1 * F.col("bad") / n1
@@ -169,7 +169,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, examples: int = EXAMPLES,
                 ["doc_id", "terms", "counts"],
             )
 
-    vectors = rows.mapInArrow(look_up, f"doc_id {kind}, terms array<int>, counts array<int>").checkpoint()
+    vectors = map_texts(rows, look_up, f"doc_id {kind}, terms array<int>, counts array<int>").checkpoint()
     total = vectors.count()
     found_in = {r["term"]: r["count"] for r in vectors.select(F.explode("terms").alias("term")).groupBy("term").count().collect()}
     idf = np.log((1 + total) / (1 + np.array([found_in.get(k, 0) for k in range(len(vocabulary))], float)))

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starmart.functions import exprs
@@ -79,16 +79,14 @@ FACT_SALES_COLUMNS = (
 def fact_sales(sales_order_items: DataFrame, sales_orders: DataFrame) -> DataFrame:
     """One row per order line with a header, carrying the header fields and the order total.
 
-    All lines of an order share its header, so the order total is rolled up
-    from the lines alone (one partial-then-final aggregate on ``order_id``)
-    and joined back on ``order_id``, the key the line-header join is already
-    partitioned by.
+    All lines of an order share its header, so the order total is a sum over
+    the order's joined lines.  They already lie together on ``order_id``, the
+    join key, so the window needs no further shuffle and the lines are read once.
     """
-    lines = sales_lines(sales_order_items, sales_orders)
-    totals = sales_order_items.groupBy("order_id").agg(
-        amounts_from_subtotal(F.sum("line_total"))["total"].alias("order_total")
-    )
-    return lines.join(totals, "order_id", "left").select(*FACT_SALES_COLUMNS)
+    subtotal = F.sum("line_total").over(Window.partitionBy("order_id"))
+    lines = sales_lines(sales_order_items, sales_orders).withColumn("_subtotal", subtotal)
+    total = amounts_from_subtotal(F.col("_subtotal"))["total"]
+    return lines.withColumn("order_total", total).select(*FACT_SALES_COLUMNS)
 
 
 FACT_TELEMETRY_COLUMNS = (

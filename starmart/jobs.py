@@ -2,9 +2,9 @@
 
 Every job takes a ``SparkSession`` and the folder holding the raw extracts
 (``{base_dir}/{table}.parquet``) and returns a lazy ``DataFrame``; nothing is
-collected.  Parameters are the library's defaults for the retail data: the
+collected.  Further parameters have defaults for the retail data: the
 calendar spans 2022-01-01 to 2025-01-01, sales questions look at 2024, and
-tire questions look back from 2025-01-01.  Jobs that store tables write them
+tire questions look back from 2025-01-01.  The command line can set them too.  Jobs that store tables write them
 under the cluster's shared folder (``spark.checkpoint.dir``).
 """
 
@@ -14,10 +14,11 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starmart.functions import exprs
 from starmart.operators.order_totals import finalize_order_headers as _finalize_headers
 from starmart.operators.order_totals import order_totals as _order_totals
 from starmart.operators.line_numbers import global_line_numbers as _global_line_numbers
-from starmart.plans import analyses, audit, identity, metrics, models, reports, star, telemetry
+from starmart.plans import analyses, audit, identity, journeys, metrics, models, reports, star, telemetry, tires
 from starmart.plans.calendar import CALENDAR_END, CALENDAR_START, build_calendar
 from starmart.sources import schemas
 from starmart.sources.store import TableStore, shared_dir
@@ -27,6 +28,24 @@ from starmart.sources.tables import row_counts as _row_counts
 SALES_YEAR = 2024
 TREND_AS_OF = dt.date(2024, 12, 31)
 WEAR_AS_OF = dt.datetime(2025, 1, 1)
+TODAY = dt.date(2025, 1, 1)
+
+# Saved sales questions: recent months by category, recent days by region, and everything.
+SALES_QUESTIONS = (
+    {
+        "request": "year",
+        "measures": ["total_revenue", "distinct_orders"],
+        "by": ["order_year", "order_month", "product_category"],
+        "months": 12,
+    },
+    {
+        "request": "quarter",
+        "measures": ["total_units", "average_order_value"],
+        "by": ["store_region", "store_state"],
+        "days": 90,
+    },
+    {"request": "all", "measures": ["total_revenue", "total_units", "distinct_orders", "average_order_value"]},
+)
 
 
 def _lines(t: Tables) -> DataFrame:
@@ -131,29 +150,43 @@ def metrics_by_alias_2024(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
-def metric_query(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Example request: revenue and average order value by category and region for 2024 orders."""
+def metric_query(
+    spark: SparkSession,
+    base_dir: str,
+    measures: tuple[str, ...] = ("total_revenue", "total_units", "distinct_orders", "average_order_value"),
+    by: tuple[str, ...] = ("product_category", "store_region"),
+    since: dt.date = dt.date(SALES_YEAR, 1, 1),
+    until: dt.date = dt.date(SALES_YEAR, 12, 31),
+) -> DataFrame:
+    """Any measures by any dimensions for orders from ``since`` to ``until``; by default 2024's by category and region."""
     return metrics.metric_query(
         _model(Tables(spark, base_dir)),
-        measures=["total_revenue", "total_units", "distinct_orders", "average_order_value"],
-        by=["product_category", "store_region"],
-        where={"order_year": SALES_YEAR},
+        measures=measures,
+        by=by,
+        where={"order_date": lambda d: exprs.in_date_range(d, since, until)},
     )
 
 
+def answer_metric_requests(
+    spark: SparkSession, base_dir: str, requests: tuple[dict, ...] = SALES_QUESTIONS, as_of: dt.date = TODAY
+) -> DataFrame:
+    """Answer a list of saved sales questions in one run, each naming its measures, dimensions and period."""
+    return metrics.answer_requests(_model(Tables(spark, base_dir)), requests, as_of)
+
+
 # --- analyses --------------------------------------------------------------
 
 
-def monthly_revenue_for_year(spark: SparkSession, base_dir: str) -> DataFrame:
+def monthly_revenue_for_year(spark: SparkSession, base_dir: str, year: int = SALES_YEAR) -> DataFrame:
     """Monthly revenue by product category for 2024."""
     t = Tables(spark, base_dir)
-    return analyses.monthly_revenue_for_year(_lines(t), t.products, SALES_YEAR)
+    return analyses.monthly_revenue_for_year(_lines(t), t.products, year)
 
 
-def revenue_trend(spark: SparkSession, base_dir: str) -> DataFrame:
+def revenue_trend(spark: SparkSession, base_dir: str, as_of: dt.date = TREND_AS_OF, months: int = 12) -> DataFrame:
     """Monthly revenue per catalog category over the twelve months of 2024, empty months as zero, with month-on-month change."""
     t = Tables(spark, base_dir)
-    return analyses.revenue_trend(_lines(t), t.products, TREND_AS_OF, 12)
+    return analyses.revenue_trend(_lines(t), t.products, as_of, months)
 
 
 def top_claim_rates(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -162,10 +195,10 @@ def top_claim_rates(spark: SparkSession, base_dir: str) -> DataFrame:
     return analyses.top_claim_rates(t.products, _lines(t), t.warranty_claims, 10)
 
 
-def abnormal_wear(spark: SparkSession, base_dir: str) -> DataFrame:
+def abnormal_wear(spark: SparkSession, base_dir: str, as_of: dt.datetime = WEAR_AS_OF, days: int = 90) -> DataFrame:
     """Tread lost per 30 days per model over the 90 days to 2025-01-01, flagging models more than 2 standard deviations above the rest."""
     t = Tables(spark, base_dir)
-    return analyses.abnormal_wear(t.tire_telemetry, t.products, WEAR_AS_OF, 90, 2.0)
+    return analyses.abnormal_wear(t.tire_telemetry, t.products, as_of, days, 2.0)
 
 
 def seasonal_wear(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -174,10 +207,10 @@ def seasonal_wear(spark: SparkSession, base_dir: str) -> DataFrame:
     return analyses.seasonal_wear(t.tire_telemetry, t.products)
 
 
-def revenue_contribution(spark: SparkSession, base_dir: str) -> DataFrame:
+def revenue_contribution(spark: SparkSession, base_dir: str, year: int = SALES_YEAR) -> DataFrame:
     """Revenue, share and rank of each region in 2024's total, and of each store within its region."""
     t = Tables(spark, base_dir)
-    return analyses.revenue_contribution(_lines(t), t.stores, SALES_YEAR)
+    return analyses.revenue_contribution(_lines(t), t.stores, year)
 
 
 def pressure_vs_claims(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -240,10 +273,10 @@ def yoy_revenue_by_category(spark: SparkSession, base_dir: str) -> DataFrame:
     return reports.yoy_revenue_by_category(_lines(t), t.products)
 
 
-def top_stores_per_region(spark: SparkSession, base_dir: str) -> DataFrame:
+def top_stores_per_region(spark: SparkSession, base_dir: str, year: int = SALES_YEAR, top: int = 3) -> DataFrame:
     """The three highest-revenue stores of each region in 2024; ties by store id."""
     t = Tables(spark, base_dir)
-    return reports.top_stores_per_region(_lines(t), t.stores, SALES_YEAR, 3)
+    return reports.top_stores_per_region(_lines(t), t.stores, year, top)
 
 
 def weekend_vs_weekday_revenue(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -316,6 +349,53 @@ def stratified_telemetry_sample(spark: SparkSession, base_dir: str) -> DataFrame
     return telemetry.stratified_telemetry_sample(Tables(spark, base_dir).tire_telemetry, 0.01, seed=7)
 
 
+def clean_telemetry(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Store one clean readings table, and beside it the delivered values of repaired readings; return the clean one."""
+    readings = Tables(spark, base_dir).tire_telemetry
+    store = job_store(spark, "clean_telemetry")
+    store.write("replaced_readings", tires.replaced_readings(readings))
+    store.write("readings", tires.clean_readings(readings))
+    return store.read("readings")
+
+
+def rotation_interval_by_tire(spark: SparkSession, base_dir: str, as_of: dt.date = TODAY) -> DataFrame:
+    """Days and miles between rotations of every mounted tire, overdue ones marked."""
+    t = Tables(spark, base_dir)
+    return tires.rotation_intervals(t.tire_telemetry, t.service_events, as_of)
+
+
+def tire_life_report(spark: SparkSession, base_dir: str, as_of: dt.date = TODAY) -> DataFrame:
+    """Service life, miles driven, tread lost and warranty claims of every tire from mounting to removal."""
+    t = Tables(spark, base_dir)
+    return tires.tire_lives(t.tire_mounts, t.tire_telemetry, t.warranty_claims, as_of)
+
+
+def tire_survival_by_model(spark: SparkSession, base_dir: str, as_of: dt.date = TODAY) -> DataFrame:
+    """Share of each model's tires still in service at every age, tires not yet removed allowed for."""
+    t = Tables(spark, base_dir)
+    return tires.tire_survival(t.tire_mounts, t.products, as_of)
+
+
+# --- customers over time ---------------------------------------------------
+
+
+def customer_cohort_retention(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How many of each month's new buyers buy again in every later month, and what they spend."""
+    return journeys.cohort_retention(_lines(Tables(spark, base_dir)))
+
+
+def customer_timeline(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each customer's orders, service visits and claims in order of time, with the days to the next claim."""
+    t = Tables(spark, base_dir)
+    return journeys.customer_timeline(t.sales_orders, t.service_events, t.warranty_claims)
+
+
+def note_terms_before_claims(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Words in technicians' notes that are followed by a warranty claim within 90 days more often than usual."""
+    t = Tables(spark, base_dir)
+    return journeys.note_terms_before_claims(t.service_events, t.warranty_claims)
+
+
 # --- audits ----------------------------------------------------------------
 
 
@@ -397,6 +477,15 @@ def customer_identity_groups(spark: SparkSession, base_dir: str) -> DataFrame:
     return identity.customer_identity_groups(Tables(spark, base_dir).customers)
 
 
+def merge_customer_accounts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Store one record per person and a table from every account to the kept one; return the records."""
+    t = Tables(spark, base_dir)
+    store = job_store(spark, "merged_customers")
+    store.write("customer_ids", identity.kept_ids(t.customers))
+    store.write("customers", identity.merged_customers(t.customers, t.sales_orders, store.read("customer_ids")))
+    return store.read("customers")
+
+
 def claim_risk_model(spark: SparkSession, base_dir: str) -> DataFrame:
     """Claim probability for every customer-product pair seen in the readings."""
     t = Tables(spark, base_dir)

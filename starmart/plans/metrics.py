@@ -16,7 +16,8 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import reduce
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
@@ -154,3 +155,40 @@ def metric_query(
     if by:
         return df.groupBy(*[dim(n).alias(n) for n in by]).agg(*aggs)
     return df.agg(*aggs)
+
+
+MOST_DIMENSIONS = 3
+
+
+def answer_requests(model: SalesModel, requests: Sequence[Mapping[str, Any]], as_of: dt.date) -> DataFrame:
+    """Answer several saved requests at once: ``request, dim_1, dim_2, dim_3, measure, value``.
+
+    A request is a mapping with ``request`` (its name), ``measures``, and optionally
+    ``by`` (up to three dimensions) and ``months`` or ``days``, the length of
+    the period that ends the day before ``as_of``.  Unknown names raise ``KeyError`` before anything runs.
+    """
+    model = replace(model, calendar_start=dt.date.min, calendar_end=dt.date.max)
+    today = exprs.date_literal(as_of)
+    answers = []
+    for request in requests:
+        unknown = set(request) - {"request", "measures", "by", "months", "days"}
+        by = list(request.get("by", ()))
+        if unknown or len(by) > MOST_DIMENSIONS:
+            raise ValueError(f"request {request['request']!r}: unknown settings {sorted(unknown)} or over {MOST_DIMENSIONS} dimensions")
+        since = None
+        if "months" in request:
+            since = F.add_months(today, -request["months"])
+        elif "days" in request:
+            since = F.date_sub(today, request["days"])
+        lines = model.lines if since is None else model.lines.where((F.col("order_date") >= since) & (F.col("order_date") < today))
+        found = metric_query(replace(model, lines=lines), request["measures"], by)
+        values = [F.struct(F.lit(m).alias("measure"), F.col(m).cast("double").alias("value")) for m in request["measures"]]
+        dims = [F.col(name) for name in by] + [F.lit(None)] * (MOST_DIMENSIONS - len(by))
+        answers.append(
+            found.select(
+                F.lit(request["request"]).alias("request"),
+                *[d.cast("string").alias(f"dim_{k}") for k, d in enumerate(dims, 1)],
+                F.inline(F.array(*values)),
+            )
+        )
+    return reduce(DataFrame.unionByName, answers)

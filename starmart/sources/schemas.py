@@ -139,7 +139,17 @@ SERVICE_EVENTS = _schema(
     ("notes", T.StringType()),
 )
 
-# The eight raw extracts, in load order.
+# The workshop's log of tires going on and coming off.
+TIRE_MOUNTS = _schema(
+    ("mount_id", T.LongType()),
+    ("customer_id", T.StringType()),
+    ("product_id", T.StringType()),
+    ("location", T.StringType()),
+    ("mounted_on", T.DateType()),
+    ("removed_on", T.DateType()),
+)
+
+# The eight raw extracts of the core tables, in load order.
 EXTRACTS: dict[str, T.StructType] = {
     "products": PRODUCTS,
     "stores": STORES,
@@ -151,6 +161,9 @@ EXTRACTS: dict[str, T.StructType] = {
     "service_events": SERVICE_EVENTS,
 }
 
+# Every table that can be read by name.
+DECLARED: dict[str, T.StructType] = {**EXTRACTS, "tire_mounts": TIRE_MOUNTS}
+
 # Declared column defaults; they fill a column only when the extract lacks it.
 DEFAULTS: dict[str, dict[str, str]] = {
     "customers": {"home_country": "US"},

@@ -36,11 +36,11 @@ def conform(df: DataFrame, schema: T.StructType, defaults: dict[str, str] | None
 def read_extract(spark: SparkSession, path: str, name: str) -> DataFrame:
     """Read one raw extract stored as Parquet at ``path`` under the declared schema of ``name``."""
     raw = spark.read.parquet(path)
-    return conform(raw, schemas.EXTRACTS[name], schemas.DEFAULTS.get(name))
+    return conform(raw, schemas.DECLARED[name], schemas.DEFAULTS.get(name))
 
 
 class Tables:
-    """The eight raw extracts of one data set, read lazily from ``{base_dir}/{name}.parquet``.
+    """The raw extracts of one data set, read lazily from ``{base_dir}/{name}.parquet``.
 
     ``Tables.from_store`` reads the same tables from a ``TableStore`` instead,
     for instance the core tables written by ``load_core_tables``.
@@ -61,13 +61,13 @@ class Tables:
         return f"{self.base_dir}/{name}.parquet"
 
     def __getitem__(self, name: str) -> DataFrame:
-        if name not in schemas.EXTRACTS:
-            raise KeyError(f"unknown table {name!r}; expected one of {sorted(schemas.EXTRACTS)}")
+        if name not in schemas.DECLARED:
+            raise KeyError(f"unknown table {name!r}; expected one of {sorted(schemas.DECLARED)}")
         if name not in self._frames:
             if self._reader is None:
                 frame = read_extract(self.spark, self.path(name), name)
             else:
-                frame = conform(self._reader(name), schemas.EXTRACTS[name], schemas.DEFAULTS.get(name))
+                frame = conform(self._reader(name), schemas.DECLARED[name], schemas.DEFAULTS.get(name))
             self._frames[name] = frame
         return self._frames[name]
 
@@ -103,7 +103,12 @@ class Tables:
     def service_events(self) -> DataFrame:
         return self["service_events"]
 
+    @property
+    def tire_mounts(self) -> DataFrame:
+        return self["tire_mounts"]
+
     def as_dict(self) -> dict[str, DataFrame]:
+        """The eight core tables by name."""
         return {name: self[name] for name in schemas.EXTRACTS}
 
 

@@ -20,6 +20,7 @@ TABLES = (
     "tire_telemetry",
     "warranty_claims",
     "service_events",
+    "tire_mounts",
 )
 
 

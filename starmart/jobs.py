@@ -18,7 +18,7 @@ from starmart.functions import exprs
 from starmart.operators.order_totals import finalize_order_headers as _finalize_headers
 from starmart.operators.order_totals import order_totals as _order_totals
 from starmart.operators.line_numbers import global_line_numbers as _global_line_numbers
-from starmart.plans import analyses, audit, identity, journeys, metrics, models, reports, star, telemetry, tires
+from starmart.plans import analyses, audit, identity, journeys, metrics, models, reports, star, telemetry, tires, views
 from starmart.plans.calendar import CALENDAR_END, CALENDAR_START, build_calendar
 from starmart.sources import schemas
 from starmart.sources.store import TableStore, shared_dir
@@ -95,7 +95,7 @@ def tread_wear_trend(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def publish_star_views(spark: SparkSession, base_dir: str) -> DataFrame:
     """Register the star schema under fixed SQL names and report each view's row count."""
-    return star.publish_star_views(spark, Tables(spark, base_dir))
+    return views.publish_star_views(spark, base_dir)
 
 
 # --- metrics ---------------------------------------------------------------

@@ -39,6 +39,19 @@ def read_extract(spark: SparkSession, path: str, name: str) -> DataFrame:
     return conform(raw, schemas.DECLARED[name], schemas.DEFAULTS.get(name))
 
 
+def extract_sql(spark: SparkSession, path: str, name: str) -> str:
+    """A query that reads the extract at ``path`` under the declared schema of ``name``, as ``read_extract`` does."""
+    present, defaults = set(spark.read.parquet(path).columns), schemas.DEFAULTS.get(name, {})
+
+    def value(column: str) -> str:
+        if column in present:
+            return f"`{column}`"
+        return f"'{defaults[column]}'" if column in defaults else "NULL"
+
+    columns = [f"CAST({value(f.name)} AS {f.dataType.simpleString()}) AS `{f.name}`" for f in schemas.DECLARED[name].fields]
+    return f"SELECT {', '.join(columns)} FROM parquet.`{path}`"
+
+
 class Tables:
     """The raw extracts of one data set, read lazily from ``{base_dir}/{name}.parquet``.
 

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from starmart.functions import exprs
 from starmart.operators.order_totals import finalize_order_headers, order_totals
-from starmart.plans import analyses, metrics, star
+from starmart.plans import analyses, metrics, models, star
+from starmart.sources.tables import Tables
 from tests.helpers import d, m, table
 
 
@@ -235,3 +236,20 @@ def test_tire_without_road_condition_is_clustered(spark, data_root):
     t = Tables(spark, f"{data_root}/sf0.001")
     readings = t.tire_telemetry.withColumn("road_condition", F.lit(None).cast("string"))
     assert models.wear_clusters(readings, t.products).where("road_dry = 0").count() > 0
+
+
+def test_demand_forecast_beats_the_same_quarter_of_the_year_before(spark, data_root):
+    t = Tables(spark, f"{data_root}/sf0.1")
+    lines = star.sales_lines(t.sales_order_items, t.sales_orders).where("order_date < '2025-01-01'")
+    sold = (
+        lines.join(t.products, "product_id")
+        .groupBy("category", F.trunc("order_date", "month").alias("month"))
+        .agg(F.sum("quantity").alias("units"))
+        .collect()
+    )
+    units = {(r["category"], r["month"]): r["units"] for r in sold}
+    forecast = models.demand_forecast(lines.where("order_date < '2024-10-01'"), t.products, 3).collect()
+    assert len(forecast) >= 12 and {r["month"].month for r in forecast} == {10, 11, 12}
+    off = sum(abs(r["forecast_units"] - units[r["category"], r["month"]]) for r in forecast)
+    naive = sum(abs(units[r["category"], r["month"].replace(year=2023)] - units[r["category"], r["month"]]) for r in forecast)
+    assert off < naive, (off, naive)

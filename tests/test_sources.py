@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import types as T
 
-from starmart.plans import star
+from starmart import jobs
+from starmart.plans import views
 from starmart.sources import schemas
 from starmart.sources.store import TableStore
 from starmart.sources.tables import Tables, conform
@@ -41,11 +42,31 @@ def test_store_replaces_appends_and_hides_uncommitted(spark, scratch):
 
 
 def test_published_views_answer_sql(spark, data_root):
-    counts = {r["view_name"]: r["rows"] for r in star.publish_star_views(spark, Tables(spark, f"{data_root}/sf0.001")).collect()}
-    assert counts["dim_date"] == 1097
-    n = spark.sql("SELECT count(*) FROM fact_sales f JOIN dim_product p ON f.product_id = p.product_id").first()[0]
-    assert 0 < n <= counts["fact_sales"]
-    assert isinstance(spark.table("v_claim_rate_by_model").schema["claim_rate_pct"].dataType, T.DecimalType)
+    base = f"{data_root}/sf0.001"
+    counts = {r["view_name"]: r["rows"] for r in views.publish_star_views(spark, base).collect()}
+    assert counts["dim_date"] == 1097 and len(counts) == 11
+    same = {
+        "fact_sales": jobs.fact_sales,
+        "fact_telemetry": jobs.fact_telemetry,
+        "v_monthly_sales_by_category": jobs.monthly_sales_by_category,
+        "v_claim_rate_by_model": jobs.claim_rate_by_model,
+        "v_tread_wear_trend": jobs.tread_wear_trend,
+    }
+    for name, job in same.items():
+        view, df = spark.table(name), job(spark, base)
+        assert [(f.name, f.dataType) for f in view.schema] == [(f.name, f.dataType) for f in df.schema], name
+        assert not compare(view.columns, view.collect(), df.columns, df.collect()), name
+
+
+def test_published_views_show_rows_that_land_later(spark, data_root, scratch):
+    for name in schemas.EXTRACTS:
+        spark.read.parquet(f"{data_root}/sf0.001/{name}.parquet").write.parquet(f"{scratch}/{name}.parquet")
+    views.publish_star_views(spark, scratch)
+    counted = lambda: spark.table("v_claim_rate_by_model").selectExpr("sum(claim_count)").first()[0]
+    before, claims = spark.table("fact_warranty_claim").count(), counted()
+    spark.read.parquet(f"{data_root}/sf0.001/warranty_claims.parquet").limit(7).write.mode("append").parquet(f"{scratch}/warranty_claims.parquet")
+    assert spark.table("fact_warranty_claim").count() == before + 7
+    assert counted() > claims
 
 
 def test_jobs_run_on_stored_core_tables(spark, data_root, scratch):

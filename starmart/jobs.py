@@ -21,6 +21,7 @@ from starmart.operators.line_numbers import global_line_numbers as _global_line_
 from starmart.plans import analyses, audit, identity, journeys, metrics, models, reports, star, telemetry, tires, views
 from starmart.plans.calendar import CALENDAR_END, CALENDAR_START, build_calendar
 from starmart.sources import schemas
+from starmart.sources.generate import sales_for_catalog
 from starmart.sources.store import TableStore, shared_dir
 from starmart.sources.tables import Tables, read_extract
 from starmart.sources.tables import row_counts as _row_counts
@@ -454,6 +455,16 @@ def finalize_order_headers(spark: SparkSession, base_dir: str) -> DataFrame:
     return store.read("sales_orders")
 
 
+def demo_sales_for_catalog(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Store three years of demonstration orders and lines for the given customers, stores and catalog; return the lines."""
+    t = Tables(spark, base_dir)
+    store = job_store(spark, "demo_sales")
+    headers, lines = sales_for_catalog(spark, t.customers, t.stores, t.products)
+    store.write("sales_order_items", lines)
+    store.write("sales_orders", _finalize_headers(headers, store.read("sales_order_items")))
+    return store.read("sales_order_items")
+
+
 def global_line_numbers(spark: SparkSession, base_dir: str) -> DataFrame:
     """Number every order line 1..N by order id, then line id (code-point order); NULL order ids first."""
     return _global_line_numbers(Tables(spark, base_dir).sales_order_items)

@@ -296,3 +296,62 @@ def build_demo_dataset(spark: SparkSession, root: str, as_of: dt.date = DEMO_AS_
     for name, df in tables.items():
         store.write(name, df)
     return row_counts(store.read_all(sorted(tables)))
+
+
+def _numbered_ids(table: DataFrame, key: str, number: str) -> tuple[DataFrame, int]:
+    """The ids of ``table`` with their number from 1 in code-point order, and how many there are."""
+    numbered = number_rows(table.select(key), [F.col(key)], name=number)
+    return numbered, table.count()
+
+
+def sales_for_catalog(
+    spark: SparkSession,
+    customers: DataFrame,
+    stores: DataFrame,
+    products: DataFrame,
+    orders_per_customer: int = 20,
+    start: dt.date = dt.date(2022, 1, 1),
+    days: int = 1096,
+) -> tuple[DataFrame, DataFrame]:
+    """Demonstration order headers, still without amounts, and lines for given customers, stores and products.
+
+    Customers, stores and dates take turns; products, quantities and prices are
+    hash-picked per line, so a rerun gives equal rows.  Lines carry ``line_no``, which
+    numbers them from 1 by order, then by place.  Without stores or products their ids are NULL.
+    """
+    (buyers, c), (shops, s), (goods, p) = (
+        _numbered_ids(table, key, f"_{key}")
+        for table, key in ((customers, "customer_id"), (stores, "store_id"), (products, "product_id"))
+    )
+    orders = (
+        _n(spark, orders_per_customer * c)
+        .select(
+            "n",
+            padded_id("ORD", "n", 8).alias("order_id"),
+            (1 + _mod(max(c, 1))).alias("_customer_id"),
+            (1 + _mod(max(s, 1))).alias("_store_id"),
+            _days_after(start, _mod(days)).alias("order_date"),
+            pick(PAYMENT_METHODS, "n").alias("payment_method"),
+            _order_status().alias("status"),
+        )
+        .join(buyers, "_customer_id", "left")
+        .join(shops, "_store_id", "left")
+    )
+    o, r = F.col("order_id"), F.col("r").cast("string")
+    lines = (
+        orders.where(F.col("status") != "Cancelled")
+        .withColumn("r", F.explode(F.sequence(F.lit(0), _mod(6).cast("int"))))
+        .withColumns(
+            {
+                "_product_id": 1 + md5_bucket(F.concat_ws("-", o, r), max(p, 1)),
+                "quantity": (1 + md5_bucket(F.concat(o, F.lit("-q-"), r), 4)).cast("int"),
+                "unit_price": (80 + md5_bucket(F.concat(o, F.lit("-p-"), r), 180)).cast(schemas.MONEY),
+            }
+        )
+        .join(goods, "_product_id", "left")
+    )
+    columns = ["order_id", "customer_id", "store_id", "order_date", "product_id", "quantity", "unit_price"]
+    numbered = number_rows(lines.select("n", "r", *columns), [F.col("n"), F.col("r")], name="line_no").select(
+        "line_no", *columns, (F.col("quantity") * F.col("unit_price")).cast(schemas.MONEY).alias("line_total")
+    )
+    return orders.select(*schemas.SALES_ORDERS.fieldNames()), numbered

@@ -80,3 +80,12 @@ def test_command_line_answers_the_last_twelve_months(spark, data_root, scratch):
     main(["revenue_trend", f"{data_root}/sf0.001", f"{scratch}/trend", "as_of=2024-06-30"])
     months = [r[0] for r in spark.read.parquet(f"{scratch}/trend").select("month").distinct().orderBy("month").collect()]
     assert len(months) == 12 and str(months[0])[:7] == "2023-07" and str(months[-1])[:7] == "2024-06"
+
+
+def test_demo_orders_have_headers_with_totals(spark, data_root):
+    base = f"{data_root}/sf0.001"
+    lines = jobs.demo_sales_for_catalog(spark, base)
+    headers = jobs.job_store(spark, "demo_sales").read("sales_orders")
+    assert headers.count() == 20 * Tables(spark, base).customers.count()
+    assert headers.where("(status = 'Cancelled') != (total = 0)").isEmpty()
+    assert headers.selectExpr("sum(subtotal)").first()[0] == lines.selectExpr("sum(line_total)").first()[0]

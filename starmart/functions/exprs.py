@@ -119,14 +119,16 @@ def days_since(ts: ColumnOrName, origin: dt.datetime | str) -> Column:
     return micros.cast("double") / F.lit(86_400_000_000.0)
 
 
-def in_date_range(d: ColumnOrName, start: dt.date | str, end: dt.date | str) -> Column:
-    """True when a date lies in the closed range ``[start, end]``; a plain range, so it reaches the Parquet scan.
-
-    A NULL date gives NULL, which a filter leaves out like false.
-    """
+def within_dates(d: ColumnOrName, start: dt.date | str, end: dt.date | str) -> Column:
+    """Filter on the closed range ``[start, end]``; a plain range, so it reaches the Parquet scan."""
     return _col(d).between(date_literal(start), date_literal(end))
 
 
+def in_date_range(d: ColumnOrName, start: dt.date | str, end: dt.date | str) -> Column:
+    """Whether a date lies in the closed range ``[start, end]``, as a value: false for a NULL date."""
+    return F.coalesce(within_dates(d, start, end), F.lit(False))
+
+
 def year_range(d: ColumnOrName, year: int) -> Column:
     """True when a date lies in calendar ``year``; written as a range so it reaches the Parquet scan."""
     c = _col(d)

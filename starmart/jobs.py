@@ -164,7 +164,7 @@ def metric_query(
         _model(Tables(spark, base_dir)),
         measures=measures,
         by=by,
-        where={"order_date": lambda d: exprs.in_date_range(d, since, until)},
+        where={"order_date": lambda d: exprs.within_dates(d, since, until)},
     )
 
 

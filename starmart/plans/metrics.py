@@ -101,7 +101,7 @@ def _date_column(model: SalesModel, base: str) -> Column:
 def _year_range_predicate(model: SalesModel, base: str, value: Any) -> Column | None:
     """A range predicate on ``order_date`` equivalent to ``year = value``, so it reaches the scan."""
     if base == "year" and isinstance(value, int):
-        return exprs.year_range("order_date", value) & exprs.in_date_range(
+        return exprs.year_range("order_date", value) & exprs.within_dates(
             "order_date", model.calendar_start, model.calendar_end
         )
     return None

@@ -135,7 +135,7 @@ def monthly_sales_by_category(
     Sales dated outside ``[start, end]`` or of unknown products drop out;
     a NULL category is its own group.  Revenue is rounded to cents.
     """
-    dated = lines.where(exprs.in_date_range("order_date", start, end))
+    dated = lines.where(exprs.within_dates("order_date", start, end))
     known = dated.join(products.select("product_id", "category"), "product_id", "inner")
     return (
         known.groupBy(

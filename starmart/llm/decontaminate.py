@@ -1,11 +1,11 @@
 """Finding benchmark items in training documents, edited copies included.
 
 Runs of five words that occur in a benchmark item are looked up in every
-document.  Those that are unusually common in the corpus for their item, such
-as a stock phrase, are dropped; an item that leaked into many documents raises
-all its runs alike and keeps them.  Around the remaining seeds,
-Smith-Waterman alignment compares the passage with the item word by word, so a
-copy with words changed, added or left out still scores high.
+document.  Around these seeds, Smith-Waterman alignment compares the passage
+with the item word by word, so a copy with words changed, added or left out
+still scores high.  A passage is left unaligned only if it shares too few words
+with the item to reach the least score in any order, as with most stock
+phrases; how many documents hold it does not matter.
 
 The benchmark's runs are sent to every task, in blocks of bounded size; each
 block reads the documents once.
@@ -28,7 +28,6 @@ from starmart.sources.store import ensure_checkpoint_dir
 SEED_WORDS = 5
 LEAST_SCORE = 0.5
 BLOCK_ITEMS = 50_000
-COMMON = 8
 _MATCH, _MISMATCH, _GAP = 2, -1, -1
 
 
@@ -62,6 +61,11 @@ def align(item: np.ndarray, passages: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return best / (_MATCH * max(1, len(item))), where
 
 
+def most_score(item: np.ndarray, passage: np.ndarray) -> float:
+    """A score that no alignment of ``item`` and ``passage`` exceeds: the share of the item's words that can be matched."""
+    return min(np.isin(item, passage).sum(), np.isin(passage, item).sum()) / max(1, len(item))
+
+
 def contaminated_passages(
     docs: DataFrame, benchmark: DataFrame, least_score: float = LEAST_SCORE, block_items: int = BLOCK_ITEMS
 ) -> DataFrame:
@@ -90,10 +94,11 @@ def _search(docs: DataFrame, items: list, least_score: float, doc_kind: str, ite
     owner, at, seed = shingles(codes, first, SEED_WORDS)
     order = np.argsort(seed, kind="stable")
     lengths = np.diff(first)
-    known = docs.sparkSession.sparkContext.broadcast((seed[order], owner[order], (at - first[owner])[order], lengths))
+    ids, texts = [r["item_id"] for r in items], [codes[a:b] for a, b in zip(first, first[1:])]
+    known = docs.sparkSession.sparkContext.broadcast((seed[order], owner[order], (at - first[owner])[order], lengths, ids, texts))
 
     def candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seeds, item, place, lengths = known.value
+        seeds, item, place, lengths, _, texts = known.value
         maybe = np.zeros(1 << 20, bool)
         maybe[(seeds >> np.uint64(44)).astype(np.int64)] = True
         for piece in pieces(batches, "text"):
@@ -118,44 +123,38 @@ def _search(docs: DataFrame, items: list, least_score: float, doc_kind: str, ite
                 doc, extra = text[hit[a]], int(slack[a])
                 left = max(int(first[doc]), int(diagonal[a]) - extra)
                 right = min(int(first[doc + 1]), int(diagonal[b - 1]) + int(lengths[owner[a]]) + extra)
-                rows.append((int(doc), int(owner[a]), left - int(first[doc]), codes[left:right].tobytes(), np.unique(value[hit[a:b]]).view(np.int64)))
+                if most_score(texts[owner[a]], codes[left:right]) >= least_score:
+                    rows.append((int(doc), int(owner[a]), left - int(first[doc]), codes[left:right].tobytes()))
             picked = piece.column("doc_id").take(pa.array([r[0] for r in rows], pa.int64()))
-            kinds = (pa.int32(), pa.int32(), pa.binary(), pa.list_(pa.int64()))
+            kinds = (pa.int32(), pa.int32(), pa.binary())
             yield pa.RecordBatch.from_arrays(
                 [picked, *[pa.array([r[k] for r in rows], kind) for k, kind in enumerate(kinds, 1)]],
-                ["doc_id", "item", "begin", "passage", "seeds"],
+                ["doc_id", "item", "begin", "passage"],
             )
 
-    source = docs.select("doc_id", "text")
-    near = map_texts(source, candidates, f"doc_id {doc_kind}, item int, begin int, passage binary, seeds array<long>").checkpoint()
-
-    # a seed is common if it meets far more documents than the item's other seeds do
-    met = near.select("item", F.explode("seeds").alias("seed")).groupBy("item", "seed").agg(F.count(F.lit(1)).alias("docs"))
-    usual = met.groupBy("item").agg(F.percentile_approx("docs", 0.5).alias("usual"))
-    common = met.join(usual, "item").where(F.col("docs") > COMMON * F.col("usual")).groupBy("item").agg(F.collect_set("seed").alias("common"))
-    rare = near.join(F.broadcast(common), "item", "left").where(
-        F.col("common").isNull() | (F.size(F.array_except("seeds", F.coalesce("common", F.array().cast("array<long>")))) > 0)
-    )
-    texts = docs.sparkSession.sparkContext.broadcast(([r["item_id"] for r in items], [codes[a:b] for a, b in zip(first, first[1:])]))
-
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids, item_codes = texts.value
+        *_, ids, texts = known.value
         for batch in batches:
             item = batch.column("item").to_numpy()
-            passage = [np.frombuffer(p, np.uint64) for p in batch.column("passage").to_pylist()]
-            value, last = np.zeros(len(item)), np.zeros(len(item), np.int64)
-            for k in np.unique(item):
-                own = np.flatnonzero(item == k)
+            # equal passages of one item are aligned once
+            pairs = {}
+            which = np.array([pairs.setdefault(pair, len(pairs)) for pair in zip(item.tolist(), batch.column("passage").to_pylist())], np.int64)
+            owner = np.array([k for k, _ in pairs], np.int64)
+            passage = [np.frombuffer(p, np.uint64) for _, p in pairs]
+            value, last = np.zeros(len(pairs)), np.zeros(len(pairs), np.int64)
+            for k in np.unique(owner):
+                own = np.flatnonzero(owner == k)
                 own = own[np.argsort([len(passage[i]) for i in own], kind="stable")]
                 for some in np.array_split(own, -(-len(own) // 64)):
                     grid = np.zeros((len(some), max(len(passage[i]) for i in some)), np.uint64)
                     for row, i in zip(grid, some):
                         row[: len(passage[i])] = passage[i]
-                    value[some], last[some] = align(item_codes[k], grid)
-            columns = [batch.column("doc_id"), pa.array([ids[k] for k in item]), pa.array(value), pa.array(last + batch.column("begin").to_numpy())]
+                    value[some], last[some] = align(texts[k], grid)
+            columns = [batch.column("doc_id"), pa.array([ids[k] for k in item]), pa.array(value[which]), pa.array(last[which] + batch.column("begin").to_numpy())]
             yield pa.RecordBatch.from_arrays(columns, ["doc_id", "item_id", "score", "last_word"])
 
-    scored = rare.select("doc_id", "item", "begin", "passage").mapInArrow(score, f"doc_id {doc_kind}, item_id {item_kind}, score double, last_word long")
+    near = map_texts(docs.select("doc_id", "text"), candidates, f"doc_id {doc_kind}, item int, begin int, passage binary")
+    scored = near.mapInArrow(score, f"doc_id {doc_kind}, item_id {item_kind}, score double, last_word long")
     best = scored.where(F.col("score") >= least_score).groupBy("doc_id", "item_id").agg(F.max(F.struct("score", "last_word")).alias("best"))
     return best.select("doc_id", "item_id", "best.score", "best.last_word")
 

@@ -191,6 +191,23 @@ def test_copies_of_benchmark_items_are_found(spark, odd, empty):
     assert decontaminate.contaminated_passages(docs, benchmark.where("false")).count() == 0
 
 
+def test_edited_copies_are_found_however_common_they_are(spark):
+    words = prose(50, 40).split()
+    edited = " ".join("changed" if k % 9 == 8 else w for k, w in enumerate(words))
+    rows = [(0, " ".join(words)), *((k, f"{prose(100 + k)} {edited} {prose(200 + k)}") for k in range(1, 31))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    benchmark = spark.createDataFrame([(5, " ".join(words))], "item_id long, text string")
+    found = {r["doc_id"]: r["score"] for r in decontaminate.contaminated_passages(docs, benchmark).collect()}
+    assert set(found) == set(range(31)) and found[0] == 1 and all(0.8 < found[k] < 0.9 for k in range(1, 31))
+
+
+def test_no_alignment_scores_above_its_bound():
+    rng = np.random.default_rng(5)
+    for _ in range(200):
+        item, passage = rng.integers(1, 30, 20).astype(np.uint64), rng.integers(1, 30, 35).astype(np.uint64)
+        assert decontaminate.align(item, passage[None])[0][0] <= decontaminate.most_score(item, passage)
+
+
 def test_repeated_passages_are_cut_with_offsets_kept(spark, odd, empty):
     shared = ". ".join(prose(70 + k, 12)[:-1].capitalize() for k in range(6)) + "."
     licence = "All rights are reserved by the author."

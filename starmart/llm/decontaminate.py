@@ -74,7 +74,7 @@ def contaminated_passages(
     Returns one row per ``doc_id`` and ``item_id``: ``score`` (1 for a full copy, at least
     ``least_score``) and ``last_word``, the number of words in the document up to the
     passage's end.  Letter case and white space make no difference.  Items of fewer
-    than five words are one seed.  Empty and NULL texts match nothing; repeated rows
+    than five words are found wherever all their words stand in a row.  Empty and NULL texts match nothing; repeated rows
     count once.
     """
     spark = docs.sparkSession
@@ -94,6 +94,7 @@ def _search(docs: DataFrame, items: list, least_score: float, doc_kind: str, ite
     owner, at, seed = shingles(codes, first, SEED_WORDS)
     order = np.argsort(seed, kind="stable")
     lengths = np.diff(first)
+    runs = sorted({min(int(n), SEED_WORDS) for n in lengths if n})  # an item shorter than a seed is one run of its own length
     ids, texts = [r["item_id"] for r in items], [codes[a:b] for a, b in zip(first, first[1:])]
     known = docs.sparkSession.sparkContext.broadcast((seed[order], owner[order], (at - first[owner])[order], lengths, ids, texts))
 
@@ -103,7 +104,7 @@ def _search(docs: DataFrame, items: list, least_score: float, doc_kind: str, ite
         maybe[(seeds >> np.uint64(44)).astype(np.int64)] = True
         for piece in pieces(batches, "text"):
             codes, first = word_codes(piece.column("text"))
-            text, begin, value = shingles(codes, first, SEED_WORDS)
+            text, begin, value = (np.concatenate(side) for side in zip(*(shingles(codes, first, n) for n in runs or [SEED_WORDS])))
             some = np.flatnonzero(maybe[(value >> np.uint64(44)).astype(np.int64)])
             low, high = (np.searchsorted(seeds, value[some], side) for side in ("left", "right"))
             count = high - low

@@ -201,6 +201,13 @@ def test_edited_copies_are_found_however_common_they_are(spark):
     assert set(found) == set(range(31)) and found[0] == 1 and all(0.8 < found[k] < 0.9 for k in range(1, 31))
 
 
+def test_items_shorter_than_a_seed_are_found_inside_texts(spark):
+    docs = spark.createDataFrame([(1, "so the amber fox sleeps here all day"), (2, "the amber cat and the fox sleeps"), (3, "Amber FOX sleeps"), (4, "fox")], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(1, "amber fox sleeps"), (2, "cat"), (3, "fox sleeps here all day")], "item_id long, text string")
+    found = {(r["doc_id"], r["item_id"], r["score"]) for r in decontaminate.contaminated_passages(docs, benchmark).collect()}
+    assert found == {(1, 1, 1), (3, 1, 1), (2, 2, 1), (1, 3, 1)}
+
+
 def test_no_alignment_scores_above_its_bound():
     rng = np.random.default_rng(5)
     for _ in range(200):

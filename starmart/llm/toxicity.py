@@ -1,20 +1,21 @@
 """Toxicity from the nearest labelled examples, with the examples as evidence.
 
-Texts are compared by TF-IDF cosine over terms that labelled toxic documents
-use far more often than clean ones: whole words and their first bytes, which
-catch inflected forms.  Everything else in a long text would drown them.
-
-The examples lie in an inverted index whose postings are cut into blocks; each
-term knows its largest weight in every block.  These give a bound on any
-cosine within a block, so blocks that cannot hold one of the nearest examples
-are skipped, and the nearest ones found are exact.  Their votes count by
-closeness and by how many labelled documents each stands for, which makes
-the score the share of toxic documents among texts like this one.
+Texts are compared by TF-IDF cosine over all terms of the examples: whole words
+and their first bytes, which catch inflected forms.  A term weighs more the
+better it tells toxic from clean examples, so a few telling words are not
+drowned by the rest of a long text; no term is left out, so rare words find the
+few examples that have them.
+
+Every text is compared with every example, so the nearest ones found are
+exact.  Terms that many examples have lie in a dense matrix, all others in an
+inverted index.  The examples' votes count by closeness and by how many
+labelled documents each stands for, which makes the score the share of toxic
+documents among texts like this one.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -28,12 +29,12 @@ from starmart.llm.text import map_texts, pieces, slice_hashes, utf8, words
 from starmart.sources.store import ensure_checkpoint_dir
 
 EXAMPLES = 3000
-TERMS = 1000
 LEAST_STRENGTH = 4.5
+MOST_WORTH = 25
 NEAREST = 15
 CUT = 0.3
 PREFIXES = (4, 5, 6, 1 << 20)
-_BLOCK = 64
+_DENSE = 0.1
 _PLAIN = np.zeros(256, np.uint8)
 _PLAIN[:] = np.arange(256)
 _PLAIN[list(b"!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~")] = 0x20
@@ -53,82 +54,86 @@ def terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return tuple(np.concatenate(side) for side in zip(*found))
 
 
-def telling_terms(labelled: DataFrame, most: int = TERMS) -> np.ndarray:
-    """Hashes of the terms that mark toxic documents best, in ascending order.
+def count_terms(texts: pa.Array, vocabulary: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each text's terms as places in the sorted ``vocabulary``, how often it has them, and the n + 1 offsets of the texts."""
+    text, term = terms(texts)
+    size = max(1, len(vocabulary))
+    at = np.minimum(np.searchsorted(vocabulary, term), size - 1)
+    hit = vocabulary[at] == term if len(vocabulary) else np.zeros(len(term), bool)
+    pair, count = np.unique(text[hit] * size + at[hit], return_counts=True)
+    return pair % size, count, np.searchsorted(pair, np.arange(len(texts) + 1) * size)
 
-    ``labelled`` has ``text`` and ``toxic``.  A term's strength is the z-score of
-    its share of toxic documents over its share of clean ones; chance terms fall below the least strength.
-    """
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for piece in pieces(batches, "text", size=1 << 22):
-            toxic = piece.column("toxic").to_numpy(zero_copy_only=False)
-            text, term = terms(piece.column("text"))
-            order = np.lexsort((text, term))
-            text, term = text[order], term[order]
-            new = np.r_[True, (text[1:] != text[:-1]) | (term[1:] != term[:-1])] if len(text) else np.zeros(0, bool)
-            text, term = text[new], term[new]
-            first = np.flatnonzero(np.r_[True, term[1:] != term[:-1]]) if len(term) else np.zeros(0, int)
-            bad = np.add.reduceat(toxic[text], first, dtype=np.int64) if len(first) else first
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(term[first].view(np.int64)), pa.array(bad), pa.array(np.diff(np.r_[first, len(term)]) - bad)],
-                ["term", "bad", "good"],
-            )
+def term_worth(row: np.ndarray, term: np.ndarray, toxic: np.ndarray, copies: np.ndarray, vocabulary: int) -> np.ndarray:
+    """How much each term counts beside its rarity; 1 for one that does not tell the labels apart.
 
-    def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for piece in pieces(batches, "text"):
-            text, hashes = sketch(piece.column("text"))
-            smallest = np.zeros(piece.num_rows, np.int64)
-            smallest[text[::-1]] = hashes[::-1].view(np.int64)
-            yield pa.RecordBatch.from_arrays([*piece.columns, pa.array(smallest)], ["text", "toxic", "copies"])
-
-    # near copies mostly share their smallest shingle hash; one of them speaks for all
-    marked = map_texts(labelled.select("text", "toxic"), mark, "text string, toxic int, copies long")
-    labelled = marked.dropDuplicates(["toxic", "copies"]).select("text", "toxic").checkpoint()
-    sizes = {r["toxic"]: r["count"] for r in labelled.groupBy("toxic").count().collect()}
-    n1, n0 = sizes.get(1, 0), sizes.get(0, 0)
-    if not n1 or not n0:
-        return np.zeros(0, np.uint64)
-    counts = map_texts(labelled, count, "term long, bad long, good long").groupBy("term").agg(F.sum("bad").alias("bad"), F.sum("good").alias("good"))
-    pooled = (F.col("bad") + F.col("good")) / (n1 + n0)
-    strength = (F.col("bad") / n1 - F.col("good") / n0) / F.sqrt(pooled * (1 - pooled + 1e-9) * (1 / n1 + 1 / n0))
-    rare_among_clean = F.col("good") / n0 < 0.1 * F.col("bad") / n1
-    telling = (F.col("bad") >= 3) & rare_among_clean & (strength >= LEAST_STRENGTH)
-    best = counts.where(telling).orderBy(F.desc(strength), "term").limit(most)
-    return np.sort(np.array([r["term"] for r in best.collect()], np.int64).view(np.uint64))
+    Example ``row`` has ``term``.  The worth grows with the square of the z-score between the
+    term's shares of toxic and of clean examples, up to a limit that is higher for
+    terms that surely mark toxic ones.  Of examples with equal ``copies``, one speaks for all.
+    """
+    speaks = np.zeros(len(toxic), bool)
+    speaks[np.unique(np.stack([toxic, copies]), axis=1, return_index=True)[1]] = True
+    n1, n0 = (speaks & toxic).sum(), (speaks & ~toxic).sum()
+    bad = np.bincount(term[(speaks & toxic)[row]], minlength=vocabulary) / n1
+    good = np.bincount(term[(speaks & ~toxic)[row]], minlength=vocabulary) / n0
+    pooled = (bad * n1 + good * n0) / (n1 + n0)
+    strength = (bad - good) / np.sqrt(np.maximum(pooled * (1 - pooled), 1e-9) * (1 / n1 + 1 / n0))
+    telling = (strength >= LEAST_STRENGTH) & (good < 0.1 * bad)
+    return 1 + np.minimum(strength**2, MOST_WORTH) * np.where(telling, 4, 1)
 
 
 class ExampleIndex:
-    """Labelled examples by term, with the largest weight of every block."""
+    """Labelled examples by term."""
 
-    def __init__(self, rows: list[tuple[int, int, float, dict[int, float]]], vocabulary: int):
+    def __init__(self, rows: Iterable[tuple[int, int, float, dict[int, float]]], vocabulary: int):
         """``rows``: id, label, documents it stands for, unit-length term weights."""
-        rows = sorted(rows, key=lambda r: (max(r[3], key=r[3].get), r[0]))  # like examples share blocks
-        self.ids = np.array([r[0] for r in rows], np.int64)
-        self.toxic = np.array([r[1] for r in rows], bool)
-        self.stands_for = np.array([r[2] for r in rows], float)
-        blocks = -(-len(rows) // _BLOCK)
-        self.postings = np.zeros((vocabulary, blocks * _BLOCK), np.float32)
-        for k, row in enumerate(rows):
-            self.postings[list(row[3]), k] = list(row[3].values())
-        self.largest = self.postings.reshape(vocabulary, blocks, _BLOCK).max(2)
+        about, term, weight = [], [np.zeros(0, np.int32)], [np.zeros(0, np.float32)]
+        for *known, weights in rows:
+            about.append(known)
+            term.append(np.fromiter(weights.keys(), np.int32, len(weights)))
+            weight.append(np.fromiter(weights.values(), np.float32, len(weights)))
+        self.ids = np.array([r[0] for r in about], np.int64)
+        self.toxic = np.array([r[1] for r in about], bool)
+        self.stands_for = np.array([r[2] for r in about], float)
+        row = np.repeat(np.arange(len(about), dtype=np.int32), [len(t) for t in term[1:]])
+        term, weight = np.concatenate(term), np.concatenate(weight)
+        found_in = np.bincount(term, minlength=vocabulary)
+        common = np.flatnonzero(found_in > _DENSE * len(about))
+        self.column = np.full(vocabulary, -1, np.int32)
+        self.column[common] = np.arange(len(common))
+        dense = self.column[term] >= 0
+        self.common = np.zeros((len(common), len(about)), np.float32)
+        self.common[self.column[term[dense]], row[dense]] = weight[dense]
+        order = np.flatnonzero(~dense)[np.argsort(term[~dense], kind="stable")]
+        self.row, self.weight = row[order], weight[order]
+        self.count = np.where(self.column < 0, found_in, 0)
+        self.begin = np.cumsum(self.count) - self.count
+
+    def cosines(self, term: np.ndarray, weight: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """One row per text, one column per example."""
+        texts = len(offsets) - 1
+        column, text = self.column[term], np.repeat(np.arange(texts), np.diff(offsets))
+        grid = np.zeros((texts, len(self.common)), np.float32)
+        grid[text[column >= 0], column[column >= 0]] = weight[column >= 0]
+        found = grid @ self.common
+        for k, (a, b) in enumerate(zip(offsets, offsets[1:])):
+            count = self.count[term[a:b]]
+            at = np.arange(count.sum()) + np.repeat(self.begin[term[a:b]] - np.cumsum(count) + count, count)
+            found[k] += np.bincount(self.row[at], self.weight[at] * np.repeat(weight[a:b], count), len(self.ids))
+        return found
+
+    def closest(self, cosine: np.ndarray, k: int, leave_out: int | None = None) -> tuple[np.ndarray, np.ndarray]:
+        """Cosine and row number of the ``k`` nearest examples that share a term; ties go to the earlier row."""
+        if leave_out is not None:
+            cosine = np.where(self.ids == leave_out, 0, cosine)
+        least = np.partition(cosine, -k)[-k] if len(cosine) > k else 0
+        row = np.flatnonzero((cosine >= least) & (cosine > 0))
+        row = row[np.lexsort((row, -cosine[row]))[:k]]
+        return cosine[row], row
 
     def nearest(self, term: np.ndarray, weight: np.ndarray, k: int, leave_out: int | None = None) -> tuple[np.ndarray, np.ndarray]:
-        """Cosine and row number of the ``k`` nearest examples that share a term; ties go to the earlier row."""
-        bound = weight @ self.largest[term]
-        cosine, row = np.zeros(0, np.float32), np.zeros(0, np.int64)
-        for block in np.argsort(-bound, kind="stable"):
-            if bound[block] <= 0 or len(cosine) == k and bound[block] < cosine[-1] - 1e-6:
-                break
-            begin = block * _BLOCK
-            found = weight @ self.postings[term, begin : begin + _BLOCK]
-            hit = np.flatnonzero(found > 0)
-            if leave_out is not None:
-                hit = hit[self.ids[begin + hit] != leave_out]
-            cosine, row = np.r_[cosine, found[hit]], np.r_[row, begin + hit]
-            order = np.lexsort((row, -cosine))[:k]
-            cosine, row = cosine[order], row[order]
-        return cosine, row
+        """``closest`` for one text, given by its terms."""
+        return self.closest(self.cosines(term, weight, np.array([0, len(term)]))[0], k, leave_out)
 
 
 def score_toxicity(docs: DataFrame, labels: DataFrame, examples: int = EXAMPLES, nearest: int = NEAREST) -> DataFrame:
@@ -136,8 +141,8 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, examples: int = EXAMPLES,
 
     ``labels`` has ``doc_id`` and ``toxic``.  Labelled documents that are not held out serve as
     examples, about ``examples`` of each label, drawn by a hash of the id.  ``evidence``
-    lists the nearest examples' ids, nearest first.  A text without any telling
-    term, an empty or NULL one too, scores as the examples without one do.
+    lists the nearest examples' ids, nearest first.  A text that shares no term with
+    any example, an empty or NULL one too, scores the share of toxic documents among the labelled.
     A document is never its own evidence.  Without labels of both kinds every score is 0.
     """
     ensure_checkpoint_dir(docs.sparkSession)
@@ -148,66 +153,83 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, examples: int = EXAMPLES,
     share = F.when(F.col("toxic") == 1, examples / max(1, sizes.get(1, 0))).otherwise(examples / max(1, sizes.get(0, 0)))
     # about two times ``examples`` rows, so they fit in every task and no text moves to meet them
     sample = F.broadcast(known.where(draw < share).dropDuplicates(["doc_id"]).checkpoint())
-    vocabulary = telling_terms(rows.join(sample, "doc_id").select("text", "toxic"))
-
     kind = rows.schema["doc_id"].dataType.simpleString()
 
-    def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        maybe = np.zeros(1 << 16, bool)
-        maybe[(vocabulary >> np.uint64(48)).astype(np.int64)] = True
+    def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in pieces(batches, "text"):
-            text, term = terms(piece.column("text"))
-            some = maybe[(term >> np.uint64(48)).astype(np.int64)]
-            text, term = text[some], term[some]
-            at = np.minimum(np.searchsorted(vocabulary, term), max(0, len(vocabulary) - 1))
-            hit = vocabulary[at] == term if len(vocabulary) else np.zeros(len(term), bool)
-            pair, count = np.unique(text[hit] * (len(vocabulary) + 1) + at[hit], return_counts=True)
-            offsets = np.searchsorted(pair // (len(vocabulary) + 1), np.arange(piece.num_rows + 1)).astype(np.int32)
-            found = pa.ListArray.from_arrays(offsets, pa.array((pair % (len(vocabulary) + 1)).astype(np.int32)))
+            found = np.unique(terms(piece.column("text"))[1])
+            term, count, offsets = count_terms(piece.column("text"), found)
+            # near copies mostly share their smallest shingle hash
+            text, hashes = sketch(piece.column("text"))
+            smallest = np.zeros(piece.num_rows, np.int64)
+            smallest[text[::-1]] = hashes[::-1].view(np.int64)
+            lists = [pa.ListArray.from_arrays(offsets.astype(np.int32), pa.array(v)) for v in (found[term].view(np.int64), count.astype(np.int32))]
             yield pa.RecordBatch.from_arrays(
-                [piece.column("doc_id"), found, pa.ListArray.from_arrays(offsets, pa.array(count.astype(np.int32)))],
-                ["doc_id", "terms", "counts"],
+                [piece.column("doc_id"), piece.column("toxic"), pa.array(smallest), *lists], ["doc_id", "toxic", "copies", "terms", "counts"]
             )
 
-    vectors = map_texts(rows, look_up, f"doc_id {kind}, terms array<int>, counts array<int>").checkpoint()
-    total = vectors.count()
-    found_in = {r["term"]: r["count"] for r in vectors.select(F.explode("terms").alias("term")).groupBy("term").count().collect()}
-    idf = np.log((1 + total) / (1 + np.array([found_in.get(k, 0) for k in range(len(vocabulary))], float)))
-
-    def weigh(term: list[int], count: list[int]) -> np.ndarray:
-        weight = (1 + np.log(count)) * np.maximum(idf[term], 1e-3)
-        return (weight / np.sqrt(weight @ weight)).astype(np.float32)
+    spelled = map_texts(
+        rows.join(sample, "doc_id").select("doc_id", "toxic", "text"), spell, f"doc_id {kind}, toxic int, copies long, terms array<long>, counts array<int>"
+    )
+    drawn = spelled.toArrow().sort_by([("doc_id", "ascending"), ("copies", "ascending")])
+    toxic = drawn["toxic"].to_numpy() == 1
+    of = {1: int(toxic.sum()), 0: int((~toxic).sum())}
+    if not of[0] or not of[1]:
+        drawn, toxic = drawn.slice(0, 0), toxic[:0]
+    length = pc.list_value_length(drawn["terms"]).to_numpy()
+    vocabulary, term = np.unique(pc.list_flatten(drawn["terms"]).to_numpy().view(np.uint64), return_inverse=True)
+    often = pc.list_flatten(drawn["counts"]).to_numpy()
+
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # the last place counts the documents
+        found_in = np.zeros(len(vocabulary) + 1, np.int64)
+        for piece in pieces(batches, "text"):
+            found_in += np.bincount(count_terms(piece.column("text"), vocabulary)[0], minlength=len(found_in))
+            found_in[-1] += piece.num_rows
+        some = np.flatnonzero(found_in)
+        yield pa.RecordBatch.from_arrays([pa.array(some.astype(np.int32)), pa.array(found_in[some])], ["term", "docs"])
+
+    counted = map_texts(rows.select("text"), tally, "term int, docs long").groupBy("term").agg(F.sum("docs").alias("docs")).toArrow()
+    found_in = np.zeros(len(vocabulary) + 1)
+    found_in[counted["term"].to_numpy()] = counted["docs"].to_numpy()
+    value = np.maximum(np.log((1 + found_in[-1]) / (1 + found_in[:-1])), 1e-3)
+    if len(toxic):
+        value *= term_worth(np.repeat(np.arange(len(toxic)), length), term, toxic, drawn["copies"].to_numpy(), len(vocabulary))
+
+    def weigh(term: np.ndarray, count: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        weight = (1 + np.log(count)) * value[term]
+        squares = np.r_[0, np.cumsum(weight**2)]
+        return (weight / np.repeat(np.sqrt(np.diff(squares[offsets])), np.diff(offsets))).astype(np.float32)
 
-    drawn = sorted(vectors.join(sample, "doc_id").select("doc_id", "toxic", "terms", "counts").collect())
-    of = {y: sum(r["toxic"] == y for r in drawn) for y in (0, 1)}
     stands = {y: sizes.get(y, 0) / max(1, of[y]) for y in (0, 1)}
+    offsets = np.r_[0, np.cumsum(length)].astype(np.int64)
+    weight = weigh(term, often, offsets)
     index = ExampleIndex(
-        [(r["doc_id"], r["toxic"], stands[r["toxic"]], dict(zip(r["terms"], weigh(r["terms"], r["counts"]).tolist()))) for r in drawn if r["terms"]],
+        (
+            (doc_id, y, stands[y], dict(zip(term[a:b].tolist(), weight[a:b].tolist())))
+            for doc_id, y, a, b in zip(drawn["doc_id"].to_pylist(), toxic.astype(int).tolist(), offsets, offsets[1:])
+        ),
         len(vocabulary),
     )
-    bare = {y: stands[y] * sum(not r["terms"] for r in drawn if r["toxic"] == y) for y in (0, 1)}
-    without = bare[1] / max(1.0, bare[0] + bare[1])
+    without = sizes.get(1, 0) / sum(sizes.values()) if len(toxic) else 0.0
     shared = docs.sparkSession.sparkContext.broadcast(index)
 
     def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         index = shared.value
-        for batch in batches:
+        for piece in pieces(batches, "text"):
+            term, count, offsets = count_terms(piece.column("text"), vocabulary)
             score, evidence = [], []
-            for doc_id, term, count in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "terms", "counts"))):
-                cosine, row = index.nearest(np.array(term), weigh(term, count), nearest, doc_id) if term else ((), ())
-                if len(row):
-                    votes = cosine * index.stands_for[row]
-                    score.append(float(votes[index.toxic[row]].sum() / votes.sum()))
-                    evidence.append(index.ids[row].tolist())
-                else:
-                    score.append(without)
-                    evidence.append([])
+            for doc_id, cosines in zip(piece.column("doc_id").to_pylist(), index.cosines(term, weigh(term, count, offsets), offsets)):
+                cosine, row = index.closest(cosines, nearest, doc_id)
+                votes = cosine * index.stands_for[row]
+                score.append(float(votes[index.toxic[row]].sum() / votes.sum()) if len(row) else without)
+                evidence.append(index.ids[row].tolist())
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(np.clip(score, 0, 1), pa.float64()), pa.array(evidence, pa.list_(pa.int64()))],
+                [piece.column("doc_id"), pa.array(np.clip(score, 0, 1), pa.float64()), pa.array(evidence, pa.list_(pa.int64()))],
                 ["doc_id", "score", "evidence"],
             )
 
-    scored = vectors.mapInArrow(vote, f"doc_id {kind}, score double, evidence array<long>")
+    scored = map_texts(rows, vote, f"doc_id {kind}, score double, evidence array<long>")
     return scored.select(
         "doc_id", held_out(F.col("doc_id")).alias("held_out"), "score", (F.col("score") >= CUT).cast("int").alias("predicted"), "evidence"
     )

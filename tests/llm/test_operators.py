@@ -251,6 +251,17 @@ def test_models_on_odd_rows_and_without_labels(spark, odd, empty):
         assert {r["predicted"] for r in toxicity.score_toxicity(docs, labels).collect()} <= {0}
 
 
+def test_rare_toxic_words_find_their_examples(spark):
+    # made-up words mark the toxic texts; each stands in four labelled ones
+    marks = [f"{a}{b}zk" for a in ("vor", "mip", "tals", "gru", "neb") for b in ("ax", "ulf", "ody", "irn", "esh")]
+    rows = [(k, f"{prose(k)} {marks[k % 25]} {prose(1000 + k)}" if k < 150 else prose(k, 120), int(k < 150)) for k in range(600)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    labels = docs.where("doc_id < 100 OR doc_id >= 200").select("doc_id", "toxic")
+    found = {r["doc_id"]: r for r in toxicity.score_toxicity(docs.select("doc_id", "text"), labels).where("doc_id >= 100 AND doc_id < 200").collect()}
+    assert all(found[k]["evidence"] for k in range(100, 200))
+    assert sum(found[k]["predicted"] for k in range(100, 150)) >= 45 and sum(found[k]["predicted"] for k in range(150, 200)) <= 5
+
+
 def test_index_finds_the_nearest_examples_exactly():
     rng = np.random.default_rng(8)
     dense = np.where(rng.random((700, 40)) < 0.1, rng.random((700, 40)), 0)

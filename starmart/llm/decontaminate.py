@@ -1,11 +1,13 @@
 """Finding benchmark items in training documents, edited copies included.
 
-Runs of five words that occur in a benchmark item are looked up in every
-document.  Around these seeds, Smith-Waterman alignment compares the passage
+Seeds of five words that occur in a benchmark item, in a row or with one word
+skipped, are looked up in every document.  Around them, Smith-Waterman alignment compares the passage
 with the item word by word, so a copy with words changed, added or left out
 still scores high.  A passage is left unaligned only if it shares too few words
 with the item to reach the least score in any order, as with most stock
-phrases; how many documents hold it does not matter.
+phrases; how many documents hold it does not matter.  Only for items too short
+to hold a seed does rarity decide: a word or phrase that stands in many
+documents is no sign of a copy.
 
 The benchmark's runs are sent to every task, in blocks of bounded size; each
 block reads the documents once.
@@ -22,12 +24,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.llm.listed import select_listed
-from starmart.llm.text import map_texts, pieces, shingles, slice_hashes, utf8, words
+from starmart.llm.text import map_texts, mix, pieces, shingles, slice_hashes, utf8, words
 from starmart.sources.store import ensure_checkpoint_dir
 
 SEED_WORDS = 5
 LEAST_SCORE = 0.5
 BLOCK_ITEMS = 50_000
+COMMON_SHARE, COMMON_LEAST = 1e-4, 10
 _MATCH, _MISMATCH, _GAP = 2, -1, -1
 
 
@@ -66,15 +69,34 @@ def most_score(item: np.ndarray, passage: np.ndarray) -> float:
     return min(np.isin(item, passage).sum(), np.isin(passage, item).sum()) / max(1, len(item))
 
 
+def find_seeds(codes: np.ndarray, first: np.ndarray, runs: list[int]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Text index, first word and hash of every seed: runs of the given numbers of words, and four words with a sixth.
+
+    The gap lets a seed step over a changed word, so a copy with every fifth word changed still has some.
+    """
+    found = [shingles(codes, first, n) for n in runs]
+    owner, begin, value = shingles(codes, first, SEED_WORDS - 1)
+    whole = begin + SEED_WORDS < first[owner + 1]
+    found.append((owner[whole], begin[whole], mix(value[whole] ^ codes[begin[whole] + SEED_WORDS])))
+    return tuple(np.concatenate(side) for side in zip(*found))
+
+
 def contaminated_passages(
-    docs: DataFrame, benchmark: DataFrame, least_score: float = LEAST_SCORE, block_items: int = BLOCK_ITEMS
+    docs: DataFrame,
+    benchmark: DataFrame,
+    least_score: float = LEAST_SCORE,
+    block_items: int = BLOCK_ITEMS,
+    common_share: float = COMMON_SHARE,
 ) -> DataFrame:
     """Document passages that copy a benchmark item.
 
     Returns one row per ``doc_id`` and ``item_id``: ``score`` (1 for a full copy, at least
     ``least_score``) and ``last_word``, the number of words in the document up to the
-    passage's end.  Letter case and white space make no difference.  Items of fewer
-    than five words are found wherever all their words stand in a row.  Empty and NULL texts match nothing; repeated rows
+    passage's end.  Letter case and white space make no difference.
+
+    An item of fewer than five words is found wherever all its words stand in a row,
+    unless that happens in more than ``common_share`` of all documents and in more than ten: then it is
+    ordinary language, which says nothing about the benchmark.  Empty and NULL texts match nothing; repeated rows
     count once.
     """
     spark = docs.sparkSession
@@ -86,25 +108,31 @@ def contaminated_passages(
         block = items if blocks == 1 else items.where(F.pmod(F.xxhash64("item_id"), F.lit(blocks)) == k)
         part = _search(docs, sorted(block.collect()), least_score, docs.schema["doc_id"].dataType.simpleString(), items.schema["item_id"].dataType.simpleString())
         found = part if found is None else found.unionByName(part)
-    return found
+    short = items.where(F.size(F.split(F.trim("text"), r"\s+")) < SEED_WORDS).select("item_id")
+    if short.isEmpty():
+        return found
+    found = found.checkpoint()
+    most = max(COMMON_LEAST, common_share * docs.count())
+    common = found.join(short, "item_id", "left_semi").groupBy("item_id").count().where(F.col("count") > most)
+    return found.join(common, "item_id", "left_anti").select(found.columns)
 
 
 def _search(docs: DataFrame, items: list, least_score: float, doc_kind: str, item_kind: str) -> DataFrame:
     codes, first = word_codes(pa.array([r["text"] for r in items], pa.string()))
-    owner, at, seed = shingles(codes, first, SEED_WORDS)
-    order = np.argsort(seed, kind="stable")
     lengths = np.diff(first)
-    runs = sorted({min(int(n), SEED_WORDS) for n in lengths if n})  # an item shorter than a seed is one run of its own length
+    runs = sorted({SEED_WORDS} | {int(n) for n in lengths if 0 < n < SEED_WORDS})  # an item shorter than a seed is one run of its own length
+    owner, at, seed = find_seeds(codes, first, [SEED_WORDS])
+    order = np.argsort(seed, kind="stable")
     ids, texts = [r["item_id"] for r in items], [codes[a:b] for a, b in zip(first, first[1:])]
     known = docs.sparkSession.sparkContext.broadcast((seed[order], owner[order], (at - first[owner])[order], lengths, ids, texts))
 
-    def candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seeds, item, place, lengths, _, texts = known.value
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seeds, item, place, lengths, ids, texts = known.value
         maybe = np.zeros(1 << 20, bool)
         maybe[(seeds >> np.uint64(44)).astype(np.int64)] = True
         for piece in pieces(batches, "text"):
             codes, first = word_codes(piece.column("text"))
-            text, begin, value = (np.concatenate(side) for side in zip(*(shingles(codes, first, n) for n in runs or [SEED_WORDS])))
+            text, begin, value = find_seeds(codes, first, runs)
             some = np.flatnonzero(maybe[(value >> np.uint64(44)).astype(np.int64)])
             low, high = (np.searchsorted(seeds, value[some], side) for side in ("left", "right"))
             count = high - low
@@ -119,47 +147,47 @@ def _search(docs: DataFrame, items: list, least_score: float, doc_kind: str, ite
             new[1:] = (text[hit][1:] != text[hit][:-1]) | (owner[1:] != owner[:-1]) | (np.diff(diagonal) > slack[1:])
             start = np.flatnonzero(new)
             stop = np.r_[start[1:], len(hit)]
-            rows = []
+            found, passages = [], []
             for a, b in zip(start.tolist(), stop.tolist()):
-                doc, extra = text[hit[a]], int(slack[a])
+                doc, own, extra = int(text[hit[a]]), int(owner[a]), int(slack[a])
                 left = max(int(first[doc]), int(diagonal[a]) - extra)
-                right = min(int(first[doc + 1]), int(diagonal[b - 1]) + int(lengths[owner[a]]) + extra)
-                if most_score(texts[owner[a]], codes[left:right]) >= least_score:
-                    rows.append((int(doc), int(owner[a]), left - int(first[doc]), codes[left:right].tobytes()))
-            picked = piece.column("doc_id").take(pa.array([r[0] for r in rows], pa.int64()))
-            kinds = (pa.int32(), pa.int32(), pa.binary())
-            yield pa.RecordBatch.from_arrays(
-                [picked, *[pa.array([r[k] for r in rows], kind) for k, kind in enumerate(kinds, 1)]],
-                ["doc_id", "item", "begin", "passage"],
-            )
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        *_, ids, texts = known.value
-        for batch in batches:
-            item = batch.column("item").to_numpy()
-            # equal passages of one item are aligned once
-            pairs = {}
-            which = np.array([pairs.setdefault(pair, len(pairs)) for pair in zip(item.tolist(), batch.column("passage").to_pylist())], np.int64)
-            owner = np.array([k for k, _ in pairs], np.int64)
-            passage = [np.frombuffer(p, np.uint64) for _, p in pairs]
-            value, last = np.zeros(len(pairs)), np.zeros(len(pairs), np.int64)
-            for k in np.unique(owner):
-                own = np.flatnonzero(owner == k)
-                own = own[np.argsort([len(passage[i]) for i in own], kind="stable")]
-                for some in np.array_split(own, -(-len(own) // 64)):
-                    grid = np.zeros((len(some), max(len(passage[i]) for i in some)), np.uint64)
-                    for row, i in zip(grid, some):
-                        row[: len(passage[i])] = passage[i]
-                    value[some], last[some] = align(texts[k], grid)
-            columns = [batch.column("doc_id"), pa.array([ids[k] for k in item]), pa.array(value[which]), pa.array(last[which] + batch.column("begin").to_numpy())]
+                right = min(int(first[doc + 1]), int(diagonal[b - 1]) + int(lengths[own]) + extra)
+                if most_score(texts[own], codes[left:right]) >= least_score:
+                    found.append((doc, own, left - int(first[doc])))
+                    passages.append(codes[left:right])
+            score, last = align_passages(texts, [own for _, own, _ in found], passages)
+            columns = [
+                piece.column("doc_id").take(pa.array([doc for doc, _, _ in found], pa.int64())),
+                pa.array([ids[own] for _, own, _ in found]).cast(id_type),
+                pa.array(score),
+                pa.array(last + np.array([before for *_, before in found], np.int64)),
+            ]
             yield pa.RecordBatch.from_arrays(columns, ["doc_id", "item_id", "score", "last_word"])
 
-    near = map_texts(docs.select("doc_id", "text"), candidates, f"doc_id {doc_kind}, item int, begin int, passage binary")
-    scored = near.mapInArrow(score, f"doc_id {doc_kind}, item_id {item_kind}, score double, last_word long")
+    id_type = pa.array(ids).type if ids else pa.int64()
+    scored = map_texts(docs.select("doc_id", "text"), search, f"doc_id {doc_kind}, item_id {item_kind}, score double, last_word long")
     best = scored.where(F.col("score") >= least_score).groupBy("doc_id", "item_id").agg(F.max(F.struct("score", "last_word")).alias("best"))
     return best.select("doc_id", "item_id", "best.score", "best.last_word")
 
 
+def align_passages(texts: list[np.ndarray], owners: list[int], passages: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Score and last matched word of each passage against its item; equal passages of one item are aligned once."""
+    pairs: dict[tuple[int, bytes], int] = {}
+    which = np.array([pairs.setdefault((own, p.tobytes()), len(pairs)) for own, p in zip(owners, passages)], np.int64)
+    distinct = [np.frombuffer(p, np.uint64) for _, p in pairs]
+    owner = np.array([own for own, _ in pairs], np.int64)
+    score, last = np.zeros(len(pairs)), np.zeros(len(pairs), np.int64)
+    for k in np.unique(owner):
+        own = np.flatnonzero(owner == k)
+        own = own[np.argsort([len(distinct[i]) for i in own], kind="stable")]
+        for some in np.array_split(own, -(-len(own) // 64)):
+            grid = np.zeros((len(some), max(len(distinct[i]) for i in some)), np.uint64)
+            for row, i in zip(grid, some):
+                row[: len(distinct[i])] = distinct[i]
+            score[some], last[some] = align(texts[k], grid)
+    return score[which], last[which]
+
+
 def remove_contaminated(docs: DataFrame, passages: DataFrame) -> DataFrame:
     """``docs`` without the documents that hold a passage of the benchmark; rows without an id stay."""
     return select_listed(docs, passages, listed=False)

@@ -141,6 +141,24 @@ def test_mix_comes_near_its_targets(spark, odd, empty):
     assert mixing.mix_sources(empty).count() == 0
 
 
+def test_written_shards_meet_every_quota(spark, scratch):
+    docs = spark.createDataFrame([(k, "abc"[k % 7 % 3], 20 + k % 50, "x") for k in range(6000)], "doc_id long, source string, size long, shard string")
+    settings = {"shards": 4, "block_words": 2000}
+    sizes = {r["source"]: r["words"] for r in docs.groupBy("source").agg(F.sum("size").alias("words")).collect()}
+    mix = mixing.mix_sources(docs, **settings)
+    mixing.write_shards(docs, mix, f"{scratch}/mix")
+    written = spark.read.parquet(f"{scratch}/mix")
+    got = {(r["source"], r["mix_shard"]): r["words"] for r in written.groupBy("source", "mix_shard").agg(F.sum("size").alias("words")).collect()}
+    for plan in mixing.plan_sources(sizes, **settings).to_pylist():
+        quotas = np.diff([0, *plan["_cuts"]])
+        assert quotas.sum() == plan["_blocks"]
+        for shard, quota in enumerate(quotas):
+            # each end of a block may lie up to half a document off
+            assert got.get((plan["_source"], shard), 0) == pytest.approx(quota * plan["target"] / plan["_blocks"], abs=70 * int(quota))
+    assert written.count() == mix.agg(F.sum(F.size("draws"))).first()[0]
+    assert sum(mixing.plan_sources({"a": 10**16, "b": 10**15}).column("_blocks").to_pylist()) <= 10**9
+
+
 @pytest.mark.parametrize("ends", [[1], [3, 3, 9], list(range(1, 3000, 7)), [5, 10**6, 10**6 + 1]])
 def test_boundaries_round_trip(ends):
     held = tokens.Boundaries(len(ends), *tokens.encode_boundaries(np.array(ends, np.int64)))
@@ -208,6 +226,22 @@ def test_items_shorter_than_a_seed_are_found_inside_texts(spark):
     assert found == {(1, 1, 1), (3, 1, 1), (2, 2, 1), (1, 3, 1)}
 
 
+def test_copies_with_every_fifth_word_changed_are_found(spark):
+    items = {k: prose(300 + k, 25 + k) for k in range(60)}
+    changed = lambda t, k: " ".join(f"other{i}" if i % 5 == k % 5 else w for i, w in enumerate(t.split()))
+    docs = spark.createDataFrame([(k, f"{prose(400 + k)} {changed(t, k)} {prose(500 + k)}") for k, t in items.items()], "doc_id long, text string")
+    found = decontaminate.contaminated_passages(docs, spark.createDataFrame(list(items.items()), "item_id long, text string"))
+    assert {(r["doc_id"], r["item_id"]) for r in found.collect()} == {(k, k) for k in items}
+
+
+def test_ordinary_words_are_no_leaks(spark):
+    docs = spark.createDataFrame([(k, f"{prose(k, 30)} the end" + " of amber foxes" * (k == 7)) for k in range(60)], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(1, "The"), (2, "the end"), (3, "amber foxes"), (4, prose(9, 30))], "item_id long, text string")
+    found = decontaminate.contaminated_passages(docs, benchmark)
+    assert {(r["doc_id"], r["item_id"]) for r in found.collect()} == {(7, 3), (9, 4)}
+    assert decontaminate.remove_contaminated(docs, found).count() == 58
+
+
 def test_no_alignment_scores_above_its_bound():
     rng = np.random.default_rng(5)
     for _ in range(200):

@@ -15,6 +15,7 @@ The driver holds one row per source; everything per document stays in Spark.
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,6 +24,7 @@ from starmart.llm.ordered import running_totals
 from starmart.sources.store import ensure_checkpoint_dir
 
 WEIGHTS = (5.0, 2.0, 1.0)
+_MOST_BLOCKS = 5e8
 
 
 def word_targets(sizes: list[int], weights: list[float], share: float, most: float) -> list[float]:
@@ -49,7 +51,7 @@ def split_blocks(blocks: list[int], shards: int, rng: np.random.Generator) -> np
     left, total = shards // 2, sum(blocks)
     take, drawn, pool = round(total * left / shards), [], total
     for count in blocks:
-        # a multivariate draw is a chain of two-colour draws; NumPy's handles up to 10**9 blocks
+        # a multivariate draw is a chain of two-colour draws
         got = int(rng.hypergeometric(count, pool - count, take)) if take else 0
         drawn.append(got)
         take, pool = take - got, pool - count
@@ -57,6 +59,37 @@ def split_blocks(blocks: list[int], shards: int, rng: np.random.Generator) -> np
     return np.concatenate([split_blocks(drawn, left, rng), split_blocks(rest, shards - left, rng)])
 
 
+def plan_sources(
+    sizes: dict[str | None, int],
+    weights: tuple[float, ...] = WEIGHTS,
+    share: float = 1.5,
+    most: int = 2,
+    shards: int = 16,
+    block_words: int = 20_000,
+    seed: int = 7,
+) -> pa.Table:
+    """Target, blocks and quotas of every source, whose sizes in words are given by name.
+
+    ``_cuts`` holds how many of the source's blocks go to the first shard, to the first two, and so on.
+    Blocks get larger than ``block_words`` where there would be more than half a billion.
+    """
+    names = sorted(sizes, key=lambda name: (name is None, name or ""))
+    words = [sizes[name] for name in names]
+    targets = word_targets(words, [weights[k % len(weights)] for k in range(len(names))], share, most)
+    block = max(block_words, sum(targets) / _MOST_BLOCKS)
+    blocks = [max(1, round(t / block)) if t else 0 for t in targets]
+    rng = np.random.default_rng(seed)
+    cuts = np.cumsum(split_blocks(blocks, shards, rng), axis=0).T.tolist() if names else []
+    steps, shifts = [], []
+    for count in blocks:
+        steps.append(next(s for s in range(int(rng.integers(1, max(2, count))), 2 * count + 3) if np.gcd(s, max(1, count)) == 1))
+        shifts.append(int(rng.integers(0, max(1, count))))
+    before = [0] + np.cumsum(words).tolist()[:-1] if names else []
+    kinds = {"_source": pa.string(), "source_size": pa.int64(), "_before": pa.int64(), "target": pa.float64(), "_blocks": pa.int64(), "_step": pa.int64(), "_shift": pa.int64(), "_cuts": pa.list_(pa.int64())}
+    columns = (names, words, before, targets, blocks, steps, shifts, cuts)
+    return pa.table([pa.array(column, kind) for column, kind in zip(columns, kinds.values())], list(kinds))
+
+
 def mix_sources(
     docs: DataFrame,
     size: str = "size",
@@ -81,20 +114,9 @@ def mix_sources(
     ensure_checkpoint_dir(docs.sparkSession)
     rows = docs.select(F.col(doc_id).alias("doc_id"), F.col(source).alias("source"), F.col(size).cast("long").alias("size")).checkpoint()
     found = rows.groupBy("source").agg(F.coalesce(F.sum("size"), F.lit(0)).alias("words")).collect()
-    found.sort(key=lambda r: (r["source"] is None, r["source"] or ""))
-    sizes = [r["words"] for r in found]
-    targets = word_targets(sizes, [weights[k % len(weights)] for k in range(len(found))], share, most)
-    blocks = [max(1, round(t / block_words)) if t else 0 for t in targets]
-    rng = np.random.default_rng(seed)
-    cuts = np.cumsum(split_blocks(blocks, shards, rng), axis=0).T.tolist() if found else []
-    table = []
-    before = 0
-    for k, r in enumerate(found):
-        step = next(s for s in range(int(rng.integers(1, max(2, blocks[k]))), 2 * blocks[k] + 3) if np.gcd(s, max(1, blocks[k])) == 1)
-        table.append((r["source"], sizes[k], before, targets[k], blocks[k], step, int(rng.integers(0, max(1, blocks[k]))), cuts[k]))
-        before += sizes[k]
-    schema = "_source string, source_size long, _before long, target double, _blocks long, _step long, _shift long, _cuts array<long>"
-    plan = docs.sparkSession.createDataFrame(table, schema)
+    plan = plan_sources({r["source"]: r["words"] for r in found}, weights, share, most, shards, block_words, seed)
+    # from an Arrow table, which needs no Python workers
+    plan = docs.sparkSession.createDataFrame(plan)
 
     shuffled = rows.withColumn("_key", F.xxhash64("doc_id", F.lit(seed)))
     placed = running_totals(shuffled, [F.col("source").asc_nulls_last(), F.col("_key"), F.col("doc_id"), F.col("size")], {"_start": "size"})
@@ -126,3 +148,17 @@ def repeat_documents(docs: DataFrame, mix: DataFrame) -> DataFrame:
     times = F.when(F.col("doc_id").isNull(), 1).otherwise(F.coalesce("_copies", F.lit(0)))
     joined = docs.join(copies, "doc_id", "left").withColumn("_copy", F.explode(F.array_repeat(F.lit(1), times)))
     return joined.select(docs.columns)
+
+
+def write_shards(docs: DataFrame, mix: DataFrame, path: str) -> None:
+    """Write the mixed documents to a new folder ``path``, with one subfolder ``mix_shard=<number>`` for each shard.
+
+    ``mix`` comes from ``mix_sources``.  A document stands in a shard as often as it was drawn for it, and
+    the files of a shard hold their documents in the order of the draws' random keys.  All columns of ``docs`` are
+    kept.  Rows without an id were never drawn by it and are left out.
+    """
+    drawn = mix.select("doc_id", F.explode("draws").alias("_draw")).distinct()
+    placed = docs.join(drawn, "doc_id").select(*docs.columns, F.col("_draw.shard").alias("mix_shard"), F.col("_draw.key").alias("_key"))
+    partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ordered = placed.repartitionByRange(partitions, "mix_shard", "_key").sortWithinPartitions("mix_shard", "_key")
+    ordered.drop("_key").write.partitionBy("mix_shard").parquet(path)

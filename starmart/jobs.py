@@ -22,7 +22,7 @@ from starmart.plans import analyses, audit, identity, journeys, metrics, models,
 from starmart.plans.calendar import CALENDAR_END, CALENDAR_START, build_calendar
 from starmart.sources import schemas
 from starmart.sources.generate import sales_for_catalog
-from starmart.sources.store import TableStore, shared_dir
+from starmart.sources.store import replace_table
 from starmart.sources.tables import Tables, read_extract
 from starmart.sources.tables import row_counts as _row_counts
 
@@ -57,11 +57,6 @@ def _model(t: Tables) -> metrics.SalesModel:
     return metrics.SalesModel(_lines(t), t.products, t.stores)
 
 
-def job_store(spark: SparkSession, job: str) -> TableStore:
-    """The table store of one job under the shared folder."""
-    return TableStore(spark, f"{shared_dir(spark)}/starmart/{job}")
-
-
 # --- star schema -----------------------------------------------------------
 
 
@@ -353,10 +348,8 @@ def stratified_telemetry_sample(spark: SparkSession, base_dir: str) -> DataFrame
 def clean_telemetry(spark: SparkSession, base_dir: str) -> DataFrame:
     """Store one clean readings table, and beside it the delivered values of repaired readings; return the clean one."""
     readings = Tables(spark, base_dir).tire_telemetry
-    store = job_store(spark, "clean_telemetry")
-    store.write("replaced_readings", tires.replaced_readings(readings))
-    store.write("readings", tires.clean_readings(readings))
-    return store.read("readings")
+    replace_table(spark, "telemetry.replaced_readings", tires.replaced_readings(readings))
+    return replace_table(spark, "telemetry.clean_readings", tires.clean_readings(readings))
 
 
 def rotation_interval_by_tire(spark: SparkSession, base_dir: str, as_of: dt.date = TODAY) -> DataFrame:
@@ -423,9 +416,7 @@ def order_line_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def quarantine_orphans(spark: SparkSession, base_dir: str) -> DataFrame:
     """Write the dangling-reference rows to a quarantine table and return the stored table."""
-    store = job_store(spark, "quarantine")
-    store.write("quarantine_orphans", audit.quarantine_orphans(Tables(spark, base_dir).as_dict()))
-    return store.read("quarantine_orphans")
+    return replace_table(spark, "quarantine.orphans", audit.quarantine_orphans(Tables(spark, base_dir).as_dict()))
 
 
 # --- loading and order money -----------------------------------------------
@@ -448,21 +439,18 @@ def order_totals(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def finalize_order_headers(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Store the finished header table in one commit and return it as stored."""
+    """Store the finished header table and return it as stored."""
     t = Tables(spark, base_dir)
-    store = job_store(spark, "order_headers")
-    store.write("sales_orders", _finalize_headers(t.sales_orders, t.sales_order_items))
-    return store.read("sales_orders")
+    return replace_table(spark, "finished.sales_orders", _finalize_headers(t.sales_orders, t.sales_order_items))
 
 
 def demo_sales_for_catalog(spark: SparkSession, base_dir: str) -> DataFrame:
     """Store three years of demonstration orders and lines for the given customers, stores and catalog; return the lines."""
     t = Tables(spark, base_dir)
-    store = job_store(spark, "demo_sales")
     headers, lines = sales_for_catalog(spark, t.customers, t.stores, t.products)
-    store.write("sales_order_items", lines)
-    store.write("sales_orders", _finalize_headers(headers, store.read("sales_order_items")))
-    return store.read("sales_order_items")
+    stored = replace_table(spark, "demo_sales.sales_order_items", lines)
+    replace_table(spark, "demo_sales.sales_orders", _finalize_headers(headers, stored))
+    return stored
 
 
 def global_line_numbers(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -473,11 +461,9 @@ def global_line_numbers(spark: SparkSession, base_dir: str) -> DataFrame:
 def load_core_tables(spark: SparkSession, base_dir: str) -> DataFrame:
     """Store the eight extracts under their declared schemas plus the calendar; report stored counts."""
     t = Tables(spark, base_dir)
-    store = job_store(spark, "core")
-    for name in schemas.EXTRACTS:
-        store.write(name, t[name])
-    store.write("calendar", build_calendar(spark, CALENDAR_START, CALENDAR_END))
-    return _row_counts(store.read_all([*schemas.EXTRACTS, "calendar"]))
+    stored = {name: replace_table(spark, f"core.{name}", t[name]) for name in schemas.EXTRACTS}
+    stored["calendar"] = replace_table(spark, "core.calendar", build_calendar(spark, CALENDAR_START, CALENDAR_END))
+    return _row_counts(stored)
 
 
 # --- identity and models ---------------------------------------------------
@@ -491,10 +477,8 @@ def customer_identity_groups(spark: SparkSession, base_dir: str) -> DataFrame:
 def merge_customer_accounts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Store one record per person and a table from every account to the kept one; return the records."""
     t = Tables(spark, base_dir)
-    store = job_store(spark, "merged_customers")
-    store.write("customer_ids", identity.kept_ids(t.customers))
-    store.write("customers", identity.merged_customers(t.customers, t.sales_orders, store.read("customer_ids")))
-    return store.read("customers")
+    ids = replace_table(spark, "merged.customer_ids", identity.kept_ids(t.customers))
+    return replace_table(spark, "merged.customers", identity.merged_customers(t.customers, t.sales_orders, ids))
 
 
 def claim_risk_model(spark: SparkSession, base_dir: str) -> DataFrame:

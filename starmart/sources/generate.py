@@ -21,7 +21,7 @@ from starmart.operators.line_numbers import number_rows
 from starmart.operators.order_totals import finalize_order_headers
 from starmart.plans.calendar import build_calendar
 from starmart.sources import schemas
-from starmart.sources.store import TableStore
+from starmart.sources.store import replace_table
 from starmart.sources.tables import row_counts
 
 DEMO_AS_OF = dt.date(2025, 1, 1)
@@ -284,18 +284,14 @@ def demo_tables(spark: SparkSession, as_of: dt.date | None = DEMO_AS_OF) -> dict
     }
 
 
-def build_demo_dataset(spark: SparkSession, root: str, as_of: dt.date = DEMO_AS_OF) -> DataFrame:
-    """Generate and store the nine demonstration tables under ``root``; report stored row counts.
+def build_demo_dataset(spark: SparkSession, database: str = "demo", as_of: dt.date = DEMO_AS_OF) -> DataFrame:
+    """Generate and store the nine demonstration tables in ``database``; report stored row counts.
 
     Headers are finalized before they are written, so no stored header ever
-    shows unfilled amounts.  Each table is committed as a new snapshot, so a
-    rerun replaces every table with identical contents.
+    shows unfilled amounts.  A rerun replaces every table with identical contents.
     """
-    store = TableStore(spark, root)
     tables = demo_tables(spark, as_of)
-    for name, df in tables.items():
-        store.write(name, df)
-    return row_counts(store.read_all(sorted(tables)))
+    return row_counts({name: replace_table(spark, f"{database}.{name}", tables[name]) for name in sorted(tables)})
 
 
 def _numbered_ids(table: DataFrame, key: str, number: str) -> tuple[DataFrame, int]:

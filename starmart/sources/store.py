@@ -1,40 +1,10 @@
-"""Versioned table storage with atomic replacement.
-
-A stored table is a set of Parquet snapshots under ``{root}/{name}/``.  Every
-write goes to a fresh snapshot folder and becomes visible only when a commit
-record naming it is appended to ``{root}/_commits``.  A write either replaces
-the table or appends rows to it; readers take the newest committed
-replacement together with every append committed after it.  So a reader never sees a half-written table, a job
-stopped part-way leaves the previous version in place, and a rerun replaces
-the table without deleting anything.  Spark does all the reading and writing,
-so the same code runs on any Hadoop-compatible file system.
-"""
+"""Stored tables in Spark's catalog, and the shared folder that jobs write to."""
 
 from __future__ import annotations
 
-import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-_COMMIT_SCHEMA = T.StructType(
-    [
-        T.StructField("table_name", T.StringType()),
-        T.StructField("version", T.StringType()),
-        T.StructField("path", T.StringType()),
-        T.StructField("mode", T.StringType()),
-    ]
-)
-
-REPLACE = "replace"
-APPEND = "append"
-
-
-def new_version() -> str:
-    """A sortable, unique snapshot name: nanosecond clock plus a random suffix."""
-    return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -60,79 +30,22 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
         sc.setCheckpointDir(shared_dir(spark))
 
 
-class TableStore:
-    """Snapshot-versioned Parquet tables under ``root``."""
-
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root.rstrip("/")
-
-    @property
-    def commits_path(self) -> str:
-        return f"{self.root}/_commits"
-
-    def _commit(self, name: str, df: DataFrame, mode: str, version: str | None) -> str:
-        version = version or new_version()
-        path = f"{self.root}/{name}/{version}"
-        df.write.mode("errorifexists").parquet(path)
-        record = self.spark.createDataFrame([(name, version, path, mode)], _COMMIT_SCHEMA)
-        record.coalesce(1).write.mode("append").json(self.commits_path)
-        return path
-
-    def write(self, name: str, df: DataFrame, version: str | None = None) -> str:
-        """Replace table ``name`` with ``df`` in one commit; returns the snapshot path."""
-        return self._commit(name, df, REPLACE, version)
+def replace_table(spark: SparkSession, name: str, rows: DataFrame) -> DataFrame:
+    """Make ``rows`` the contents of the catalog table ``name`` (``database.table``) and return the table.
 
-    def append(self, name: str, df: DataFrame, version: str | None = None) -> str:
-        """Append the rows of ``df`` to table ``name`` in one commit; returns the part's path."""
-        return self._commit(name, df, APPEND, version)
-
-    def _log(self) -> DataFrame | None:
-        try:
-            return self.spark.read.schema(_COMMIT_SCHEMA).json(self.commits_path)
-        except Exception as exc:  # no commit yet
-            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-                return None
-            raise
-
-    def _live_paths(self) -> dict[str, list[str]]:
-        log = self._log()
-        if log is None:
-            return {}
-        rows = log.select("table_name", "version", "path", F.coalesce("mode", F.lit(REPLACE)).alias("mode")).collect()
-        live: dict[str, list[str]] = {}
-        for r in sorted(rows, key=lambda r: (r["table_name"], r["version"])):
-            parts = live.setdefault(r["table_name"], [])
-            if r["mode"] == REPLACE:
-                parts.clear()
-            parts.append(r["path"])
-        return live
-
-    def versions(self, name: str) -> list[tuple[str, str]]:
-        """Every committed (version, path) of table ``name``, oldest first."""
-        log = self._log()
-        if log is None:
-            return []
-        rows = log.where(F.col("table_name") == name).select("version", "path").distinct().collect()
-        return sorted((r["version"], r["path"]) for r in rows)
-
-    def names(self) -> list[str]:
-        return sorted(self._live_paths())
-
-    def paths(self, name: str) -> list[str]:
-        live = self._live_paths()
-        if name not in live:
-            raise KeyError(f"table {name!r} has no committed snapshot under {self.root}")
-        return live[name]
-
-    def read(self, name: str) -> DataFrame:
-        """The table's newest committed replacement plus every append committed after it."""
-        return self.spark.read.parquet(*self.paths(name))
-
-    def read_all(self, names: list[str]) -> dict[str, DataFrame]:
-        """Several tables as of one reading of the commit log, so they are mutually consistent."""
-        live = self._live_paths()
-        missing = [n for n in names if n not in live]
-        if missing:
-            raise KeyError(f"tables {missing} have no committed snapshot under {self.root}")
-        return {n: self.spark.read.parquet(*live[n]) for n in names}
+    The rows are written to a new folder first, and the table is then pointed at
+    it.  A stopped run so leaves the old table, a rerun gives the same one, and
+    whoever reads the old folder can finish.  Old folders stay until somebody clears them.
+    ``rows`` may be computed from the table itself.
+    """
+    database, table = name.split(".")
+    home = f"{shared_dir(spark)}/starmart/{database}"
+    folder = f"{home}/{table}/{uuid.uuid4().hex}"
+    rows.write.parquet(folder)
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{home}'")
+    if spark.catalog.tableExists(name) and spark.table(name).schema == spark.read.parquet(folder).schema:
+        spark.sql(f"ALTER TABLE `{database}`.`{table}` SET LOCATION '{folder}'")
+    else:  # new, or with other columns than before
+        spark.sql(f"DROP TABLE IF EXISTS `{database}`.`{table}`")
+        spark.catalog.createTable(name, path=folder, source="parquet")
+    return spark.table(name)

@@ -55,8 +55,8 @@ def extract_sql(spark: SparkSession, path: str, name: str) -> str:
 class Tables:
     """The raw extracts of one data set, read lazily from ``{base_dir}/{name}.parquet``.
 
-    ``Tables.from_store`` reads the same tables from a ``TableStore`` instead,
-    for instance the core tables written by ``load_core_tables``.
+    ``Tables.stored`` reads the same tables from a database of the catalog instead,
+    for instance ``core``, which ``load_core_tables`` writes.
     """
 
     def __init__(self, spark: SparkSession, base_dir: str, reader=None):
@@ -66,9 +66,9 @@ class Tables:
         self._frames: dict[str, DataFrame] = {}
 
     @classmethod
-    def from_store(cls, store) -> "Tables":
-        """The tables as last committed to ``store`` (a ``starmart.sources.store.TableStore``)."""
-        return cls(store.spark, store.root, reader=store.read)
+    def stored(cls, spark: SparkSession, database: str = "core") -> "Tables":
+        """The tables as last stored in a database of the catalog."""
+        return cls(spark, database, reader=lambda name: spark.table(f"{database}.{name}"))
 
     def path(self, name: str) -> str:
         return f"{self.base_dir}/{name}.parquet"

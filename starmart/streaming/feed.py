@@ -25,13 +25,3 @@ def read_feed(spark: SparkSession, path: str, max_files_per_trigger: int | None
     if path.endswith(".parquet"):
         path = single_file_glob(path)
     return reader.parquet(path)
-
-
-def distinct_deliveries(feed: DataFrame) -> DataFrame:
-    """Drop repeated deliveries of a reading, however far apart they land.
-
-    Files may land in any order, days late or after a backfill, so no watermark
-    bounds the ids remembered: one that did would discard the readings behind it.
-    State is one id per reading; keep it in the RocksDB state store, which holds it on disk.
-    """
-    return feed.dropDuplicates(["telemetry_id"])

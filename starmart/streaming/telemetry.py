@@ -1,11 +1,12 @@
 """Streaming jobs over the tire reading feed.
 
-Every job reads the feed with ``read_feed``, drops repeated deliveries wherever
-they land, and writes through an exactly-once path: append-only outputs
-go to Spark's file sink (its commit log makes replays idempotent), and keyed
-state goes to a ``ChangelogTable`` from ``foreachBatch``.  Progress and
-operator state live in the query's checkpoint folder, so a stopped job
-restarted on the same folders resumes without losing or repeating readings.
+Every job reads the feed with ``read_feed`` and handles it batch by batch.
+Repeated deliveries are told from new readings by the readings stored for the
+same dates of arrival, so files may land in any order and no query keeps
+state.  A job that sums readings up writes one small table of sums per batch,
+and its result adds these up.  Progress lives in the query's checkpoint
+folder, so a stopped job restarted on the same folders resumes without losing
+or repeating readings.
 
 Each ``run_*`` function runs its query until the data available now is
 processed (``availableNow``), the way a scheduled incremental job runs, and
@@ -15,17 +16,19 @@ query with a processing-time trigger instead.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql import types as T
 
 from starmart.functions import exprs
-from starmart.plans.telemetry import LATE_AFTER_HOURS, TIRE, is_late
-from starmart.streaming.changelog import ChangelogTable
-from starmart.streaming.feed import distinct_deliveries, read_feed
+from starmart.plans.telemetry import LATE_AFTER_HOURS, TIRE, is_late, mounted
+from starmart.sources import schemas
+from starmart.streaming.batches import BatchTable, unseen
+from starmart.streaming.feed import read_feed
 
 READING_COLUMNS = (
     "telemetry_id",
@@ -56,22 +59,25 @@ class StreamPaths:
         return f"{self.root}/{name}"
 
 
-def _run(writer: DataStreamWriter, available_now: bool = True) -> None:
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    query = writer.start()
-    query.awaitTermination()
+def _for_each_batch(feed: DataFrame, paths: StreamPaths, take: Callable[[DataFrame, int], object]) -> None:
+    writer = feed.writeStream.foreachBatch(lambda rows, batch: (take(rows, batch), None)[1])
+    writer.option("checkpointLocation", paths.checkpoint("batches")).trigger(availableNow=True).start().awaitTermination()
 
 
-def _append_files(df: DataFrame, checkpoint: str, output: str) -> None:
-    _run(df.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint).option("path", output))
+def _stored_readings(spark: SparkSession, path: str, columns: Sequence[str]) -> BatchTable:
+    fields = [schemas.TIRE_TELEMETRY[c] for c in dict.fromkeys([*columns, "ingest_ts"])] + [T.StructField("ingest_month", T.DateType())]
+    return BatchTable(spark, path, T.StructType(fields), partition="ingest_month")
 
 
 def run_ingest(spark: SparkSession, feed_path: str, paths: StreamPaths, max_files_per_trigger: int | None = None) -> DataFrame:
     """Ingest the feed into a readings table, one row per reading; returns the table."""
-    readings = distinct_deliveries(read_feed(spark, feed_path, max_files_per_trigger)).select(*READING_COLUMNS)
-    _append_files(readings, paths.checkpoint(), paths.output())
-    return spark.read.parquet(paths.output())
+    readings = _stored_readings(spark, paths.output("readings"), READING_COLUMNS)
+    feed = read_feed(spark, feed_path, max_files_per_trigger)
+    _for_each_batch(feed, paths, lambda rows, batch: readings.write(unseen(rows, batch, readings), batch))
+    return readings.read().select(*READING_COLUMNS)
+
+
+ALERT_COLUMNS = ("telemetry_id", "customer_id", "product_id", "location", "reading_ts", "tire_pressure_psi")
 
 
 def run_low_pressure_alerts(
@@ -82,13 +88,21 @@ def run_low_pressure_alerts(
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Append one alert per distinct reading with pressure below ``threshold``; returns the alerts table."""
-    alerts = (
-        distinct_deliveries(read_feed(spark, feed_path, max_files_per_trigger))
-        .where(F.col("tire_pressure_psi") < F.lit(threshold))
-        .select("telemetry_id", "customer_id", "product_id", "location", "reading_ts", "tire_pressure_psi")
-    )
-    _append_files(alerts, paths.checkpoint(), paths.output())
-    return spark.read.parquet(paths.output())
+    alerts = _stored_readings(spark, paths.output("alerts"), ALERT_COLUMNS)
+    low = read_feed(spark, feed_path, max_files_per_trigger).where(F.col("tire_pressure_psi") < F.lit(threshold))
+    _for_each_batch(low, paths, lambda rows, batch: alerts.write(unseen(rows, batch, alerts), batch))
+    return alerts.read().select(*ALERT_COLUMNS)
+
+
+def _summed(
+    spark: SparkSession, feed: DataFrame, paths: StreamPaths, columns: Sequence[str], keys: dict[str, Column], sums: dict[str, Column], merge: dict[str, Column]
+) -> DataFrame:
+    """New readings summed up by ``keys`` within each batch, and over all batches by ``merge``."""
+    seen = _stored_readings(spark, paths.output("seen"), ["telemetry_id", *columns])
+    summed = lambda rows: rows.groupBy(*[c.alias(name) for name, c in keys.items()]).agg(*[c.alias(name) for name, c in sums.items()])
+    parts = BatchTable(spark, paths.output("parts"), summed(spark.createDataFrame([], seen.schema)).schema)
+    _for_each_batch(feed, paths, lambda rows, batch: parts.write(summed(seen.write(unseen(rows, batch, seen), batch)), batch))
+    return parts.read().groupBy(*keys).agg(*[c.alias(name) for name, c in merge.items()])
 
 
 HOURLY_COLUMNS = ("product_id", "window_start", "window_end", "readings", "avg_pressure", "avg_tread", "min_tread")
@@ -106,81 +120,80 @@ def run_hourly_product(
     A reading is late when it arrived more than ``late_after_hours`` after it
     was taken.  That depends on the reading alone, not on what was processed
     before it: an on-time reading whose file lands after newer ones corrects its
-    hour.  Late readings are appended to ``paths.output("late_readings")`` by
-    a second query on the same feed.  State is one row per product and hour.
+    hour.  Late readings are stored by a second query on the same feed and read with ``late_readings``.
     """
     late = is_late(late_after_hours)
-    late_side = distinct_deliveries(read_feed(spark, feed_path, max_files_per_trigger).where(late)).select(
-        *READING_COLUMNS
-    )
-    _append_files(late_side, paths.checkpoint("late"), paths.output("late_readings"))
-
-    on_time = distinct_deliveries(read_feed(spark, feed_path, max_files_per_trigger).where(~late))
-    hours = on_time.groupBy("product_id", exprs.hour_start_ntz("reading_ts").alias("window_start")).agg(
-        F.count(F.lit(1)).alias("readings"),
-        F.avg(F.col("tire_pressure_psi").cast("double")).alias("avg_pressure"),
-        F.avg(F.col("tread_depth_32nds").cast("double")).alias("avg_tread"),
-        F.min("tread_depth_32nds").alias("min_tread"),
+    aside = _stored_readings(spark, paths.output("late_readings"), READING_COLUMNS)
+    late_feed = read_feed(spark, feed_path, max_files_per_trigger).where(late)
+    _for_each_batch(late_feed, StreamPaths(f"{paths.root}/late"), lambda rows, batch: aside.write(unseen(rows, batch, aside), batch))
+
+    hours = _summed(
+        spark,
+        read_feed(spark, feed_path, max_files_per_trigger).where(~late),
+        paths,
+        ["product_id", "reading_ts", "tire_pressure_psi", "tread_depth_32nds"],
+        keys={"product_id": F.col("product_id"), "window_start": exprs.hour_start_ntz("reading_ts")},
+        sums={
+            "readings": F.count(F.lit(1)),
+            "pressure": F.sum("tire_pressure_psi"),
+            "pressures": F.count("tire_pressure_psi"),
+            "tread": F.sum("tread_depth_32nds"),
+            "treads": F.count("tread_depth_32nds"),
+            "min_tread": F.min("tread_depth_32nds"),
+        },
+        merge={
+            "readings": F.sum("readings"),
+            "avg_pressure": _mean("pressure", "pressures"),
+            "avg_tread": _mean("tread", "treads"),
+            "min_tread": F.min("min_tread"),
+        },
     )
-    ends = F.timestamp_add("HOUR", F.lit(1), F.col("window_start"))
-    state = hours.withColumn("window_end", ends).select(*HOURLY_COLUMNS)
-    return _changelog_run(spark, state, ["product_id", "window_start"], paths)
+    return hours.withColumn("window_end", F.timestamp_add("HOUR", F.lit(1), F.col("window_start"))).select(*HOURLY_COLUMNS)
 
 
-def _changelog_run(
-    spark: SparkSession, state: DataFrame, keys: list[str], paths: StreamPaths
-) -> DataFrame:
-    table = ChangelogTable(spark, paths.output(), keys, state.schema)
-    writer = (
-        state.writeStream.outputMode("update")
-        .option("checkpointLocation", paths.checkpoint())
-        .foreachBatch(table.write_batch)
-    )
-    _run(writer)
-    return table.read()
+def late_readings(spark: SparkSession, paths: StreamPaths) -> DataFrame:
+    """The readings that ``run_hourly_product`` set aside."""
+    return _stored_readings(spark, paths.output("late_readings"), READING_COLUMNS).read().select(*READING_COLUMNS)
+
+
+def _mean(total: str, count: str) -> Column:
+    return F.try_divide(F.sum(total).cast("double"), F.sum(count))
 
 
 def run_latest_tire_state(
     spark: SparkSession, feed_path: str, paths: StreamPaths, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Keep the latest reading of every mounted tire, upserted as readings arrive.
+    """Keep the latest reading of every mounted tire, whatever order the readings arrive in.
 
-    The latest reading has the greatest reading time, then the greatest
-    reading id, whatever order the readings arrive in.  State is one row
-    per tire.
+    The latest reading has the greatest reading time, then the greatest reading id.
     """
-    readings = distinct_deliveries(read_feed(spark, feed_path, max_files_per_trigger)).where(
-        F.col("customer_id").isNotNull() & F.col("product_id").isNotNull() & F.col("location").isNotNull()
-    )
-    state = readings.groupBy(*TIRE).agg(
-        F.max(F.struct("reading_ts", "telemetry_id", "tread_depth_32nds", "tire_pressure_psi")).alias("_last"),
-        F.count(F.lit(1)).alias("readings"),
-    ).select(
-        *TIRE,
-        F.col("_last.reading_ts").alias("last_reading_ts"),
-        F.col("_last.telemetry_id").alias("telemetry_id"),
-        F.col("_last.tread_depth_32nds").alias("tread_depth_32nds"),
-        F.col("_last.tire_pressure_psi").alias("tire_pressure_psi"),
-        "readings",
+    values = ("reading_ts", "telemetry_id", "tread_depth_32nds", "tire_pressure_psi")
+    state = _summed(
+        spark,
+        mounted(read_feed(spark, feed_path, max_files_per_trigger)),
+        paths,
+        [*TIRE, *(c for c in values if c != "telemetry_id")],
+        keys={c: F.col(c) for c in TIRE},
+        sums={"last": F.max(F.struct(*values)), "readings": F.count(F.lit(1))},
+        merge={"last": F.max("last"), "readings": F.sum("readings")},
     )
-    return _changelog_run(spark, state, list(TIRE), paths)
+    return state.select(*TIRE, F.col("last.reading_ts").alias("last_reading_ts"), *[F.col(f"last.{c}").alias(c) for c in values[1:]], "readings")
 
 
 def run_daily_usage(
     spark: SparkSession, feed_path: str, paths: StreamPaths, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Running daily usage per customer (readings, miles, mean speed), corrected as late readings arrive.
+    """Daily usage per customer (readings, miles, mean speed), corrected as late readings arrive.
 
-    A late reading updates its own day's row.  The streaming aggregate
-    combines each micro-batch map-side, so the large fleet account's many
+    Each batch is summed up map-side first, so the large fleet account's many
     readings per day do not gather in one task.
     """
-    readings = distinct_deliveries(read_feed(spark, feed_path, max_files_per_trigger)).where(
-        F.col("customer_id").isNotNull()
-    )
-    state = readings.groupBy("customer_id", F.col("reading_ts").cast("date").alias("reading_date")).agg(
-        F.count(F.lit(1)).alias("readings"),
-        F.sum(F.col("miles").cast("long")).alias("miles"),
-        F.avg(F.col("avg_speed_mph").cast("double")).alias("avg_speed_mph"),
+    return _summed(
+        spark,
+        read_feed(spark, feed_path, max_files_per_trigger).where(F.col("customer_id").isNotNull()),
+        paths,
+        ["customer_id", "reading_ts", "miles", "avg_speed_mph"],
+        keys={"customer_id": F.col("customer_id"), "reading_date": F.col("reading_ts").cast("date")},
+        sums={"readings": F.count(F.lit(1)), "miles": F.sum(F.col("miles").cast("long")), "speed": F.sum("avg_speed_mph"), "speeds": F.count("avg_speed_mph")},
+        merge={"readings": F.sum("readings"), "miles": F.sum("miles"), "avg_speed_mph": _mean("speed", "speeds")},
     )
-    return _changelog_run(spark, state, ["customer_id", "reading_date"], paths)

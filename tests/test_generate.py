@@ -117,10 +117,10 @@ def test_service_and_claims(spark):
 
 
 def test_build_demo_dataset(spark, scratch):
-    counts = {r["table_name"]: r["rows"] for r in g.build_demo_dataset(spark, f"{scratch}/demo").collect()}
+    counts = {r["table_name"]: r["rows"] for r in g.build_demo_dataset(spark).collect()}
     assert counts == {
         "calendar": 1097, "customers": 3000, "products": 40, "sales_order_items": 206075, "sales_orders": 60000,
         "service_events": 20000, "stores": 120, "tire_telemetry": 200000, "warranty_claims": 4000,
     }
-    again = {r["table_name"]: r["rows"] for r in g.build_demo_dataset(spark, f"{scratch}/demo").collect()}
+    again = {r["table_name"]: r["rows"] for r in g.build_demo_dataset(spark).collect()}
     assert again == counts

@@ -85,7 +85,7 @@ def test_command_line_answers_the_last_twelve_months(spark, data_root, scratch):
 def test_demo_orders_have_headers_with_totals(spark, data_root):
     base = f"{data_root}/sf0.001"
     lines = jobs.demo_sales_for_catalog(spark, base)
-    headers = jobs.job_store(spark, "demo_sales").read("sales_orders")
+    headers = spark.table("demo_sales.sales_orders")
     assert headers.count() == 20 * Tables(spark, base).customers.count()
     assert headers.where("(status = 'Cancelled') != (total = 0)").isEmpty()
     assert headers.selectExpr("sum(subtotal)").first()[0] == lines.selectExpr("sum(line_total)").first()[0]

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import pytest
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starmart import jobs
 from starmart.plans import views
 from starmart.sources import schemas
-from starmart.sources.store import TableStore
+from starmart.sources.store import replace_table
 from starmart.sources.tables import Tables, conform
 from tests.oracle import compare
 
@@ -27,18 +29,17 @@ def test_extracts_read_under_declared_schema(spark, data_root):
         assert [(f.name, f.dataType) for f in t[name].schema.fields] == [(f.name, f.dataType) for f in schema.fields]
 
 
-def test_store_replaces_appends_and_hides_uncommitted(spark, scratch):
-    store = TableStore(spark, f"{scratch}/store")
-    one = spark.createDataFrame([(1,), (2,)], "x int")
-    store.write("t", one)
-    store.append("t", spark.createDataFrame([(3,)], "x int"))
-    assert sorted(r.x for r in store.read("t").collect()) == [1, 2, 3]
-    # A snapshot folder written without a commit, as a stopped job would leave it, stays invisible.
-    spark.createDataFrame([(99,)], "x int").write.parquet(f"{scratch}/store/t/99999999999999999999-deadbeef")
-    assert sorted(r.x for r in store.read("t").collect()) == [1, 2, 3]
-    store.write("t", spark.createDataFrame([(7,)], "x int"))
-    assert [r.x for r in store.read("t").collect()] == [7]
-    assert store.names() == ["t"]
+def test_a_stored_table_changes_only_when_its_new_rows_are_complete(spark):
+    name = "store_test.numbers"
+    assert replace_table(spark, name, spark.range(3)).count() == 3
+    broken = spark.range(5).select(F.when(F.col("id") < 4, F.col("id")).otherwise(F.raise_error(F.lit("stopped")).cast("long")).alias("id"))
+    with pytest.raises(Exception, match="stopped"):
+        replace_table(spark, name, broken)
+    assert spark.table(name).count() == 3
+    old = spark.table(name)
+    assert sorted(r["id"] for r in replace_table(spark, name, old.selectExpr("id + 10 AS id")).collect()) == [10, 11, 12]
+    assert sorted(r["id"] for r in old.collect()) == [0, 1, 2]  # a reader that began earlier can finish
+    assert replace_table(spark, name, spark.range(2).selectExpr("id", "'x' AS label")).columns == ["id", "label"]
 
 
 def test_published_views_answer_sql(spark, data_root):
@@ -69,15 +70,12 @@ def test_published_views_show_rows_that_land_later(spark, data_root, scratch):
     assert counted() > claims
 
 
-def test_jobs_run_on_stored_core_tables(spark, data_root, scratch):
+def test_jobs_run_on_stored_core_tables(spark, data_root):
     from starmart.plans import star as star_plans
-    from starmart.sources import schemas as declared
 
     source = Tables(spark, f"{data_root}/sf0.001")
-    store = TableStore(spark, f"{scratch}/core")
-    for name in declared.EXTRACTS:
-        store.write(name, source[name])
-    stored = Tables.from_store(store)
+    jobs.load_core_tables(spark, f"{data_root}/sf0.001")
+    stored = Tables.stored(spark)
     a = star_plans.monthly_sales_by_category(star_plans.sales_lines(stored.sales_order_items, stored.sales_orders), stored.products)
     b = star_plans.monthly_sales_by_category(star_plans.sales_lines(source.sales_order_items, source.sales_orders), source.products)
     assert not compare(a.columns, a.collect(), b.columns, b.collect())

@@ -71,15 +71,32 @@ def test_rerun_without_new_data_changes_nothing(spark, data_root, scratch):
     assert len(first) > 0
 
 
-def test_changelog_reads_stay_bounded(spark, scratch):
-    from starmart.streaming.changelog import FOLD_AFTER, ChangelogTable
-
-    schema = spark.range(1).selectExpr("id AS key", "id AS value").schema
-    table = ChangelogTable(spark, scratch, ["key"], schema)
-    for batch in range(FOLD_AFTER + 3):
-        table.write_batch(spark.createDataFrame([(batch % 3, batch)], schema), batch)
-    assert len(table.paths()) == 4
-    assert sorted(map(tuple, table.read().collect())) == [(0, FOLD_AFTER + 1), (1, FOLD_AFTER + 2), (2, FOLD_AFTER)]
+def test_replayed_batches_count_once(spark, scratch):
+    from starmart.streaming.batches import BatchTable
+
+    table = BatchTable(spark, f"{scratch}/table", spark.range(1).schema)
+    assert table.read().count() == 0
+    table.write(spark.range(5), 0)
+    table.write(spark.range(5, 7), 1)
+    table.write(spark.range(5, 8), 1)  # the first attempt at this batch was cut short
+    assert sorted(r["id"] for r in table.read().collect()) == list(range(8))
+    assert table.read(F.col("batch") < 1).count() == 5
+
+
+def test_only_readings_that_arrived_in_the_same_span_are_compared(spark, scratch):
+    from starmart.streaming.batches import BatchTable, unseen
+
+    rows = lambda ids, day: spark.createDataFrame([(i,) for i in ids], "telemetry_id string").withColumn("ingest_ts", F.lit(day).cast("timestamp_ntz"))
+    schema = spark.createDataFrame([], "telemetry_id string, ingest_ts timestamp_ntz, ingest_month date").schema
+    seen = BatchTable(spark, f"{scratch}/seen", schema, partition="ingest_month")
+    for batch, (ids, day) in enumerate([("ab", "2024-01-01 10:00:00"), ("cd", "2024-03-05 10:00:00")]):
+        seen.write(unseen(rows(ids, day), batch, seen), batch)
+    again = unseen(rows("abbe", "2024-01-01 10:00:00"), 2, seen)
+    assert [r["telemetry_id"] for r in again.collect()] == ["e"]
+    plan = again._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [" in plan and "ingest_month" in plan.split("PartitionFilters: [")[1].split("]")[0]
+    # a replay of a batch does not take its own first attempt for an earlier delivery
+    assert unseen(rows("cd", "2024-03-05 10:00:00"), 1, seen).count() == 2
 
 
 def test_registered_job_resumes_on_the_same_feed(spark, data_root):

@@ -18,12 +18,13 @@ from starmart.functions import exprs
 from starmart.operators.order_totals import finalize_order_headers as _finalize_headers
 from starmart.operators.order_totals import order_totals as _order_totals
 from starmart.operators.line_numbers import global_line_numbers as _global_line_numbers
-from starmart.plans import analyses, audit, identity, journeys, metrics, models, reports, star, telemetry, tires, views
+from starmart.plans import analyses, audit, cube, identity, journeys, metrics, models, reports, star, telemetry, tires, usage, views
+from starmart.plans.analysis_tables import store_analysis_tables
 from starmart.plans.calendar import CALENDAR_END, CALENDAR_START, build_calendar
 from starmart.sources import schemas
 from starmart.sources.generate import sales_for_catalog
 from starmart.sources.store import replace_table
-from starmart.sources.tables import Tables, read_extract
+from starmart.sources.tables import Tables
 from starmart.sources.tables import row_counts as _row_counts
 
 SALES_YEAR = 2024
@@ -170,6 +171,12 @@ def answer_metric_requests(
     return metrics.answer_requests(_model(Tables(spark, base_dir)), requests, as_of)
 
 
+def sales_cube(spark: SparkSession, base_dir: str, since: dt.date = dt.date.min) -> DataFrame:
+    """Store the four sales measures for every drill-down by time, product and store; ``since`` limits a refresh to later orders."""
+    t = Tables(spark, base_dir)
+    return cube.refresh_cube(spark, _lines(t), t.products, t.stores, since)
+
+
 # --- analyses --------------------------------------------------------------
 
 
@@ -352,6 +359,12 @@ def clean_telemetry(spark: SparkSession, base_dir: str) -> DataFrame:
     return replace_table(spark, "telemetry.clean_readings", tires.clean_readings(readings))
 
 
+def trailing_usage_by_model(spark: SparkSession, base_dir: str, since: dt.date = dt.date.min) -> DataFrame:
+    """Store every model's tire usage over the 90 days before each day; ``since`` limits a refresh to later readings."""
+    t = Tables(spark, base_dir)
+    return usage.refresh_trailing_usage(spark, t.tire_telemetry, t.products, since)
+
+
 def rotation_interval_by_tire(spark: SparkSession, base_dir: str, as_of: dt.date = TODAY) -> DataFrame:
     """Days and miles between rotations of every mounted tire, overdue ones marked."""
     t = Tables(spark, base_dir)
@@ -424,8 +437,7 @@ def quarantine_orphans(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def conform_customers(spark: SparkSession, base_dir: str) -> DataFrame:
     """The customer extract under its declared schema, the omitted home country filled with its default."""
-    t = Tables(spark, base_dir)
-    return read_extract(spark, t.path("customers"), "customers")
+    return Tables(spark, base_dir).customers
 
 
 def build_calendar_table(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -466,6 +478,11 @@ def load_core_tables(spark: SparkSession, base_dir: str) -> DataFrame:
     return _row_counts(stored)
 
 
+def load_analysis_tables(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Store all tables laid out for analyses in the database ``analysis``, which any job then takes as its folder; report counts."""
+    return _row_counts(store_analysis_tables(Tables(spark, base_dir)))
+
+
 # --- identity and models ---------------------------------------------------
 
 

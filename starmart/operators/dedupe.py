@@ -13,9 +13,26 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+_UNIQUE = "unique"
+
+
+def mark_unique(rows: DataFrame, key: str) -> DataFrame:
+    """``rows`` with a note in the schema that no two share their ``key``.
+
+    The note stays with the column through filters and selections and in stored tables, and
+    the functions below then leave the rows as they are.
+    """
+    return rows.withMetadata(key, {_UNIQUE: True})
+
+
+def is_unique(rows: DataFrame, key: str) -> bool:
+    return bool(rows.schema[key].metadata.get(_UNIQUE))
+
 
 def distinct_headers(sales_orders: DataFrame) -> DataFrame:
     """One row per order header; identical repeated headers count once."""
+    if is_unique(sales_orders, "order_id"):
+        return sales_orders
     return sales_orders.repartition("order_id").dropDuplicates(["order_id", "order_date"])
 
 
@@ -28,4 +45,4 @@ def distinct_readings(tire_telemetry: DataFrame, *columns: str) -> DataFrame:
     """
     if columns:
         tire_telemetry = tire_telemetry.select("telemetry_id", *columns)
-    return tire_telemetry.distinct()
+    return tire_telemetry if is_unique(tire_telemetry, "telemetry_id") else tire_telemetry.distinct()

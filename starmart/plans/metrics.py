@@ -17,7 +17,6 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
-from functools import reduce
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
@@ -161,34 +160,55 @@ MOST_DIMENSIONS = 3
 
 
 def answer_requests(model: SalesModel, requests: Sequence[Mapping[str, Any]], as_of: dt.date) -> DataFrame:
-    """Answer several saved requests at once: ``request, dim_1, dim_2, dim_3, measure, value``.
+    """Answer several saved requests in one pass over the sales lines: ``request, dim_1, dim_2, dim_3, measure, value``.
 
     A request is a mapping with ``request`` (its name), ``measures``, and optionally
     ``by`` (up to three dimensions) and ``months`` or ``days``, the length of
     the period that ends the day before ``as_of``.  Unknown names raise ``KeyError`` before anything runs.
+
+    Every line is listed under each request whose period holds it, with that
+    request's dimensions, and all are grouped together.
     """
     model = replace(model, calendar_start=dt.date.min, calendar_end=dt.date.max)
     today = exprs.date_literal(as_of)
-    answers = []
+    dimensions = {name for request in requests for name in request.get("by", ())}
+    lines = model.lines
+    for source, lookup, key in (("product", model.products, "product_id"), ("store", model.stores, "store_id")):
+        need = sorted({ALIASES.get(n, n) for n in dimensions if model.source_of(n) == source})
+        if need:
+            lines = lines.join(lookup.select(key, *need), key, "left")
+
+    def dim(name: str) -> Column:
+        base = ALIASES.get(name, name)
+        return _date_column(model, base) if model.source_of(name) == "date" else F.col(base)
+
+    listed, wanted = [], []
     for request in requests:
+        name, by, measures = request["request"], list(request.get("by", ())), list(request["measures"])
         unknown = set(request) - {"request", "measures", "by", "months", "days"}
-        by = list(request.get("by", ()))
         if unknown or len(by) > MOST_DIMENSIONS:
-            raise ValueError(f"request {request['request']!r}: unknown settings {sorted(unknown)} or over {MOST_DIMENSIONS} dimensions")
-        since = None
-        if "months" in request:
-            since = F.add_months(today, -request["months"])
-        elif "days" in request:
-            since = F.date_sub(today, request["days"])
-        lines = model.lines if since is None else model.lines.where((F.col("order_date") >= since) & (F.col("order_date") < today))
-        found = metric_query(replace(model, lines=lines), request["measures"], by)
-        values = [F.struct(F.lit(m).alias("measure"), F.col(m).cast("double").alias("value")) for m in request["measures"]]
-        dims = [F.col(name) for name in by] + [F.lit(None)] * (MOST_DIMENSIONS - len(by))
-        answers.append(
-            found.select(
-                F.lit(request["request"]).alias("request"),
-                *[d.cast("string").alias(f"dim_{k}") for k, d in enumerate(dims, 1)],
-                F.inline(F.array(*values)),
-            )
-        )
-    return reduce(DataFrame.unionByName, answers)
+            raise ValueError(f"request {name!r}: unknown settings {sorted(unknown)} or over {MOST_DIMENSIONS} dimensions")
+        if missing := [m for m in measures if m not in MEASURES]:
+            raise KeyError(f"unknown measures {missing}; known: {sorted(MEASURES)}")
+        inside = F.lit(True)
+        if "months" in request or "days" in request:
+            since = F.add_months(today, -request["months"]) if "months" in request else F.date_sub(today, request["days"])
+            inside = (F.col("order_date") >= since) & (F.col("order_date") < today)
+        values = [dim(n).cast("string") for n in by] + [F.lit(None).cast("string")] * (MOST_DIMENSIONS - len(by))
+        listed.append(F.when(inside, F.struct(F.lit(name).alias("request"), *[v.alias(f"dim_{k}") for k, v in enumerate(values, 1)])))
+        wanted.append((name, not by, measures))
+
+    facts = ("order_id", "line_total", "quantity")
+    each = lines.select(*facts, F.explode(F.array_compact(F.array(*listed))).alias("_of")).select("_of.*", *facts)
+    # a request without dimensions has one answer even when no line matches
+    totals = [name for name, total, _ in wanted if total]
+    if totals:
+        one = model.lines.sparkSession.range(1).select(F.explode(F.array(*map(F.lit, totals))).alias("request"))
+        each = each.unionByName(one, allowMissingColumns=True)
+    used = list(dict.fromkeys(m for *_, measures in wanted for m in measures))
+    keys = ["request", *[f"dim_{k}" for k in range(1, MOST_DIMENSIONS + 1)]]
+    found = each.groupBy(*keys).agg(*[MEASURES[m]().cast("double").alias(m) for m in used])
+    asked = F.coalesce(
+        *[F.when(F.col("request") == name, F.array(*[F.struct(F.lit(m).alias("measure"), F.col(m).alias("value")) for m in measures])) for name, _, measures in wanted]
+    )
+    return found.select(*keys, F.inline(asked))

@@ -30,19 +30,31 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
         sc.setCheckpointDir(shared_dir(spark))
 
 
-def replace_table(spark: SparkSession, name: str, rows: DataFrame) -> DataFrame:
+def replace_table(spark: SparkSession, name: str, rows: DataFrame, bucket_by: str | None = None) -> DataFrame:
     """Make ``rows`` the contents of the catalog table ``name`` (``database.table``) and return the table.
 
     The rows are written to a new folder first, and the table is then pointed at
     it.  A stopped run so leaves the old table, a rerun gives the same one, and
     whoever reads the old folder can finish.  Old folders stay until somebody clears them.
     ``rows`` may be computed from the table itself.
+
+    With ``bucket_by``, rows are dealt into as many buckets as there are shuffle partitions, and
+    tables with equal buckets join on that column without a shuffle.
     """
     database, table = name.split(".")
-    home = f"{shared_dir(spark)}/starmart/{database}"
-    folder = f"{home}/{table}/{uuid.uuid4().hex}"
-    rows.write.parquet(folder)
+    home, version = f"{shared_dir(spark)}/starmart/{database}", uuid.uuid4().hex
+    folder = f"{home}/{table}/{version}"
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{home}'")
+    if bucket_by:
+        # Spark writes buckets only through a table, so the folder gets one of its own for the time of writing
+        buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        written = f"`{database}`.`{table}_{version}`"
+        dealt = rows.repartition(buckets, bucket_by).write.bucketBy(buckets, bucket_by).sortBy(bucket_by)
+        dealt.option("path", folder).format("parquet").saveAsTable(written)
+        spark.sql(f"DROP TABLE IF EXISTS `{database}`.`{table}`")
+        spark.sql(f"ALTER TABLE {written} RENAME TO `{database}`.`{table}`")
+        return spark.table(name)
+    rows.write.parquet(folder)
     if spark.catalog.tableExists(name) and spark.table(name).schema == spark.read.parquet(folder).schema:
         spark.sql(f"ALTER TABLE `{database}`.`{table}` SET LOCATION '{folder}'")
     else:  # new, or with other columns than before

@@ -26,7 +26,9 @@ def conform(df: DataFrame, schema: T.StructType, defaults: dict[str, str] | None
     present = set(df.columns)
     cols = []
     for field in schema.fields:
-        if field.name in present:
+        if field.name in present and df.schema[field.name].dataType == field.dataType:
+            cols.append(F.col(field.name))
+        elif field.name in present:
             cols.append(F.col(field.name).cast(field.dataType).alias(field.name))
         else:
             cols.append(F.lit(defaults.get(field.name)).cast(field.dataType).alias(field.name))
@@ -55,21 +57,16 @@ def extract_sql(spark: SparkSession, path: str, name: str) -> str:
 class Tables:
     """The raw extracts of one data set, read lazily from ``{base_dir}/{name}.parquet``.
 
-    ``Tables.stored`` reads the same tables from a database of the catalog instead,
-    for instance ``core``, which ``load_core_tables`` writes.
+    ``base_dir`` may also name a database of the catalog, such as ``analysis``, which
+    ``load_analysis_tables`` writes; every job runs on it as on a folder.
     """
 
-    def __init__(self, spark: SparkSession, base_dir: str, reader=None):
+    def __init__(self, spark: SparkSession, base_dir: str):
         self.spark = spark
         self.base_dir = base_dir.rstrip("/")
-        self._reader = reader
+        self._stored = self.base_dir.isidentifier() and spark.catalog.databaseExists(self.base_dir)
         self._frames: dict[str, DataFrame] = {}
 
-    @classmethod
-    def stored(cls, spark: SparkSession, database: str = "core") -> "Tables":
-        """The tables as last stored in a database of the catalog."""
-        return cls(spark, database, reader=lambda name: spark.table(f"{database}.{name}"))
-
     def path(self, name: str) -> str:
         return f"{self.base_dir}/{name}.parquet"
 
@@ -77,10 +74,10 @@ class Tables:
         if name not in schemas.DECLARED:
             raise KeyError(f"unknown table {name!r}; expected one of {sorted(schemas.DECLARED)}")
         if name not in self._frames:
-            if self._reader is None:
-                frame = read_extract(self.spark, self.path(name), name)
+            if self._stored:
+                frame = conform(self.spark.table(f"{self.base_dir}.{name}"), schemas.DECLARED[name], schemas.DEFAULTS.get(name))
             else:
-                frame = conform(self._reader(name), schemas.DECLARED[name], schemas.DEFAULTS.get(name))
+                frame = read_extract(self.spark, self.path(name), name)
             self._frames[name] = frame
         return self._frames[name]
 

@@ -17,7 +17,7 @@ STATEFUL = {
     "customer_identity_groups",
     "claim_risk_model",
     "wear_clusters",
-    "job_store",
+    "load_analysis_tables",
 }
 JOBS = sorted(
     name

@@ -6,6 +6,7 @@ import datetime as dt
 import math
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from starmart.functions import exprs
@@ -194,8 +195,7 @@ def test_exact_ratio_rounding(spark):
 
 
 def test_metric_query_rejects_unknown_names_and_takes_predicates(spark):
-    import pytest
-
+    
     orders, items, products, stores = _sales(spark)
     model = metrics.SalesModel(star.sales_lines(items, orders), products, stores)
     with pytest.raises(KeyError):
@@ -253,3 +253,15 @@ def test_demand_forecast_beats_the_same_quarter_of_the_year_before(spark, data_r
     off = sum(abs(r["forecast_units"] - units[r["category"], r["month"]]) for r in forecast)
     naive = sum(abs(units[r["category"], r["month"].replace(year=2023)] - units[r["category"], r["month"]]) for r in forecast)
     assert off < naive, (off, naive)
+
+
+def test_demand_forecast_survives_an_unfinished_month(spark, data_root):
+    t = Tables(spark, f"{data_root}/sf0.01")
+    lines = star.sales_lines(t.sales_order_items, t.sales_orders)
+    quarter = lambda until: {(r["category"], r["month"].month): r["forecast_units"] for r in models.demand_forecast(lines.where(f"order_date <= '{until}'"), t.products, 3).collect()}
+    finished, begun = quarter("2024-09-30"), quarter("2024-10-03")
+    categories = {category for category, _ in finished}
+    assert set(finished) == {(c, m) for c in categories for m in (10, 11, 12)}
+    assert set(begun) == {(c, m) for c in categories for m in (11, 12, 1)}
+    # three days of October do not change what the finished months say
+    assert all(begun[c, m] == pytest.approx(finished[c, m]) for c in categories for m in (11, 12))

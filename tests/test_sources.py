@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starmart import jobs
-from starmart.plans import views
+from starmart.operators.dedupe import distinct_readings
+from starmart.plans import analysis_tables, star, views
 from starmart.sources import schemas
 from starmart.sources.store import replace_table
 from starmart.sources.tables import Tables, conform
@@ -70,17 +71,40 @@ def test_published_views_show_rows_that_land_later(spark, data_root, scratch):
     assert counted() > claims
 
 
-def test_jobs_run_on_stored_core_tables(spark, data_root):
-    from starmart.plans import star as star_plans
+@pytest.fixture(scope="module")
+def analysis(spark, data_root):
+    """The odd data set laid out for analyses."""
+    counts = {r["table_name"]: r["rows"] for r in jobs.load_analysis_tables(spark, f"{data_root}/odd").collect()}
+    raw = Tables(spark, f"{data_root}/odd")
+    assert counts["tire_telemetry"] == raw.tire_telemetry.select("telemetry_id").distinct().count() < raw.tire_telemetry.count()
+    return "analysis"
 
-    source = Tables(spark, f"{data_root}/sf0.001")
-    jobs.load_core_tables(spark, f"{data_root}/sf0.001")
-    stored = Tables.stored(spark)
-    a = star_plans.monthly_sales_by_category(star_plans.sales_lines(stored.sales_order_items, stored.sales_orders), stored.products)
-    b = star_plans.monthly_sales_by_category(star_plans.sales_lines(source.sales_order_items, source.sales_orders), source.products)
+
+@pytest.mark.parametrize("job", ["fact_sales", "fact_telemetry", "claim_rate_by_model", "abnormal_wear", "metrics_by_region_state", "tire_life_report"])
+def test_jobs_give_the_same_on_analysis_tables(spark, data_root, analysis, job):
+    a, b = getattr(jobs, job)(spark, analysis), getattr(jobs, job)(spark, f"{data_root}/odd")
     assert not compare(a.columns, a.collect(), b.columns, b.collect())
 
 
+def test_analysis_tables_need_no_shuffle_of_facts(spark, analysis):
+    plan = lambda df: df._jdf.queryExecution().executedPlan().toString()
+    t = Tables(spark, analysis)
+    joined = plan(star.sales_lines(t.sales_order_items.hint("merge"), t.sales_orders))
+    assert "SortMergeJoin" in joined and "Exchange" not in joined
+    assert "Exchange" not in plan(jobs.fact_telemetry(spark, analysis))
+
+
+def test_new_readings_are_added_once(spark, data_root, analysis):
+    raw = Tables(spark, f"{data_root}/odd").tire_telemetry
+    middle = raw.agg(F.expr("percentile(unix_micros(CAST(ingest_ts AS TIMESTAMP)), 0.5)")).first()[0]
+    early = F.expr(f"unix_micros(CAST(ingest_ts AS TIMESTAMP)) < {middle}")
+    replace_table(spark, analysis_tables.READINGS, distinct_readings(raw.where(early)))
+    late = raw.where(~early).unionByName(raw.where(early).limit(50))
+    for _ in range(2):
+        stored = analysis_tables.add_readings(spark, late)
+        assert stored.count() == stored.select("telemetry_id").distinct().count() == raw.select("telemetry_id").distinct().count()
+
+
 def test_command_line_runs_a_job(spark, data_root, scratch):
     from starmart.__main__ import available, main
 

@@ -5,7 +5,9 @@ range.  Its size follows the text's, so the share of one fingerprint found in
 another estimates how much of one text the other contains, even when one is a
 paragraph and the other a book.  The fingerprint of two texts together is the
 union of theirs.  A text too short to have a hash below the fraction keeps its
-smallest one.
+smallest one, which says when it equals another text but not what contains it;
+texts of under about 40 words may be that short.  Where the texts themselves are at hand, as in
+``fingerprint_columns``, such pairs are compared by all their shingles.
 """
 
 from __future__ import annotations
@@ -61,6 +63,19 @@ def likeness(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray],
     return np.where(smaller > 0, shared / np.maximum(smaller, 1), np.maximum(*sizes) == 0).astype(float)
 
 
+def compare(
+    texts: tuple[pa.Array, pa.Array], sketches: tuple[tuple[np.ndarray, np.ndarray], ...], shingle: int = SHINGLE, fraction: float = FRACTION
+) -> np.ndarray:
+    """``likeness`` of each pair of texts by their sketches, or by all shingles where one has no hash below the fraction."""
+    found = likeness(*sketches, len(texts[0]))
+    limit = np.uint64(fraction * (1 << 8 * _BYTES))
+    short = np.unique(np.concatenate([text[hashes >= limit] for text, hashes in sketches]))
+    if len(short):
+        whole = [sketch(side.take(pa.array(short)), shingle, 1.0) for side in texts]
+        found[short] = likeness(*whole, len(short))
+    return found
+
+
 def as_text(found: tuple[np.ndarray, np.ndarray], count: int) -> pa.Array:
     """Each sketch as a string of its hashes, ten hex digits each."""
     cells = found[1].astype(">u8").view(np.uint8).reshape(-1, 8)[:, 8 - _BYTES :].tobytes().hex()
@@ -95,7 +110,7 @@ def fingerprint_columns(
             n = piece.num_rows
             found = {c: sketch(piece.column(c), shingle, fraction) for c in columns}
             made = [piece.column(c) for c in keep] + [as_text(found[c], n) for c in fingerprints.values()]
-            made += [pa.array(likeness(found[a], found[b], n)) for a, b in near.values()]
+            made += [pa.array(compare((piece.column(a), piece.column(b)), (found[a], found[b]), shingle, fraction)) for a, b in near.values()]
             yield pa.RecordBatch.from_arrays(made, schema.names)
 
     return map_texts(df.select(*dict.fromkeys([*keep, *columns])), read, schema)

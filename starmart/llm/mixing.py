@@ -142,12 +142,15 @@ def repeat_documents(docs: DataFrame, mix: DataFrame) -> DataFrame:
 
     ``mix`` comes from ``mix_sources``.  A row without an id cannot be matched to its draws and stays once.
     """
-    copies = mix.where("doc_id IS NOT NULL").groupBy("doc_id").agg(F.max(F.size("draws")).alias("_copies")).checkpoint()
+    times = "_times"
+    while times in docs.columns:
+        times += "_"
+    copies = mix.where("doc_id IS NOT NULL").groupBy("doc_id").agg(F.max(F.size("draws")).alias(times)).checkpoint()
     if copies.count() <= BROADCAST_ROWS:
         copies = F.broadcast(copies)
-    times = F.when(F.col("doc_id").isNull(), 1).otherwise(F.coalesce("_copies", F.lit(0)))
-    joined = docs.join(copies, "doc_id", "left").withColumn("_copy", F.explode(F.array_repeat(F.lit(1), times)))
-    return joined.select(docs.columns)
+    taken = F.when(F.col("doc_id").isNull(), 1).otherwise(F.coalesce(times, F.lit(0)))
+    repeated = docs.join(copies, "doc_id", "left").withColumn(times, F.explode(F.array_repeat(F.lit(1), taken)))
+    return repeated.select(docs.columns)
 
 
 def write_shards(docs: DataFrame, mix: DataFrame, path: str) -> None:

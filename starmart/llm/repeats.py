@@ -28,7 +28,9 @@ from starmart.sources.store import ensure_checkpoint_dir
 
 LEAST_WORDS = 25
 UNIT_WORDS = 6
-_SENTENCE = re.compile(r"[^\n.!?]*(?:[.!?]+|\n|$)")
+_SENTENCE = re.compile(r"[^\n.!?。！？]*(?:[.!?。！？]+|\n|$)")
+#: Letters of scripts written without spaces: Thai, Lao, Burmese, Khmer, Japanese and Chinese
+_UNSPACED = re.compile("[\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3040-\u30FF\u3400-\u9FFF]")
 
 
 def units(text: str) -> list[tuple[int, int, int, int]]:
@@ -37,9 +39,11 @@ def units(text: str) -> list[tuple[int, int, int, int]]:
     A unit ends with the first sentence or line that brings it to ``UNIT_WORDS`` words, so
     "No." or a shouted word is no unit of its own, and two texts that share a
     passage cut it alike after its first long sentence.  Letter case, white space and closing marks
-    make no difference to the digest.
+    make no difference to the digest.  In scripts written without spaces, two letters count as a word.
     """
     found = []
+    unspaced = not text.isascii() and bool(_UNSPACED.search(text))
+    size = 0
     words: list[str] = []
     start = None
     for match in _SENTENCE.finditer(text):
@@ -47,10 +51,11 @@ def units(text: str) -> list[tuple[int, int, int, int]]:
         if own:
             start = match.start() if start is None else start
             words += own
-        if words and (len(words) >= UNIT_WORDS or match.end() == len(text)):
-            normal = " ".join(words).lower().rstrip(".!? ").encode("utf-8", "surrogatepass")
-            found.append((xxhash.xxh3_64_intdigest(normal), start, match.end(), len(words)))
-            words, start = [], None
+            size += max(len(own), len(_UNSPACED.findall(match.group())) // 2 if unspaced else 0)
+        if words and (size >= UNIT_WORDS or match.end() == len(text)):
+            normal = " ".join(words).lower().rstrip(".!?。！？ ").encode("utf-8", "surrogatepass")
+            found.append((xxhash.xxh3_64_intdigest(normal), start, match.end(), size))
+            words, start, size = [], None, 0
     return found
 
 
@@ -116,7 +121,10 @@ def repeated_passages(docs: DataFrame, least_words: int = LEAST_WORDS, doc_id: s
 
 
 def remove_passages(docs: DataFrame, passages: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """``docs`` with the passages cut out of ``text``, and ``kept_spans``: where each kept part stood in the original."""
+    """``docs`` with the passages cut out of ``text``, and ``kept_spans``: where each kept part stood in the original.
+
+    A column of that name in ``docs`` is replaced.
+    """
     spans = passages.groupBy(doc_id).agg(F.array_sort(F.collect_set(F.struct("start", "stop"))).alias("_cut"))
     cut = F.coalesce("_cut", F.array().cast("array<struct<start:int,stop:int>>"))
     begins = F.concat(F.array(F.lit(0)), F.transform(cut, lambda c: c["stop"]))
@@ -127,4 +135,4 @@ def remove_passages(docs: DataFrame, passages: DataFrame, doc_id: str = "doc_id"
     )
     joined = docs.join(spans, doc_id, "left").withColumn("kept_spans", kept)
     parts = F.transform("kept_spans", lambda s: F.substring(F.col(text), s["start"] + 1, s["stop"] - s["start"]))
-    return joined.withColumn(text, F.when(F.col(text).isNotNull(), F.array_join(parts, ""))).select(*docs.columns, "kept_spans")
+    return joined.withColumn(text, F.when(F.col(text).isNotNull(), F.array_join(parts, ""))).select(*[c for c in docs.columns if c != "kept_spans"], "kept_spans")

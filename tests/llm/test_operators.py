@@ -100,6 +100,16 @@ def test_fingerprints_estimate_containment(spark, odd):
     assert got[2]["near"] > 0.95 and got[3]["near"] < 0.05 and got[4]["near"] == 1 and got[5]["near"] == 0
 
 
+def test_short_copies_are_found_in_long_texts(spark):
+    rows = []
+    for k in range(100):
+        words = prose(800 + k, 3000).split()
+        rows.append((k, " ".join(words), " ".join(words[k * 9 : k * 9 + 10])))
+    df = spark.createDataFrame(rows, "id long, a string, b string")
+    found = fingerprints.fingerprint_columns(df, ["id"], {"f": "b"}, {"near": ("a", "b")}).collect()
+    assert {r["near"] for r in found} == {1.0}
+
+
 def test_shards_are_contiguous_and_balanced(spark, empty):
     rng = random.Random(4)
     sizes = [rng.choice([1, 5, 80, 400]) for _ in range(3000)]
@@ -137,7 +147,8 @@ def test_mix_comes_near_its_targets(spark, odd, empty):
     assert sorted(map(str, mix.collect())) == sorted(map(str, mixing.mix_sources(docs, shards=4, block_words=500).collect()))
     sized = odd.withColumn("size", F.length("text"))
     assert mixing.mix_sources(sized).count() == odd.count()
-    assert mixing.repeat_documents(odd, mixing.mix_sources(sized)).columns == odd.columns
+    clashing = odd.withColumn("_times", F.lit(1))
+    assert mixing.repeat_documents(clashing, mixing.mix_sources(sized)).columns == clashing.columns
     assert mixing.mix_sources(empty).count() == 0
 
 
@@ -264,6 +275,16 @@ def test_repeated_passages_are_cut_with_offsets_kept(spark, odd, empty):
     assert repeats.repeated_passages(empty).count() == 0
 
 
+def test_texts_without_spaces_repeat_too(spark):
+    rng = random.Random(6)
+    chinese = "".join(rng.choice("山水火木金土日月人口手足") + "。" * (k % 17 == 16) for k in range(400))
+    docs = spark.createDataFrame([(1, chinese, "x"), (2, chinese, "x"), (3, chinese[::-1], "x")], "doc_id long, text string, kept_spans string")
+    found = repeats.repeated_passages(docs)
+    assert [(r["doc_id"], r["start"], r["stop"]) for r in found.collect()] == [(2, 0, len(chinese))]
+    left = repeats.remove_passages(docs, found)
+    assert left.columns == docs.columns and left.where("doc_id = 2").first()["text"] == ""
+
+
 def test_models_on_held_out_documents(spark, data_root):
     docs = spark.read.parquet(f"{data_root}/sf0.1/documents.parquet")
     labels = spark.read.parquet(f"{data_root}/sf0.1/labels.parquet")

@@ -18,7 +18,7 @@ from starmart.functions import exprs
 from starmart.operators.order_totals import finalize_order_headers as _finalize_headers
 from starmart.operators.order_totals import order_totals as _order_totals
 from starmart.operators.line_numbers import global_line_numbers as _global_line_numbers
-from starmart.plans import analyses, audit, cube, identity, journeys, metrics, models, reports, star, telemetry, tires, usage, views
+from starmart.plans import analyses, audit, claims, cube, identity, journeys, metrics, models, reports, star, telemetry, tires, usage, views
 from starmart.plans.analysis_tables import store_analysis_tables
 from starmart.plans.calendar import CALENDAR_END, CALENDAR_START, build_calendar
 from starmart.sources import schemas
@@ -383,6 +383,27 @@ def tire_survival_by_model(spark: SparkSession, base_dir: str, as_of: dt.date =
     return tires.tire_survival(t.tire_mounts, t.products, as_of)
 
 
+def replacement_demand_by_store(spark: SparkSession, base_dir: str, as_of: dt.date = TODAY) -> DataFrame:
+    """Tires in service and how many each store can expect to replace in the next 30, 60 and 90 days, per category."""
+    t = Tables(spark, base_dir)
+    return tires.replacement_demand(t.tire_mounts, t.products, t.service_events, as_of)
+
+
+# --- warranty claims ---------------------------------------------------------
+
+
+def warranty_claim_review(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Paid claims without a fitted tire, above list price, denied, or soon after another one."""
+    t = Tables(spark, base_dir)
+    return claims.review_claims(t.warranty_claims, t.tire_mounts, t.products)
+
+
+def claim_training_table(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What was known about each customer's tires at every quarter's start, and whether a warranty claim followed."""
+    t = Tables(spark, base_dir)
+    return claims.training_table(t.tire_telemetry, t.service_events, t.warranty_claims)
+
+
 # --- customers over time ---------------------------------------------------
 
 

@@ -65,14 +65,27 @@ def orphan_audit(
     tables: dict[str, DataFrame],
     relationships: tuple[schemas.Relationship, ...] = schemas.RELATIONSHIPS,
 ) -> DataFrame:
-    """Count of dangling references per documented relationship, child rows counted as stored."""
-    parts = [
-        orphan_values(tables, r).agg(F.coalesce(F.sum("_rows"), F.lit(0)).cast("long").alias("orphans")).select(
-            F.lit(r.name).alias("relationship"), "orphans"
-        )
-        for r in relationships
-    ]
-    return _union(parts)
+    """Count of dangling references per documented relationship, child rows counted as stored.
+
+    Each child table is read once: its references are listed below each other and counted per
+    value.  One anti-join then compares them with the keys of all parents.
+    """
+
+    def listed(name: str, columns: list[tuple[int, str]]) -> DataFrame:
+        values = [F.struct(F.lit(k).alias("_number"), F.col(c).cast("string").alias("_value")) for k, c in columns]
+        return tables[name].select(F.inline(F.array(*values))).where(F.col("_value").isNotNull())
+
+    children: dict[str, list[tuple[int, str]]] = {}
+    parents: dict[str, list[tuple[int, str]]] = {}
+    for number, r in enumerate(relationships):
+        children.setdefault(r.child, []).append((number, r.column))
+        parents.setdefault(r.parent, []).append((number, r.parent_key))
+    used = _union([listed(name, c).groupBy("_number", "_value").agg(F.count(F.lit(1)).alias("_rows")) for name, c in children.items()])
+    keys = _union([listed(name, c) for name, c in parents.items()])
+    missing = used.join(keys, ["_number", "_value"], "left_anti").groupBy("_number").agg(F.sum("_rows").alias("orphans"))
+    names = F.array(*[F.lit(r.name) for r in relationships])
+    every = used.sparkSession.range(len(relationships)).select(F.col("id").cast("int").alias("_number"), F.get(names, F.col("id").cast("int")).alias("relationship"))
+    return every.join(missing, "_number", "left").select("relationship", F.coalesce("orphans", F.lit(0)).alias("orphans"))
 
 
 def quarantine_orphans(

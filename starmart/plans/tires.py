@@ -209,3 +209,64 @@ def tire_survival(tire_mounts: DataFrame, products: DataFrame, as_of: dt.date) -
         .withColumn("survival", F.product(1 - F.col("removed") / F.col("at_risk")).over(by_group.orderBy("age_days")))
         .select(*group, "age_days", "at_risk", "removed", "survival")
     )
+
+
+def replacement_demand(
+    tire_mounts: DataFrame, products: DataFrame, service_events: DataFrame, as_of: dt.date, ahead: tuple[int, ...] = (30, 60, 90)
+) -> DataFrame:
+    """Tires in service and how many of them each store can expect to replace within so many days, per category.
+
+    A tire's chance comes from its category's Kaplan-Meier survival at its present and its future age.
+    A customer's tires are divided among the stores by the customer's service visits; without any the store is NULL.
+    """
+    today = exprs.date_literal(as_of)
+    is_removed = F.coalesce(F.col("removed_on") <= today, F.lit(False))
+    ages = (
+        tire_mounts.select(
+            "customer_id",
+            "product_id",
+            F.date_diff(F.when(is_removed, F.col("removed_on")).otherwise(today), "mounted_on").alias("age"),
+            is_removed.cast("long").alias("removed"),
+        )
+        .where("age >= 0")
+        .join(products.select("product_id", "category"), "product_id", "left")
+        .groupBy("customer_id", "category", "age")
+        .agg(F.sum("removed").alias("removed"), F.sum(1 - F.col("removed")).alias("in_service"))
+    )
+    by_age = ages.groupBy("category", "age").agg(F.sum("removed").alias("removed"), F.sum("in_service").alias("in_service"))
+    # the ages that are asked for join the ages of removals, and survival runs over both
+    asked = by_age.where("in_service > 0").select("category", F.explode(F.array(*[F.col("age") + d for d in (0, *ahead)])).alias("age"))
+    category = Window.partitionBy("category")
+    survival = (
+        by_age.unionByName(asked.distinct(), allowMissingColumns=True)
+        .groupBy("category", "age")
+        .agg(F.coalesce(F.sum("removed"), F.lit(0)).alias("removed"), F.coalesce(F.sum(F.col("removed") + F.col("in_service")), F.lit(0)).alias("tires"))
+        .withColumn("at_risk", F.sum("tires").over(category.orderBy(F.desc("age"))))
+        .withColumn("kept", F.when(F.col("removed") > 0, 1 - F.col("removed") / F.col("at_risk")).otherwise(1.0))
+        .select(F.col("category").alias("_category"), F.col("age").alias("_age"), F.product("kept").over(category.orderBy("age")).alias("survival"))
+    )
+    lookup = lambda age, name: survival.select("_category", (F.col("_age") - age).alias("_age"), F.col("survival").alias(name))
+    same = F.col("category").eqNullSafe(F.col("_category")) & (F.col("age") == F.col("_age"))
+    chances = by_age.where("in_service > 0").select("category", "age").join(lookup(0, "now"), same).drop("_category", "_age")
+    for d in ahead:
+        chances = chances.join(lookup(d, f"in_{d}"), same).drop("_category", "_age")
+    chances = chances.select(
+        F.col("category").alias("_category"),
+        F.col("age").alias("_age"),
+        F.array(*[F.struct(F.lit(d).alias("days_ahead"), (1 - F.col(f"in_{d}") / F.col("now")).alias("chance")) for d in ahead]).alias("chances"),
+    )
+    demand = (
+        ages.where("in_service > 0")
+        .join(chances, same)
+        .select("customer_id", "category", "in_service", F.inline("chances"))
+        .groupBy("customer_id", "category", "days_ahead")
+        .agg(F.sum("in_service").alias("tires"), F.sum(F.col("in_service") * F.col("chance")).alias("expected"))
+    )
+    visits = service_events.where("store_id IS NOT NULL AND customer_id IS NOT NULL").groupBy("customer_id", "store_id").count()
+    shares = visits.select("customer_id", "store_id", (F.col("count") / F.sum("count").over(Window.partitionBy("customer_id"))).alias("share"))
+    share = F.coalesce("share", F.lit(1.0))
+    return (
+        demand.join(shares, "customer_id", "left")
+        .groupBy("store_id", "category", "days_ahead")
+        .agg(F.sum(F.col("tires") * share).alias("tires_in_service"), F.sum(F.col("expected") * share).alias("expected_tires"))
+    )

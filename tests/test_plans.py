@@ -60,3 +60,14 @@ def test_scans_read_only_needed_columns(spark, data_root):
     plan = _plan(jobs.metrics_by_category(spark, f"{data_root}/sf0.001"))
     header_scan = re.search(r"FileScan parquet \[([^\]]*)\][^\n]*sales_orders\.parquet", plan).group(1)
     assert "payment_method" not in header_scan and "customer_id" not in header_scan
+
+
+def test_orphan_audit_reads_each_table_once_a_side(spark, data_root):
+    plan = _plan(jobs.orphan_audit(spark, f"{data_root}/sf0.001"))
+    # five tables with references and four that are referred to
+    assert plan.count("FileScan parquet") == 9
+
+
+def test_saved_requests_read_the_sales_lines_once(spark, data_root):
+    plan = _plan(jobs.answer_metric_requests(spark, f"{data_root}/sf0.001"))
+    assert plan.count("sales_order_items.parquet") == 1

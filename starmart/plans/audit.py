@@ -67,8 +67,8 @@ def orphan_audit(
 ) -> DataFrame:
     """Count of dangling references per documented relationship, child rows counted as stored.
 
-    Each child table is read once: its references are listed below each other and counted per
-    value.  One anti-join then compares them with the keys of all parents.
+    Each table is read once as a child and once as a parent.  References and keys are listed
+    below each other and grouped by value; a value without a key is dangling.
     """
 
     def listed(name: str, columns: list[tuple[int, str]]) -> DataFrame:
@@ -80,9 +80,10 @@ def orphan_audit(
     for number, r in enumerate(relationships):
         children.setdefault(r.child, []).append((number, r.column))
         parents.setdefault(r.parent, []).append((number, r.parent_key))
-    used = _union([listed(name, c).groupBy("_number", "_value").agg(F.count(F.lit(1)).alias("_rows")) for name, c in children.items()])
-    keys = _union([listed(name, c) for name, c in parents.items()])
-    missing = used.join(keys, ["_number", "_value"], "left_anti").groupBy("_number").agg(F.sum("_rows").alias("orphans"))
+    used = _union([listed(name, c).withColumn("_rows", F.lit(1)) for name, c in children.items()])
+    keys = _union([listed(name, c).withColumn("_rows", F.lit(0)) for name, c in parents.items()])
+    values = used.unionByName(keys).groupBy("_number", "_value").agg(F.sum("_rows").alias("_rows"), F.min("_rows").alias("_least"))
+    missing = values.where("_least > 0").groupBy("_number").agg(F.sum("_rows").alias("orphans"))
     names = F.array(*[F.lit(r.name) for r in relationships])
     every = used.sparkSession.range(len(relationships)).select(F.col("id").cast("int").alias("_number"), F.get(names, F.col("id").cast("int")).alias("relationship"))
     return every.join(missing, "_number", "left").select("relationship", F.coalesce("orphans", F.lit(0)).alias("orphans"))

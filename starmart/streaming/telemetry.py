@@ -16,6 +16,7 @@ query with a processing-time trigger instead.
 
 from __future__ import annotations
 
+import time
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from decimal import Decimal
@@ -105,7 +106,17 @@ def _summed(
     return parts.read().groupBy(*keys).agg(*[c.alias(name) for name, c in merge.items()])
 
 
-HOURLY_COLUMNS = ("product_id", "window_start", "window_end", "readings", "avg_pressure", "avg_tread", "min_tread")
+_HOURLY = (
+    T.StructType()
+    .add("product_id", T.StringType())
+    .add("window_start", T.TimestampNTZType())
+    .add("window_end", T.TimestampNTZType())
+    .add("readings", T.LongType())
+    .add("avg_pressure", T.DoubleType())
+    .add("avg_tread", T.DoubleType())
+    .add("min_tread", schemas.TIRE_TELEMETRY["tread_depth_32nds"].dataType)
+)
+HOURLY_COLUMNS = tuple(_HOURLY.fieldNames())
 
 
 def run_hourly_product(
@@ -121,6 +132,11 @@ def run_hourly_product(
     was taken.  That depends on the reading alone, not on what was processed
     before it: an on-time reading whose file lands after newer ones corrects its
     hour.  Late readings are stored by a second query on the same feed and read with ``late_readings``.
+
+    Returned are all hours as they stand.  For consumers that take an hour only once, ``closed_hours``
+    has those that can no longer change: an hour closes when a reading has arrived more than
+    ``late_after_hours`` after its end, as whatever arrives later is late.  That holds while files land in the
+    order of arrival; what lands after its hour closed is in the returned table only.
     """
     late = is_late(late_after_hours)
     aside = _stored_readings(spark, paths.output("late_readings"), READING_COLUMNS)
@@ -148,7 +164,20 @@ def run_hourly_product(
             "min_tread": F.min("min_tread"),
         },
     )
-    return hours.withColumn("window_end", F.timestamp_add("HOUR", F.lit(1), F.col("window_start"))).select(*HOURLY_COLUMNS)
+    hours = hours.withColumn("window_end", F.timestamp_add("HOUR", F.lit(1), F.col("window_start"))).select(*HOURLY_COLUMNS)
+    clock = _stored_readings(spark, paths.output("seen"), ["ingest_ts"]).read().agg(F.max("ingest_ts")).first()[0]
+    if clock is not None:
+        closed = F.timestamp_add("HOUR", F.lit(late_after_hours), F.col("window_end")) < exprs.ntz_literal(clock)
+        published = BatchTable(spark, paths.output("closed_hours"), _HOURLY)
+        before = published.read().select(F.col("product_id").alias("_product_id"), F.col("window_start").alias("_start"))
+        known = F.col("product_id").eqNullSafe(F.col("_product_id")) & (F.col("window_start") == F.col("_start"))
+        published.write(hours.where(closed).join(before, known, "left_anti"), time.time_ns())
+    return hours
+
+
+def closed_hours(spark: SparkSession, paths: StreamPaths) -> DataFrame:
+    """The hours that ``run_hourly_product`` has published, each once."""
+    return BatchTable(spark, paths.output("closed_hours"), _HOURLY).read()
 
 
 def late_readings(spark: SparkSession, paths: StreamPaths) -> DataFrame:

@@ -62,6 +62,19 @@ def test_restart_gives_same_final_table(spark, data_root, scratch, name, newest_
     assert not problems, "\n".join(problems)
 
 
+def test_each_hour_is_published_once_and_never_changes(spark, data_root, scratch):
+    feed_dir, paths = f"{scratch}/feed", StreamPaths(f"{scratch}/job")
+    counts = []
+    for part in range(2):
+        _land_feed(spark, f"{data_root}/sf0.001/tire_telemetry.parquet", feed_dir, range(2 * part, 2 * part + 2))
+        hours = streams.run_hourly_product(spark, f"{feed_dir}/*", paths)
+        counts.append(streams.closed_hours(spark, paths).count())
+    published = streams.closed_hours(spark, paths)
+    assert 0 < counts[0] < counts[1] < hours.count()
+    assert published.select("product_id", "window_start").distinct().count() == counts[1]
+    assert published.exceptAll(hours).isEmpty()
+
+
 def test_rerun_without_new_data_changes_nothing(spark, data_root, scratch):
     source = f"{data_root}/sf0.001/tire_telemetry.parquet"
     paths = StreamPaths(f"{scratch}/job")

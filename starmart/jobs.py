@@ -18,7 +18,7 @@ from starmart.functions import exprs
 from starmart.operators.order_totals import finalize_order_headers as _finalize_headers
 from starmart.operators.order_totals import order_totals as _order_totals
 from starmart.operators.line_numbers import global_line_numbers as _global_line_numbers
-from starmart.plans import analyses, audit, claims, cube, identity, journeys, metrics, models, reports, star, telemetry, tires, usage, views
+from starmart.plans import analyses, audit, claims, cube, identity, journeys, metrics, models, reports, star, telemetry, tires, usage, views, wear
 from starmart.plans.analysis_tables import store_analysis_tables
 from starmart.plans.calendar import CALENDAR_END, CALENDAR_START, build_calendar
 from starmart.sources import schemas
@@ -389,6 +389,12 @@ def replacement_demand_by_store(spark: SparkSession, base_dir: str, as_of: dt.da
     return tires.replacement_demand(t.tire_mounts, t.products, t.service_events, as_of)
 
 
+def abnormal_wear_spells(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Since when and for how long tire models wear abnormally fast, by a check at every month's start."""
+    t = Tables(spark, base_dir)
+    return wear.abnormal_wear_spells(t.tire_telemetry, t.tire_mounts, t.products)
+
+
 # --- warranty claims ---------------------------------------------------------
 
 

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import pytest
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from starmart import jobs
 from starmart.operators.dedupe import distinct_readings

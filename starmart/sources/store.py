@@ -39,7 +39,9 @@ def replace_table(spark: SparkSession, name: str, rows: DataFrame, bucket_by: st
     ``rows`` may be computed from the table itself.
 
     With ``bucket_by``, rows are dealt into as many buckets as there are shuffle partitions, and
-    tables with equal buckets join on that column without a shuffle.
+    tables with equal buckets join on that column without a shuffle.  Such a table is switched by
+    dropping the old one and renaming the new; a run stopped in between leaves only the new one,
+    with a version after its name, and a rerun mends that.
     """
     database, table = name.split(".")
     home, version = f"{shared_dir(spark)}/starmart/{database}", uuid.uuid4().hex

@@ -11,6 +11,8 @@ under the cluster's shared folder (``spark.checkpoint.dir``).
 from __future__ import annotations
 
 import datetime as dt
+import os
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -21,7 +23,7 @@ from starmart.operators.line_numbers import global_line_numbers as _global_line_
 from starmart.plans import analyses, audit, claims, cube, identity, journeys, metrics, models, reports, star, telemetry, tires, usage, views, wear
 from starmart.plans.analysis_tables import store_analysis_tables
 from starmart.plans.calendar import CALENDAR_END, CALENDAR_START, build_calendar
-from starmart.sources import schemas
+from starmart.sources import generate, schemas, share
 from starmart.sources.generate import sales_for_catalog
 from starmart.sources.store import replace_table
 from starmart.sources.tables import Tables
@@ -395,6 +397,12 @@ def abnormal_wear_spells(spark: SparkSession, base_dir: str) -> DataFrame:
     return wear.abnormal_wear_spells(t.tire_telemetry, t.tire_mounts, t.products)
 
 
+def service_effect_on_wear(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Tread wear of the same tires in the 90 days before and after each kind of service visit."""
+    t = Tables(spark, base_dir)
+    return wear.service_effect(t.service_events, t.tire_telemetry, t.tire_mounts)
+
+
 # --- warranty claims ---------------------------------------------------------
 
 
@@ -492,6 +500,40 @@ def demo_sales_for_catalog(spark: SparkSession, base_dir: str) -> DataFrame:
     return stored
 
 
+def gen_telemetry(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Three years of demonstration tire readings for the given customers and catalog."""
+    t = Tables(spark, base_dir)
+    return generate.gen_telemetry(t.customers, t.products)
+
+
+def gen_service_events(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Three years of demonstration service visits for the given customers, catalog and stores."""
+    t = Tables(spark, base_dir)
+    return generate.gen_service_events(t.customers, t.products, t.stores)
+
+
+def gen_warranty_claims(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Three years of demonstration warranty claims for the given customers and catalog."""
+    t = Tables(spark, base_dir)
+    return generate.gen_warranty_claims(t.customers, t.products)
+
+
+def build_demo_dataset(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Store a complete demonstration data set around the given customers, stores and catalog; report row counts."""
+    t = Tables(spark, base_dir)
+    return generate.build_demo_dataset(t.customers, t.stores, t.products)
+
+
+def shareable_demo_copy(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Store a copy of the customers' tables that names nobody; return its customers.
+
+    The secret behind the customer keys is read from the environment variable ``STARMART_COPY_SECRET``.
+    Without one, each run makes up its own, and its keys fit no other copy.
+    """
+    secret = os.environ.get("STARMART_COPY_SECRET", "").encode() or secrets.token_bytes(32)
+    return share.store_shareable_copy(Tables(spark, base_dir), secret)
+
+
 def global_line_numbers(spark: SparkSession, base_dir: str) -> DataFrame:
     """Number every order line 1..N by order id, then line id (code-point order); NULL order ids first."""
     return _global_line_numbers(Tables(spark, base_dir).sales_order_items)

@@ -1,8 +1,8 @@
 """Deterministic demonstration data for the nine retail tables.
 
-Every generator is a distributed job over ``spark.range``: row ``n``
-(counting from 1) is a pure function of ``n`` and the parameters, so the data
-is the same at any parallelism and any scale of ``rows``.  Cyclic attributes
+Customers, stores and products can be generated or given; all else grows with the
+customers.  Row ``n`` (counting from 1) is a pure function of ``n`` and the parameters, so
+the data is the same at any parallelism.  Cyclic attributes
 pick the entry at ``n mod len(list)``; ids are a prefix and ``n`` zero-padded
 to at least the given width, never truncated.  Dates hang off an explicit
 ``as_of`` date: facts fall in the three years before it.
@@ -191,19 +191,26 @@ def gen_order_items(orders: DataFrame, products: int = 40) -> DataFrame:
 GENERATED_TELEMETRY = schemas._schema(*[(f.name, f.dataType) for f in schemas.TIRE_TELEMETRY.fields if f.name != "ingest_ts"])
 
 
-def gen_telemetry(
-    spark: SparkSession,
-    as_of: dt.date = DEMO_AS_OF,
-    rows: int = 200000,
-    customers: int = 3000,
-    products: int = 40,
-) -> DataFrame:
-    """Hourly readings: miles, speed, temperature, road, tread and pressure cycling on ``n``."""
+def _turns(customers: DataFrame, products: DataFrame, thirds: int) -> tuple[DataFrame, DataFrame]:
+    """Rows ``n`` = 1 to ``thirds`` / 3 for each customer, with the ``customer_id`` and ``product_id`` whose turn it is.
+
+    Customers and products take turns in order of their ids.  Each customer lists the
+    rows of its own turns, so only the small catalog is looked up.
+    """
+    (buyers, c), (goods, p) = _numbered_ids(customers, "customer_id", "_customer"), _numbered_ids(products, "product_id", "_product")
+    first, last = F.when(F.col("_customer") == 1, c).otherwise(F.col("_customer") - 1).cast("long"), thirds * c // 3
+    turns = F.when(first <= last, F.sequence(first, F.lit(last).cast("long"), F.lit(c).cast("long")))
+    rows = buyers.select("customer_id", F.explode(turns).alias("n")).withColumn("_product", 1 + _mod(max(p, 1)))
+    return rows.join(goods, "_product")
+
+
+def gen_telemetry(customers: DataFrame, products: DataFrame, as_of: dt.date | None = DEMO_AS_OF) -> DataFrame:
+    """Hourly readings, 200 for three customers: miles, speed, temperature, road, tread and pressure cycling on ``n``."""
     start, days = demo_span(as_of)
-    df = _n(spark, rows).select(
+    df = _turns(customers, products, 200).select(
         padded_id("TEL", "n", 9).alias("telemetry_id"),
-        padded_id("CUST", 1 + _mod(customers), 6).alias("customer_id"),
-        padded_id("PRD", 1 + _mod(products), 4).alias("product_id"),
+        "customer_id",
+        "product_id",
         F.timestamp_add("HOUR", _mod(24 * days), ntz_literal(start)).alias("reading_ts"),
         (10 + _mod(90)).alias("miles"),
         (15 + _mod(70)).alias("avg_speed_mph"),
@@ -216,44 +223,32 @@ def gen_telemetry(
     return _conform(df, GENERATED_TELEMETRY)
 
 
-def gen_service_events(
-    spark: SparkSession,
-    as_of: dt.date = DEMO_AS_OF,
-    rows: int = 20000,
-    customers: int = 3000,
-    products: int = 40,
-    stores: int = 120,
-) -> DataFrame:
-    """Service visits with cyclic type, customer, product and store, and empty notes."""
+def gen_service_events(customers: DataFrame, products: DataFrame, stores: DataFrame, as_of: dt.date | None = DEMO_AS_OF) -> DataFrame:
+    """Service visits, 20 for three customers, with cyclic type and store, and empty notes."""
     start, days = demo_span(as_of)
-    df = _n(spark, rows).select(
+    shops, s = _numbered_ids(stores, "store_id", "_store")
+    df = _turns(customers, products, 20).withColumn("_store", 1 + _mod(max(s, 1))).join(shops, "_store").select(
         padded_id("SVC", "n", 8).alias("service_id"),
-        padded_id("CUST", 1 + _mod(customers), 6).alias("customer_id"),
-        padded_id("PRD", 1 + _mod(products), 4).alias("product_id"),
+        "customer_id",
+        "product_id",
         _days_after(start, _mod(days)).alias("service_date"),
         pick(SERVICE_TYPES, "n").alias("service_type"),
-        padded_id("STR", 1 + _mod(stores), 4).alias("store_id"),
+        "store_id",
         F.lit(None).cast("string").alias("notes"),
     )
     return _conform(df, schemas.SERVICE_EVENTS)
 
 
-def gen_warranty_claims(
-    spark: SparkSession,
-    as_of: dt.date = DEMO_AS_OF,
-    rows: int = 4000,
-    customers: int = 3000,
-    products: int = 40,
-) -> DataFrame:
-    """Claims with cyclic reason and resolution and a zero (7 divides n), half (11 divides n) or full payout."""
+def gen_warranty_claims(customers: DataFrame, products: DataFrame, as_of: dt.date | None = DEMO_AS_OF) -> DataFrame:
+    """Claims, 4 for three customers, with cyclic reason and resolution and a zero (7 divides n), half (11 divides n) or full payout."""
     start, days = demo_span(as_of)
     share = F.when(_mod(7) == 0, F.lit(Decimal("0"))).when(_mod(11) == 0, F.lit(Decimal("0.5"))).otherwise(
         F.lit(Decimal("1"))
     )
-    df = _n(spark, rows).select(
+    df = _turns(customers, products, 4).select(
         padded_id("CLM", "n", 8).alias("claim_id"),
-        padded_id("CUST", 1 + _mod(customers), 6).alias("customer_id"),
-        padded_id("PRD", 1 + _mod(products), 4).alias("product_id"),
+        "customer_id",
+        "product_id",
         _days_after(start, _mod(days)).alias("claim_date"),
         pick(CLAIM_REASONS, "n").alias("claim_reason"),
         pick(RESOLUTIONS, "n").alias("resolution"),
@@ -262,36 +257,34 @@ def gen_warranty_claims(
     return _conform(df, schemas.WARRANTY_CLAIMS)
 
 
-def demo_tables(spark: SparkSession, as_of: dt.date | None = DEMO_AS_OF) -> dict[str, DataFrame]:
-    """All nine demonstration tables at the default sizes, headers carrying their final totals."""
-    as_of = as_of or dt.date.today()
-    start, _ = demo_span(as_of)
-    orders = gen_orders(spark, as_of)
-    items = gen_order_items(orders)
-    headers = finalize_order_headers(
-        order_headers(orders).select(*schemas.SALES_ORDERS.fieldNames()), items
-    )
-    return {
-        "calendar": build_calendar(spark, start, as_of),
-        "products": gen_products(spark),
-        "customers": gen_customers(spark, as_of),
-        "stores": gen_stores(spark),
-        "sales_orders": headers,
-        "sales_order_items": items,
-        "tire_telemetry": gen_telemetry(spark, as_of),
-        "service_events": gen_service_events(spark, as_of),
-        "warranty_claims": gen_warranty_claims(spark, as_of),
-    }
-
-
-def build_demo_dataset(spark: SparkSession, database: str = "demo", as_of: dt.date = DEMO_AS_OF) -> DataFrame:
-    """Generate and store the nine demonstration tables in ``database``; report stored row counts.
+def build_demo_dataset(
+    customers: DataFrame, stores: DataFrame, products: DataFrame, database: str = "demo", as_of: dt.date | None = DEMO_AS_OF
+) -> DataFrame:
+    """Store a complete demonstration data set of nine tables around the given customers, stores and catalog; report row counts.
 
     Headers are finalized before they are written, so no stored header ever
     shows unfilled amounts.  A rerun replaces every table with identical contents.
     """
-    tables = demo_tables(spark, as_of)
-    return row_counts({name: replace_table(spark, f"{database}.{name}", tables[name]) for name in sorted(tables)})
+    spark, as_of = customers.sparkSession, as_of or dt.date.today()
+    start, days = demo_span(as_of)
+
+    def store(name: str, rows: DataFrame) -> DataFrame:
+        return replace_table(spark, f"{database}.{name}", rows)
+
+    headers, lines = sales_for_catalog(spark, customers, stores, products, start=start, days=days)
+    items = store("sales_order_items", _conform(lines.withColumn("order_item_id", padded_id("ITM", "line_no", 10)), schemas.SALES_ORDER_ITEMS))
+    stored = {
+        "calendar": store("calendar", build_calendar(spark, start, as_of)),
+        "customers": store("customers", customers),
+        "products": store("products", products),
+        "sales_order_items": items,
+        "sales_orders": store("sales_orders", finalize_order_headers(headers, items)),
+        "service_events": store("service_events", gen_service_events(customers, products, stores, as_of)),
+        "stores": store("stores", stores),
+        "tire_telemetry": store("tire_telemetry", gen_telemetry(customers, products, as_of)),
+        "warranty_claims": store("warranty_claims", gen_warranty_claims(customers, products, as_of)),
+    }
+    return row_counts(stored)
 
 
 def _numbered_ids(table: DataFrame, key: str, number: str) -> tuple[DataFrame, int]:

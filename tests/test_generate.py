@@ -84,7 +84,8 @@ def test_orders_and_lines(spark):
 
 
 def test_telemetry(spark):
-    df = g.gen_telemetry(spark)
+    df = g.gen_telemetry(g.gen_customers(spark), g.gen_products(spark))
+    assert df.count() == 200000
     first = df.orderBy("telemetry_id").first()
     assert tuple(first) == (
         "TEL-000000001", "CUST-000002", "PRD-0002", dt.datetime(2022, 1, 1, 1, 0), 11, Decimal("16.00"),
@@ -97,12 +98,13 @@ def test_telemetry(spark):
 
 
 def test_service_and_claims(spark):
-    svc = g.gen_service_events(spark)
+    customers, products = g.gen_customers(spark), g.gen_products(spark)
+    svc = g.gen_service_events(customers, products, g.gen_stores(spark))
     assert tuple(svc.orderBy("service_id").first()) == (
         "SVC-00000001", "CUST-000002", "PRD-0002", dt.date(2022, 1, 2), "Balance", "STR-0002", None
     )
     assert {r["count"] for r in svc.groupBy("service_type").count().collect()} == {5000}
-    claims = g.gen_warranty_claims(spark)
+    claims = g.gen_warranty_claims(customers, products)
     assert tuple(claims.orderBy("claim_id").first()) == (
         "CLM-00000001", "CUST-000002", "PRD-0002", dt.date(2022, 1, 2), "Puncture", "Denied", Decimal("51.00")
     )
@@ -117,10 +119,27 @@ def test_service_and_claims(spark):
 
 
 def test_build_demo_dataset(spark, scratch):
-    counts = {r["table_name"]: r["rows"] for r in g.build_demo_dataset(spark).collect()}
+    given = g.gen_customers(spark), g.gen_stores(spark), g.gen_products(spark)
+    counts = {r["table_name"]: r["rows"] for r in g.build_demo_dataset(*given).collect()}
     assert counts == {
         "calendar": 1097, "customers": 3000, "products": 40, "sales_order_items": 206075, "sales_orders": 60000,
         "service_events": 20000, "stores": 120, "tire_telemetry": 200000, "warranty_claims": 4000,
     }
-    again = {r["table_name"]: r["rows"] for r in g.build_demo_dataset(spark).collect()}
+    lines = g.gen_order_items(g.gen_orders(spark))
+    stored = spark.table("demo.sales_order_items")
+    assert stored.exceptAll(lines).isEmpty()
+    again = {r["table_name"]: r["rows"] for r in g.build_demo_dataset(*given).collect()}
     assert again == counts
+    assert stored.exceptAll(spark.table("demo.sales_order_items")).isEmpty()
+
+
+def test_given_tables_may_be_tiny_or_empty(spark):
+    customers, products, stores = g.gen_customers(spark, rows=1), g.gen_products(spark, rows=1), g.gen_stores(spark, rows=2)
+    assert [r[0] for r in g.gen_telemetry(customers, products).orderBy("telemetry_id").select("telemetry_id").collect()] == [
+        f"TEL-{n:09d}" for n in range(1, 67)
+    ]
+    assert g.gen_service_events(customers, products, stores).count() == 6
+    assert g.gen_warranty_claims(customers, products).count() == 1
+    assert g.gen_telemetry(customers.limit(0), products).isEmpty()
+    assert g.gen_telemetry(customers, products.limit(0)).isEmpty()
+    assert g.gen_service_events(customers, products, stores.limit(0)).isEmpty()

@@ -6,9 +6,9 @@ better it tells toxic from clean examples, so a few telling words are not
 drowned by the rest of a long text; no term is left out, so rare words find the
 few examples that have them.
 
-Every text is compared with every example, so the nearest ones found are
-exact.  Terms that many examples have lie in a dense matrix, all others in an
-inverted index.  The examples' votes count by closeness and by how many
+The nearest examples are found exactly by an inverted index in blocks: the largest weight of each
+term in a block bounds the cosines within, and blocks that cannot hold one of the
+nearest are skipped.  The examples' votes count by closeness and by how many
 labelled documents each stands for, which makes the score the share of toxic
 documents among texts like this one.
 """
@@ -25,16 +25,20 @@ from pyspark.sql import functions as F
 
 from starmart.llm.fingerprints import sketch
 from starmart.llm.folds import held_out
-from starmart.llm.text import map_texts, pieces, slice_hashes, utf8, words
+from starmart.llm.text import map_texts, mix, pieces, slice_hashes, utf8, words
 from starmart.sources.store import ensure_checkpoint_dir
 
 EXAMPLES = 3000
+MOST_TERMS = 8_000_000
 LEAST_STRENGTH = 4.5
 MOST_WORTH = 25
 NEAREST = 15
 CUT = 0.3
 PREFIXES = (4, 5, 6, 1 << 20)
-_DENSE = 0.1
+BLOCK = 32
+_COMMON = 0.05
+_FIRST = 8
+_SKETCH = 128
 _PLAIN = np.zeros(256, np.uint8)
 _PLAIN[:] = np.arange(256)
 _PLAIN[list(b"!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~")] = 0x20
@@ -54,12 +58,33 @@ def terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return tuple(np.concatenate(side) for side in zip(*found))
 
 
-def count_terms(texts: pa.Array, vocabulary: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each text's terms as places in the sorted ``vocabulary``, how often it has them, and the n + 1 offsets of the texts."""
+class Vocabulary:
+    """Sorted distinct term hashes, found by their first bits, which tell a hash's place to within a few."""
+
+    def __init__(self, hashes: np.ndarray):
+        self.size, self.hashes = len(hashes), np.r_[hashes, np.uint64(0)]
+        self.shift = np.uint64(64 - max(1, self.size.bit_length() + 1))
+        firsts = np.arange(1 << int(64 - self.shift), dtype=np.uint64) << self.shift
+        self.begin = np.r_[np.searchsorted(hashes, firsts), self.size]
+
+    def find(self, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The place of each term, and whether it is there at all."""
+        group = (terms >> self.shift).astype(np.int64)
+        at, end = self.begin[group], self.begin[group + 1]
+        found = (self.hashes[at] == terms) & (at < end)
+        left = np.flatnonzero(~found & (at + 1 < end))
+        while len(left):
+            at[left] += 1
+            found[left] = self.hashes[at[left]] == terms[left]
+            left = left[~found[left] & (at[left] + 1 < end[left])]
+        return at, found
+
+
+def count_terms(texts: pa.Array, vocabulary: Vocabulary) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each text's terms as places in the ``vocabulary``, how often it has them, and the n + 1 offsets of the texts."""
     text, term = terms(texts)
-    size = max(1, len(vocabulary))
-    at = np.minimum(np.searchsorted(vocabulary, term), size - 1)
-    hit = vocabulary[at] == term if len(vocabulary) else np.zeros(len(term), bool)
+    size = max(1, vocabulary.size)
+    at, hit = vocabulary.find(term)
     pair, count = np.unique(text[hit] * size + at[hit], return_counts=True)
     return pair % size, count, np.searchsorted(pair, np.arange(len(texts) + 1) * size)
 
@@ -82,65 +107,116 @@ def term_worth(row: np.ndarray, term: np.ndarray, toxic: np.ndarray, copies: np.
     return 1 + np.minimum(strength**2, MOST_WORTH) * np.where(telling, 4, 1)
 
 
+def alike_together(row: np.ndarray, term: np.ndarray, weight: np.ndarray, rows: int, block: int) -> np.ndarray:
+    """An order of the rows in which each ``block`` of them has similar terms.
+
+    Rows are projected to a few dimensions, which keeps their cosines roughly, and halved
+    again and again across the direction in which they differ most.
+    """
+    at = mix(term.astype(np.uint64) + np.uint64(1))
+    sign = np.where(at >> np.uint64(63), weight, -weight)
+    flat = np.bincount(row.astype(np.int64) * _SKETCH + (at % np.uint64(_SKETCH)).astype(np.int64), sign, rows * _SKETCH).reshape(rows, _SKETCH)
+    parts, done = [np.arange(rows)], []
+    while parts:
+        part = parts.pop()
+        if len(part) <= block:
+            done.append(part)
+            continue
+        x = flat[part] - flat[part].mean(axis=0)
+        part = part[np.argsort(x @ np.linalg.eigh(x.T @ x)[1][:, -1], kind="stable")]
+        half = -(-len(part) // (2 * block)) * block
+        parts += [part[half:], part[:half]]
+    return np.concatenate(done)
+
+
 class ExampleIndex:
-    """Labelled examples by term."""
+    """Labelled examples by term, in blocks of similar ones.
 
-    def __init__(self, rows: Iterable[tuple[int, int, float, dict[int, float]]], vocabulary: int):
+    Terms that few examples have are looked up in plain lists.  The lists of all other terms are cut
+    into blocks of examples, and each block knows the largest weight of every term.  These
+    bound the cosines within the block, so a search opens the blocks with the
+    highest bounds first, and then only those that can still hold one of the nearest.
+    """
+
+    def __init__(self, rows: Iterable[tuple[int, int, float, dict[int, float]]], vocabulary: int, block: int = BLOCK):
         """``rows``: id, label, documents it stands for, unit-length term weights."""
         about, term, weight = [], [np.zeros(0, np.int32)], [np.zeros(0, np.float32)]
         for *known, weights in rows:
             about.append(known)
             term.append(np.fromiter(weights.keys(), np.int32, len(weights)))
             weight.append(np.fromiter(weights.values(), np.float32, len(weights)))
-        self.ids = np.array([r[0] for r in about], np.int64)
-        self.toxic = np.array([r[1] for r in about], bool)
-        self.stands_for = np.array([r[2] for r in about], float)
         row = np.repeat(np.arange(len(about), dtype=np.int32), [len(t) for t in term[1:]])
         term, weight = np.concatenate(term), np.concatenate(weight)
+        order = alike_together(row, term, weight, len(about), block)
+        self.ids = np.array([about[r][0] for r in order], np.int64)
+        self.toxic = np.array([about[r][1] for r in order], bool)
+        self.stands_for = np.array([about[r][2] for r in order], float)
+        row = np.argsort(order).astype(np.int32)[row]
+
         found_in = np.bincount(term, minlength=vocabulary)
-        common = np.flatnonzero(found_in > _DENSE * len(about))
+        common = np.flatnonzero(found_in > _COMMON * len(about))
         self.column = np.full(vocabulary, -1, np.int32)
         self.column[common] = np.arange(len(common))
-        dense = self.column[term] >= 0
-        self.common = np.zeros((len(common), len(about)), np.float32)
-        self.common[self.column[term[dense]], row[dense]] = weight[dense]
-        order = np.flatnonzero(~dense)[np.argsort(term[~dense], kind="stable")]
-        self.row, self.weight = row[order], weight[order]
+        column = self.column[term]
+        some = column >= 0
+        self.blocks = np.zeros((-(-len(about) // block), len(common), block), np.float32)
+        self.blocks[row[some] // block, column[some], row[some] % block] = weight[some]
+        self.most = self.blocks.max(axis=2).T
+
+        rest = np.flatnonzero(~some)[np.argsort(term[~some], kind="stable")]
+        self.row, self.weight = row[rest], weight[rest]
         self.count = np.where(self.column < 0, found_in, 0)
         self.begin = np.cumsum(self.count) - self.count
 
-    def cosines(self, term: np.ndarray, weight: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        """One row per text, one column per example."""
-        texts = len(offsets) - 1
-        column, text = self.column[term], np.repeat(np.arange(texts), np.diff(offsets))
-        grid = np.zeros((texts, len(self.common)), np.float32)
+    def search(
+        self, term: np.ndarray, weight: np.ndarray, offsets: np.ndarray, k: int, leave_out: Iterable[int | None]
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each text, the cosines and row numbers of its ``k`` nearest examples that share a term.
+
+        Ties go to the smaller id.  ``leave_out`` names one example for each text that is not to be found.
+        """
+        texts, (blocks, common, size) = len(offsets) - 1, self.blocks.shape
+        text, column = np.repeat(np.arange(texts), np.diff(offsets)), self.column[term]
+        grid = np.zeros((texts, common), np.float32)
         grid[text[column >= 0], column[column >= 0]] = weight[column >= 0]
-        found = grid @ self.common
-        for k, (a, b) in enumerate(zip(offsets, offsets[1:])):
+        cosines = np.zeros((texts, blocks * size), np.float32)
+        for t, (a, b) in enumerate(zip(offsets, offsets[1:])):
             count = self.count[term[a:b]]
             at = np.arange(count.sum()) + np.repeat(self.begin[term[a:b]] - np.cumsum(count) + count, count)
-            found[k] += np.bincount(self.row[at], self.weight[at] * np.repeat(weight[a:b], count), len(self.ids))
-        return found
-
-    def closest(self, cosine: np.ndarray, k: int, leave_out: int | None = None) -> tuple[np.ndarray, np.ndarray]:
-        """Cosine and row number of the ``k`` nearest examples that share a term; ties go to the earlier row."""
-        if leave_out is not None:
-            cosine = np.where(self.ids == leave_out, 0, cosine)
-        least = np.partition(cosine, -k)[-k] if len(cosine) > k else 0
-        row = np.flatnonzero((cosine >= least) & (cosine > 0))
-        row = row[np.lexsort((row, -cosine[row]))[:k]]
-        return cosine[row], row
+            cosines[t] = np.bincount(self.row[at], self.weight[at] * np.repeat(weight[a:b], count), blocks * size)
+        by_block = cosines.reshape(texts, blocks, size)
+        bound = by_block.max(axis=2, initial=0) + grid @ self.most
+        own = np.zeros(cosines.shape, bool)
+        own[:, : len(self.ids)] = [self.ids == i for i in leave_out]
+
+        def nearest_in(opened: np.ndarray) -> np.ndarray:
+            for block in np.flatnonzero(opened.any(axis=0)):
+                some = np.flatnonzero(opened[:, block])
+                by_block[some, block] += grid[some] @ self.blocks[block]
+            cosines[own] = 0
+            return np.partition(cosines, -k, axis=1)[:, -k] if cosines.shape[1] > k else np.zeros(texts, np.float32)
+
+        first = np.zeros(bound.shape, bool)
+        np.put_along_axis(first, np.argsort(-bound, axis=1)[:, :_FIRST], True, axis=1)
+        # bounds and cosines are rounded differently
+        least = nearest_in(first)
+        least = nearest_in(~first & (bound >= least[:, None] * (1 - 1e-5)))
+        for cosine, limit in zip(cosines, least):
+            row = np.flatnonzero((cosine >= limit) & (cosine > 0))
+            row = row[np.lexsort((self.ids[row], -cosine[row]))[:k]]
+            yield cosine[row], row
 
     def nearest(self, term: np.ndarray, weight: np.ndarray, k: int, leave_out: int | None = None) -> tuple[np.ndarray, np.ndarray]:
-        """``closest`` for one text, given by its terms."""
-        return self.closest(self.cosines(term, weight, np.array([0, len(term)]))[0], k, leave_out)
+        """``search`` for one text, given by its terms."""
+        return next(self.search(term, weight, np.array([0, len(term)]), k, [leave_out]))
 
 
 def score_toxicity(docs: DataFrame, labels: DataFrame, examples: int = EXAMPLES, nearest: int = NEAREST) -> DataFrame:
     """``doc_id``, ``held_out``, ``score``, ``predicted`` and ``evidence`` of every document.
 
     ``labels`` has ``doc_id`` and ``toxic``.  Labelled documents that are not held out serve as
-    examples, about ``examples`` of each label, drawn by a hash of the id.  ``evidence``
+    examples, about ``examples`` of each label, drawn by a hash of the id, fewer if their texts are so long that
+    they have over ``MOST_TERMS`` terms in all.  ``evidence``
     lists the nearest examples' ids, nearest first.  A text that shares no term with
     any example, an empty or NULL one too, scores the share of toxic documents among the labelled.
     A document is never its own evidence.  Without labels of both kinds every score is 0.
@@ -152,39 +228,46 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, examples: int = EXAMPLES,
     draw = F.pmod(F.xxhash64("doc_id", F.lit("toxicity sample")), F.lit(1 << 30)) / F.lit(1 << 30)
     share = F.when(F.col("toxic") == 1, examples / max(1, sizes.get(1, 0))).otherwise(examples / max(1, sizes.get(0, 0)))
     # about two times ``examples`` rows, so they fit in every task and no text moves to meet them
-    sample = F.broadcast(known.where(draw < share).dropDuplicates(["doc_id"]).checkpoint())
+    sample = F.broadcast(known.withColumn("turn", draw / share).where("turn < 1").dropDuplicates(["doc_id"]).checkpoint())
     kind = rows.schema["doc_id"].dataType.simpleString()
 
     def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in pieces(batches, "text"):
             found = np.unique(terms(piece.column("text"))[1])
-            term, count, offsets = count_terms(piece.column("text"), found)
+            term, count, offsets = count_terms(piece.column("text"), Vocabulary(found))
             # near copies mostly share their smallest shingle hash
             text, hashes = sketch(piece.column("text"))
             smallest = np.zeros(piece.num_rows, np.int64)
             smallest[text[::-1]] = hashes[::-1].view(np.int64)
             lists = [pa.ListArray.from_arrays(offsets.astype(np.int32), pa.array(v)) for v in (found[term].view(np.int64), count.astype(np.int32))]
             yield pa.RecordBatch.from_arrays(
-                [piece.column("doc_id"), piece.column("toxic"), pa.array(smallest), *lists], ["doc_id", "toxic", "copies", "terms", "counts"]
+                [*piece.select(["doc_id", "toxic", "turn"]).columns, pa.array(smallest), *lists],
+                ["doc_id", "toxic", "turn", "copies", "terms", "counts"],
             )
 
     spelled = map_texts(
-        rows.join(sample, "doc_id").select("doc_id", "toxic", "text"), spell, f"doc_id {kind}, toxic int, copies long, terms array<long>, counts array<int>"
-    )
-    drawn = spelled.toArrow().sort_by([("doc_id", "ascending"), ("copies", "ascending")])
+        rows.join(sample, "doc_id").select("doc_id", "toxic", "turn", "text"),
+        spell,
+        f"doc_id {kind}, toxic int, turn double, copies long, terms array<long>, counts array<int>",
+    ).checkpoint()
+    lengths = spelled.select("turn", F.size("terms").alias("terms")).toArrow().sort_by("turn")
+    within = np.cumsum(lengths["terms"].to_numpy()) - lengths["terms"].to_numpy() < MOST_TERMS
+    last = float(lengths["turn"].to_numpy()[within].max(initial=0))
+    drawn = spelled.where(F.col("turn") <= last).toArrow().sort_by([("doc_id", "ascending"), ("copies", "ascending")])
     toxic = drawn["toxic"].to_numpy() == 1
     of = {1: int(toxic.sum()), 0: int((~toxic).sum())}
     if not of[0] or not of[1]:
         drawn, toxic = drawn.slice(0, 0), toxic[:0]
     length = pc.list_value_length(drawn["terms"]).to_numpy()
     vocabulary, term = np.unique(pc.list_flatten(drawn["terms"]).to_numpy().view(np.uint64), return_inverse=True)
+    known_terms = Vocabulary(vocabulary)
     often = pc.list_flatten(drawn["counts"]).to_numpy()
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # the last place counts the documents
         found_in = np.zeros(len(vocabulary) + 1, np.int64)
         for piece in pieces(batches, "text"):
-            found_in += np.bincount(count_terms(piece.column("text"), vocabulary)[0], minlength=len(found_in))
+            found_in += np.bincount(count_terms(piece.column("text"), known_terms)[0], minlength=len(found_in))
             found_in[-1] += piece.num_rows
         some = np.flatnonzero(found_in)
         yield pa.RecordBatch.from_arrays([pa.array(some.astype(np.int32)), pa.array(found_in[some])], ["term", "docs"])
@@ -217,10 +300,9 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, examples: int = EXAMPLES,
     def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         index = shared.value
         for piece in pieces(batches, "text"):
-            term, count, offsets = count_terms(piece.column("text"), vocabulary)
+            term, count, offsets = count_terms(piece.column("text"), known_terms)
             score, evidence = [], []
-            for doc_id, cosines in zip(piece.column("doc_id").to_pylist(), index.cosines(term, weigh(term, count, offsets), offsets)):
-                cosine, row = index.closest(cosines, nearest, doc_id)
+            for cosine, row in index.search(term, weigh(term, count, offsets), offsets, nearest, piece.column("doc_id").to_pylist()):
                 votes = cosine * index.stands_for[row]
                 score.append(float(votes[index.toxic[row]].sum() / votes.sum()) if len(row) else without)
                 evidence.append(index.ids[row].tolist())

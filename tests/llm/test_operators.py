@@ -327,3 +327,31 @@ def test_index_finds_the_nearest_examples_exactly():
         term = np.flatnonzero(row)
         cosine, found = index.nearest(term, row[term].astype(np.float32), 9)
         assert np.allclose(cosine, np.sort(dense @ row)[::-1][:9], atol=1e-5) and len(set(found)) == 9
+
+
+def test_block_search_equals_comparing_with_every_example():
+    # texts of five topics, so most blocks can be skipped; every tenth example is a copy of another
+    rng = np.random.default_rng(5)
+    rows = [np.unique(np.r_[rng.choice(400, 12) + 400 * (k % 5), rng.choice(2000, 3), rng.choice(8, 4)]) for k in range(900)]
+    rows = [rows[k - 1] if k % 10 == 9 else r for k, r in enumerate(rows)]
+    full = np.zeros((900, 2000), np.float32)
+    for k, r in enumerate(rows):
+        full[k, r] = 1 + r % 7
+    full /= np.linalg.norm(full, axis=1, keepdims=True)
+    index = toxicity.ExampleIndex([(k, k % 2, 1.0, dict(zip(r.tolist(), full[k, r].tolist()))) for k, r in enumerate(rows)], 2000)
+    offsets = np.r_[0, np.cumsum([len(r) for r in rows])]
+    found = index.search(np.concatenate(rows), np.concatenate([full[k, r] for k, r in enumerate(rows)]), offsets, 15, range(900))
+    for k, (cosine, row) in enumerate(found):
+        all_cosines = full @ full[k]
+        all_cosines[k] = 0
+        assert np.allclose(cosine, np.sort(all_cosines)[::-1][:15], atol=1e-5)
+        assert np.allclose(all_cosines[index.ids[row]], cosine, atol=1e-5) and k not in index.ids[row]
+
+
+def test_terms_are_found_in_the_vocabulary():
+    rng = np.random.default_rng(6)
+    for size in (0, 1, 2, 1000):
+        known = np.unique(rng.integers(0, 1 << 64, size, dtype=np.uint64))
+        asked = np.r_[known, rng.integers(0, 1 << 64, 500, dtype=np.uint64), np.uint64(0)]
+        at, found = toxicity.Vocabulary(known).find(asked)
+        assert found.tolist() == np.isin(asked, known).tolist() and (known[at[found]] == asked[found]).all()

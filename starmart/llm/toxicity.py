@@ -299,7 +299,8 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, examples: int = EXAMPLES,
 
     def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         index = shared.value
-        for piece in pieces(batches, "text"):
+        # larger pieces share the reading of each block
+        for piece in pieces(batches, "text", size=1 << 20):
             term, count, offsets = count_terms(piece.column("text"), known_terms)
             score, evidence = [], []
             for cosine, row in index.search(term, weigh(term, count, offsets), offsets, nearest, piece.column("doc_id").to_pylist()):

@@ -106,7 +106,8 @@ def training_table(
     start = F.greatest(next_quarter(F.col("claim_date")), exprs.date_literal(first))
     later = F.when(start <= exprs.date_literal(last), F.sequence(start, exprs.date_literal(last), F.expr("INTERVAL 3 MONTHS")))
     earlier = dated.select(*PAIR, "n", F.explode(later).alias("snapshot")).groupBy(*key).agg(F.sum("n").alias("earlier_claims"))
+    # a claim has a row for every later quarter, which Spark's size estimate leaves out, so it would broadcast too many
     ahead = dated.withColumn("snapshot", F.trunc("claim_date", "quarter")).where(snapshots & (F.datediff("claim_date", "snapshot") < days))
     follows = ahead.select(*key).distinct().withColumn("claim_follows", F.lit(True))
-    joined = usage.join(visits, key, "left").join(earlier, key, "left").join(follows, key, "left")
+    joined = usage.join(visits, key, "left").join(earlier.hint("merge"), key, "left").join(follows, key, "left")
     return joined.fillna(0, ["visits", "earlier_claims"]).withColumn("claim_follows", F.coalesce("claim_follows", F.lit(False)))

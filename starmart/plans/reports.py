@@ -244,29 +244,30 @@ def claim_after_purchase(lines: DataFrame, warranty_claims: DataFrame) -> DataFr
 def service_before_claim(warranty_claims: DataFrame, service_events: DataFrame, days: int = 30) -> DataFrame:
     """For each claim, the visits for the same customer and product in the ``days`` days up to it.
 
-    Visits are counted per (customer, product, day); each claim is expanded
-    to its ``days + 1`` calendar days and equi-joined to those daily counts.
-    Work is linear in claims and visits: no claim is paired with every visit
-    of a busy customer.
+    Visits are counted per (customer, product, day), and days are cut into spans
+    of ``days + 1``: the days looked back from a claim lie in its own span or the
+    one before, so each claim meets the daily counts of two spans.  Work is
+    linear in claims and visits: no claim is paired with every visit of a busy
+    customer.
     """
     keys = ["customer_id", "product_id"]
+    span = lambda date: F.floor(F.unix_date(date) / F.lit(days + 1))
     claims = warranty_claims.where(
         F.col("customer_id").isNotNull() & F.col("product_id").isNotNull() & F.col("claim_date").isNotNull()
     ).select("claim_id", *keys, "claim_date")
-    claim_days = claims.select(
-        "claim_id",
-        *keys,
-        F.explode(F.sequence(F.date_sub("claim_date", days), F.col("claim_date"))).alias("service_date"),
-    )
+    # Spark's size estimate leaves out the rows that explode adds, so it would broadcast too many of them
+    claim_spans = claims.withColumn("_span", F.explode(F.array(span("claim_date") - 1, span("claim_date")))).hint("merge")
     daily = (
         service_events.where(
             F.col("customer_id").isNotNull() & F.col("product_id").isNotNull() & F.col("service_date").isNotNull()
         )
         .groupBy(*keys, "service_date")
         .agg(F.count(F.lit(1)).alias("visits"))
+        .withColumn("_span", span("service_date"))
     )
     matched = (
-        claim_days.join(daily, [*keys, "service_date"], "inner")
+        claim_spans.join(daily, [*keys, "_span"], "inner")
+        .where(F.col("service_date").between(F.date_sub("claim_date", days), F.col("claim_date")))
         .groupBy("claim_id")
         .agg(F.sum("visits").alias("prior_visits"), F.max("service_date").alias("last_visit_date"))
     )

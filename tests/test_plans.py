@@ -56,6 +56,19 @@ def test_reading_fact_is_distinct_by_hashing(spark, data_root):
     assert "SortAggregate" not in _plan(jobs.fact_telemetry(spark, f"{data_root}/sf0.001"))
 
 
+@pytest.mark.parametrize("name", ["service_before_claim", "claim_training_table"])
+def test_rows_added_per_claim_are_not_broadcast(spark, data_root, name):
+    lines = [re.match(r"([\s:|+*-]*)(.*)", x).groups() for x in _plan(getattr(jobs, name)(spark, f"{data_root}/sf0.001")).splitlines()]
+    at = next(k for k, (_, node) in enumerate(lines) if re.search("Generate explode", node))
+    depth, above = len(lines[at][0]), []
+    for indent, node in reversed(lines[:at]):
+        if len(indent) < depth:
+            depth = len(indent)
+            above.append(node)
+    join = next(k for k, node in enumerate(above) if "Join" in node)
+    assert "SortMergeJoin" in above[join] and not any("BroadcastExchange" in node for node in above[:join])
+
+
 def test_scans_read_only_needed_columns(spark, data_root):
     plan = _plan(jobs.metrics_by_category(spark, f"{data_root}/sf0.001"))
     header_scan = re.search(r"FileScan parquet \[([^\]]*)\][^\n]*sales_orders\.parquet", plan).group(1)

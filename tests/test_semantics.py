@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions import exprs
 from starmart.operators.order_totals import finalize_order_headers, order_totals
-from starmart.plans import analyses, metrics, models, star
+from starmart.plans import analyses, metrics, models, reports, star
 from starmart.sources.tables import Tables
 from tests.helpers import d, m, table
 
@@ -265,3 +265,13 @@ def test_demand_forecast_survives_an_unfinished_month(spark, data_root):
     assert set(begun) == {(c, m) for c in categories for m in (11, 12, 1)}
     # three days of October do not change what the finished months say
     assert all(begun[c, m] == pytest.approx(finished[c, m]) for c in categories for m in (11, 12))
+
+
+def test_visits_are_counted_over_exactly_the_days_before_a_claim(spark):
+    days = [d("2024-01-01") + dt.timedelta(days=k) for k in range(70)]
+    pair = {"customer_id": "C", "product_id": "P"}
+    claims = table(spark, "warranty_claims", [{"claim_id": f"{k:02}", "claim_date": day, **pair} for k, day in enumerate(days)])
+    visits = table(spark, "service_events", [{"service_id": f"{k:02}", "service_date": day, **pair} for k, day in enumerate(days[:-1])])
+    found = sorted(reports.service_before_claim(claims, visits, 30).collect())
+    assert [r["prior_visits"] for r in found] == [min(k + 1, 31) for k in range(69)] + [30]
+    assert [r["last_visit_date"] for r in found] == [*days[:-1], days[-2]]

@@ -9,6 +9,8 @@ import pytest
 
 from starmart import jobs
 from starmart.operators.dedupe import distinct_readings
+from starmart.plans import star, tires
+from starmart.sources.tables import Tables
 
 STATEFUL = {
     "load_core_tables",
@@ -56,6 +58,13 @@ def test_reading_fact_is_distinct_by_hashing(spark, data_root):
     assert "SortAggregate" not in _plan(jobs.fact_telemetry(spark, f"{data_root}/sf0.001"))
 
 
+def test_readings_are_only_held_after_the_shuffle(spark, data_root):
+    readings = Tables(spark, f"{data_root}/sf0.001").tire_telemetry
+    for plan in (_plan(tires.clean_readings(readings)), _plan(star.fact_telemetry(readings))):
+        below = plan.partition("Exchange hashpartitioning(telemetry_id")[2]
+        assert "FileScan" in below and "Aggregate" not in below
+
+
 @pytest.mark.parametrize("name", ["service_before_claim", "claim_training_table"])
 def test_rows_added_per_claim_are_not_broadcast(spark, data_root, name):
     lines = [re.match(r"([\s:|+*-]*)(.*)", x).groups() for x in _plan(getattr(jobs, name)(spark, f"{data_root}/sf0.001")).splitlines()]

@@ -5,6 +5,7 @@ better.  Each preference pair joins a document labelled 1 with one labelled 0;
 logistic loss on the difference of their features gives the weights, and a
 document's strength is its weighted feature sum.  The cut between kept and
 rejected documents is a quantile of the strengths of the labelled documents.
+Every labelled document that is not held out takes part in both.
 """
 
 from __future__ import annotations
@@ -14,14 +15,18 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.llm.folds import held_out
 from starmart.llm.text import map_texts, pieces, slice_hashes, utf8, words
+from starmart.operators.line_numbers import number_rows
+from starmart.sources.store import ensure_checkpoint_dir
 
-SAMPLE_DOCUMENTS = 20_000
-PAIRS = 60_000
+LEAST_PAIRS = 60_000
 CUT = 0.7
 
 _CLASSES = np.full(256, 7, np.uint8)
@@ -75,60 +80,95 @@ class Ranking:
     weights: np.ndarray
     cut: float
 
+    def standard(self, x: np.ndarray) -> np.ndarray:
+        return np.clip((x - self.mean) / self.scale, -8, 8)
+
     def strength(self, x: np.ndarray) -> np.ndarray:
-        return np.clip((x - self.mean) / self.scale, -8, 8) @ self.weights
+        return self.standard(x) @ self.weights
 
     def score(self, x: np.ndarray) -> np.ndarray:
         """Between 0 and 1, rising with strength; ``CUT`` at the cut."""
         return 1 / (1 + np.exp(-np.clip(self.strength(x) - self.cut + np.log(CUT / (1 - CUT)), -30, 30)))
 
 
-def fit_ranking(x: np.ndarray, good: np.ndarray, pairs: int = PAIRS, quantile: float | None = None) -> Ranking | None:
-    """Fit the weights on random preference pairs by Newton's method.
+def _lists(rows: np.ndarray) -> pa.ListArray:
+    return pa.ListArray.from_arrays(np.arange(len(rows) + 1, dtype=np.int32) * rows.shape[1], pa.array(rows.ravel()))
 
-    ``quantile`` of the labelled documents fall below the cut; by default the
-    share of them labelled 0.  Returns None unless both labels occur.
-    """
-    better, worse = np.flatnonzero(good), np.flatnonzero(~good)
-    if not len(better) or not len(worse):
-        return None
-    model = Ranking(x.mean(0), x.std(0) + 1e-3, np.zeros(x.shape[1]), 0.0)
-    z = np.clip((x - model.mean) / model.scale, -8, 8)
-    rng = np.random.default_rng(11)
-    gap = (z[rng.choice(better, pairs)] - z[rng.choice(worse, pairs)]).astype(float)
-    for _ in range(12):
-        chance = 1 / (1 + np.exp(-np.clip(gap @ model.weights, -30, 30)))
-        slope = gap.T @ (1 - chance) / pairs - 1e-3 * model.weights
-        bend = (gap * (chance * (1 - chance))[:, None]).T @ gap / pairs + 1e-3 * np.eye(x.shape[1])
-        model.weights = model.weights + np.linalg.solve(bend, slope)
-    strengths = z @ model.weights
-    model.cut = float(np.quantile(strengths, len(worse) / len(good) if quantile is None else quantile))
-    return model
 
+def _matrix(lists: pa.ListArray) -> np.ndarray:
+    return lists.flatten().to_numpy(zero_copy_only=False).reshape(len(lists), -1)
 
-def train_ranking(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE_DOCUMENTS) -> Ranking | None:
-    """Learn from the labelled documents that are not held out; None unless both labels occur among them.
 
-    ``labels`` has ``doc_id`` and ``quality`` (1 good, 0 bad).  At most about
-    ``sample`` documents are learned from, drawn by a hash of their id.
-    """
-    known = labels.where(F.col("quality").isNotNull() & ~held_out(F.col("doc_id"))).select("doc_id", "quality")
-    draw = F.pmod(F.xxhash64("doc_id", F.lit("quality sample")), F.lit(1 << 30)) / F.lit(1 << 30)
-    known = known.where(draw < sample / max(1, known.count()))
+def _examples(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """``doc_id``, ``features`` and ``good`` of every labelled document that is not held out, stored once."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in pieces(batches, "text"):
-            rows = features(piece.column("text"))
-            cells = pa.ListArray.from_arrays(np.arange(len(rows) + 1, dtype=np.int32) * rows.shape[1], pa.array(rows.ravel()))
-            yield pa.RecordBatch.from_arrays([piece.column("doc_id"), piece.column("quality"), cells], ["doc_id", "quality", "features"])
-
-    # the sample's size is bounded, so its ids fit in every task
-    drawn = docs.select("doc_id", "text").join(F.broadcast(known), "doc_id").select("doc_id", "quality", "text")
-    kinds = ", ".join(f"{c} {drawn.schema[c].dataType.simpleString()}" for c in ("doc_id", "quality"))
-    rows = sorted(map_texts(drawn, read, f"{kinds}, features array<float>").collect())
-    if not rows:
+            yield pa.RecordBatch.from_arrays([piece.column("doc_id"), _lists(features(piece.column("text")))], ["doc_id", "features"])
+
+    learnable = ~held_out(F.col("doc_id"))
+    source = docs.where(learnable).select("doc_id", "text")
+    known = labels.where(F.col("quality").isNotNull() & learnable).select("doc_id", (F.col("quality") == 1).alias("good"))
+    ensure_checkpoint_dir(docs.sparkSession)
+    # labels meet the features, as these are much shorter than the texts
+    return map_texts(source, read, f"doc_id {source.schema['doc_id'].dataType.simpleString()}, features array<float>").join(known, "doc_id").checkpoint()
+
+
+def _preferences(examples: DataFrame, good: int, bad: int) -> DataFrame:
+    """Pairs of a good and a bad document, as ``better`` and ``worse`` features.
+
+    Both kinds are numbered in an order by hash.  Each document of the more frequent kind meets the one of
+    the other kind with its number, which starts anew when they run out, so every document has a
+    pair.  Small sets go round more often, until there are ``LEAST_PAIRS`` or all pairs.
+    """
+    numbered = number_rows(examples, [F.col("good"), F.xxhash64("doc_id"), F.col("doc_id")], "_number")
+    place = F.col("_number") - F.when(F.col("good"), bad + 1).otherwise(1)
+    many, few = max(good, bad), min(good, bad)
+    frequent = F.col("good") == F.lit(good >= bad)
+    rounds = F.sequence(F.lit(0), F.lit(min(few, -(-LEAST_PAIRS // many)) - 1))
+    names = ("better", "worse") if good >= bad else ("worse", "better")
+    each = numbered.where(frequent).select(F.col("features").alias(names[0]), F.explode(F.transform(rounds, lambda k: (place + k) % few)).alias("_place"))
+    other = numbered.where(~frequent).select(F.col("features").alias(names[1]), place.alias("_place"))
+    return each.join(other, "_place").select("better", "worse")
+
+
+def train_ranking(docs: DataFrame, labels: DataFrame) -> Ranking | None:
+    """Learn from all labelled documents that are not held out; None unless both labels occur among them.
+
+    ``labels`` has ``doc_id`` and ``quality`` (1 good, 0 bad).  As large a share of
+    these documents falls below the cut as is labelled 0.
+    """
+    examples = _examples(docs, labels)
+    counts = {r["good"]: r["count"] for r in examples.groupBy("good").count().collect()}
+    if len(counts) < 2:
         return None
-    return fit_ranking(np.array([r["features"] for r in rows], np.float32), np.array([r["quality"] == 1 for r in rows]))
+    good, bad = counts[True], counts[False]
+    spread = examples.select(Summarizer.metrics("mean", "std").summary(array_to_vector("features")).alias("of")).first()["of"]
+    model = Ranking(spread["mean"].toArray(), spread["std"].toArray() + 1e-3, np.zeros(len(spread["mean"])), 0.0)
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                gap = model.standard(_matrix(batch.column("better"))) - model.standard(_matrix(batch.column("worse")))
+                # each pair also counts turned round, as the regression wants both outcomes
+                yield pa.RecordBatch.from_arrays([pa.array(np.repeat([1.0, 0.0], len(gap))), _lists(np.concatenate([gap, -gap]))], ["label", "gap"])
+
+    gaps = _preferences(examples, good, bad).mapInArrow(compare, "label double, gap array<double>")
+    regression = LogisticRegression(featuresCol="gap", regParam=1e-3, fitIntercept=False, standardization=False)
+    fitted = regression.fit(gaps.select("label", array_to_vector("gap").alias("gap")))
+    # sums over tasks differ in their last digits from run to run
+    model.weights = np.round(fitted.coefficients.toArray(), 6)
+
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(model.strength(_matrix(batch.column("features"))))], ["doc_id", "strength"])
+
+    strengths = examples.select("doc_id", "features").mapInArrow(measure, f"doc_id {examples.schema['doc_id'].dataType.simpleString()}, strength double")
+    ranked = number_rows(strengths, [F.col("strength"), F.col("doc_id")], "_number")
+    below, above = sorted(r["strength"] for r in ranked.where(F.col("_number").isin(bad, bad + 1)).collect())
+    model.cut = below + (above - below) * good / (good + bad)
+    return model
 
 
 def score_quality(docs: DataFrame, model: Ranking | None) -> DataFrame:

@@ -14,6 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starmart.llm import decontaminate, fingerprints, language, mixing, quality, repeats, shards, simhash, text, tokens, toxicity
+from starmart.llm.folds import held_out
 
 SCHEMA = "doc_id long, text string, lang string, source string, value string, size string, shard string"
 WORDS = "river stone garden window silver morning letter bridge winter orange music paper candle forest island".split()
@@ -306,6 +307,22 @@ def test_models_on_odd_rows_and_without_labels(spark, odd, empty):
         assert {r["predicted"] for r in toxicity.score_toxicity(docs, labels).collect()} <= {0}
 
 
+def test_quality_is_learned_from_every_labelled_document(spark):
+    # made-up texts and labels; as many documents pass the cut as are labelled good, which only holds if all are ranked
+    part = F.transform(F.sequence(F.lit(1), 20 + F.col("doc_id") % 31), lambda k: F.substring(F.md5(F.concat_ws("-", "doc_id", k)), F.lit(1), (2 + (k * k + F.col("doc_id")) % 29).cast("int")))
+    docs = spark.range(32_000).withColumnRenamed("id", "doc_id").withColumn("text", F.concat_ws(" ", part))
+    labels = docs.select("doc_id", (F.crc32(F.concat(F.lit("q"), "doc_id").cast("binary")) % 3 == 0).cast("int").alias("quality"))
+    scored = quality.score_quality(docs, quality.train_ranking(docs, labels)).join(labels, "doc_id").where("NOT held_out")
+    assert scored.agg(F.count(F.lit(1)) > 23_000, F.sum("predicted") - F.sum("quality")).first() == (True, 0)
+
+
+def test_quality_is_learned_from_one_pair(spark):
+    docs = spark.createDataFrame([(k, prose(k) if k % 2 else "!! ?? !!") for k in range(8)], "doc_id long, text string")
+    labels = docs.where(~held_out(F.col("doc_id"))).withColumn("quality", F.col("doc_id") % 2)
+    one = labels.groupBy("quality").agg(F.min("doc_id").alias("doc_id"))
+    assert {(r["doc_id"] % 2, r["predicted"]) for r in quality.score_quality(docs, quality.train_ranking(docs, one)).collect()} == {(0, 0), (1, 1)}
+
+
 def test_rare_toxic_words_find_their_examples(spark):
     # made-up words mark the toxic texts; each stands in four labelled ones
     marks = [f"{a}{b}zk" for a in ("vor", "mip", "tals", "gru", "neb") for b in ("ax", "ulf", "ody", "irn", "esh")]
